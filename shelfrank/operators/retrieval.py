@@ -1,0 +1,99 @@
+"""Exact top-k retrieval of products by TF-IDF cosine, with MaxScore pruning (Turtle and Flood, 1995).
+
+A few promising products give each search a floor that its k-th best similarity must reach. Common words cannot
+reach that floor on their own, so their long lists of products are never joined to the search.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.functions.arrays import total
+from shelfrank.functions.scores import idf
+from shelfrank.functions.text import normalized
+from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.skew import salted_join, sized_join, top_per_group
+from shelfrank.operators.words import each_word
+from shelfrank.runtime import concurrently, stage
+
+DECIMALS = 9
+
+# Keeps in play the products that tie with the floor once similarities are rounded.
+_TIE_MARGIN = 2 * 10**-DECIMALS
+
+
+def best_products(searches: DataFrame, catalog: Catalog, count: int) -> DataFrame:
+    """For each ``search_id`` with a ``search_term``: ``rank_no``, ``product_uid`` and ``similarity`` of its best."""
+    search_words = each_word(catalog.stopwords.with_words(searches, normalized("search_term")), "search_id")
+    product_counts, search_counts, n_products = concurrently(
+        searches.sparkSession,
+        [
+            lambda: stage(catalog.word_counts()),
+            lambda: stage(search_words.groupBy("search_id", "word").agg(F.count("*").alias("n"))),
+            catalog.product_count,
+        ],
+    )
+    vocabulary = stage(
+        product_counts.unionByName(search_counts, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.count("product_uid").alias("df"), (F.count("search_id") > 0).alias("searched"))
+        .where(F.col("df").between(1, n_products - 1))
+        .select("word", "searched", idf(n_products, F.col("df")).alias("idf"))
+    )
+    products, queries = concurrently(
+        searches.sparkSession,
+        [
+            lambda: _unit_weights(product_counts, "product_uid", vocabulary, "product"),
+            lambda: _unit_weights(search_counts, "search_id", vocabulary, "query"),
+        ],
+    )
+    postings = products.select("product_uid", F.explode("product").alias("word", "in_product"))
+    terms = queries.select("search_id", F.explode("query").alias("word", "in_query"))
+
+    leaders = top_per_group(postings, "word", [F.desc("in_product"), "product_uid"], count).groupBy("word")
+    leaders = stage(leaders.agg(F.collect_list("product_uid").alias("leaders"), F.max("in_product").alias("peak")))
+    terms = sized_join(terms, leaders, ["word"], "search_id")
+    promising = terms.select("search_id", F.explode("leaders").alias("product_uid")).distinct()
+    floors = _ranked(promising, queries, products, count).where(F.col("rank_no") == count)
+    floors = floors.select("search_id", (F.col("similarity") - _TIE_MARGIN).alias("floor"))
+
+    return _ranked(_contenders(postings, terms.join(floors, "search_id", "left").fillna(0)), queries, products, count)
+
+
+def _unit_weights(counts: DataFrame, key: str, vocabulary: DataFrame, name: str) -> DataFrame:
+    """Stage each ``key`` with a map of its searched words to their weights in its unit TF-IDF vector."""
+    weight = F.col("n") * F.col("idf")
+    searched = F.map_from_entries(F.collect_list(F.when(F.col("searched"), F.struct("word", weight))))
+    vectors = sized_join(counts, vocabulary, ["word"], key).groupBy(key)
+    vectors = vectors.agg(searched.alias(name), F.sqrt(F.sum(weight * weight)).alias("length"))
+    return stage(vectors.select(key, F.transform_values(name, lambda _, value: value / F.col("length")).alias(name)))
+
+
+def _contenders(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Stage the pairs of a search and a product whose similarity may reach the search's ``floor``."""
+    floor, most = F.col("floor"), F.col("in_query") * F.col("peak")
+    of_search = Window.partitionBy("search_id")
+    is_needed = F.sum(most).over(of_search.orderBy(most, "word")) >= floor
+    bounded = terms.withColumn("needed", is_needed).select(
+        "search_id",
+        "word",
+        "in_query",
+        "needed",
+        (floor - F.sum(most).over(of_search) + most).alias("word_floor"),
+        (floor - F.sum(F.when(F.col("needed"), 0.0).otherwise(most)).over(of_search)).alias("needed_floor"),
+    )
+    gain = F.col("in_query") * F.col("in_product")
+    return stage(
+        sized_join(postings, stage(bounded.where("needed")), ["word"], "product_uid")
+        .where(gain >= F.col("word_floor"))
+        .groupBy("search_id", "product_uid")
+        .agg((F.sum(gain) >= F.min("needed_floor")).alias("in_reach"))
+        .where("in_reach")
+        .drop("in_reach")
+    )
+
+
+def _ranked(pairs: DataFrame, queries: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    both = salted_join(pairs.join(queries.hint("merge"), "search_id"), products, ["product_uid"], "search_id")
+    gains = F.transform(F.map_entries("query"), lambda term: term["value"] * F.zeroifnull(F.col("product")[term["key"]]))
+    scored = both.select("search_id", "product_uid", total(gains).alias("similarity"))
+    return top_per_group(scored, "search_id", [F.round("similarity", DECIMALS).desc(), "product_uid"], count)
