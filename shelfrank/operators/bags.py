@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import add_counts, tally
+from shelfrank.functions.arrays import add_counts
 from shelfrank.functions.text import normalized, pair_text
 from shelfrank.operators.catalog import Catalog, count_vectors
 from shelfrank.operators.skew import salted_join, spread
-from shelfrank.operators.words import StopWords
+from shelfrank.operators.words import StopWords, each_count, with_bag
 
 BAG_WIDTH = 20_000
 
 
 def word_bags(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``bag``, a map of word to occurrences. A pair without catalog text keeps its own words."""
-    product_bag = F.map_from_entries(F.collect_list(F.struct("word", "n")))
-    products = catalog.needed_by(pairs).word_counts().groupBy("product_uid").agg(product_bag.alias("product_bag"))
+    products = catalog.needed_by(pairs).word_bags().withColumnRenamed("bag", "product_bag")
     matched = salted_join(pairs, products, ["product_uid"], "id", "left")
-    own = catalog.stopwords.with_words(matched, normalized(pair_text())).withColumn("words", F.sort_array("words"))
-    own = own.withColumn("bag", tally(F.col("words")))
+    own = with_bag(catalog.stopwords.with_words(matched, normalized(pair_text())))
     pooled = F.coalesce(add_counts(F.col("product_bag"), F.col("bag")), "bag")
     return own.select(*pairs.columns, pooled.alias("bag"))
 
@@ -42,9 +40,8 @@ def bag_vocabulary(judgments: DataFrame, catalog: Catalog) -> DataFrame:
     No bag is built. A product's words are counted once and multiplied by its number of judgments,
     so a product that is judged a million times costs no more than any other.
     """
-    own = catalog.stopwords.with_words(spread(judgments, "id"), normalized(pair_text()))
-    own = own.withColumn("words", F.sort_array("words"))
-    own = own.select("product_uid", "grade", F.explode(tally(F.col("words"))).alias("word", "own_n"))
+    own = with_bag(catalog.stopwords.with_words(spread(judgments, "id"), normalized(pair_text())))
+    own = each_count(own.select("product_uid", "grade", "bag"), "own_n")
     judged = catalog.needed_by(judgments, F.count("*").alias("n_judgments"), F.sum("grade").alias("grades"))
     # A word of the catalog text is in every bag of its product; any other only where the judgment has it.
     per_product = (

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import add_counts, entries_of, indices_of, sparse_vector, values_of
 from shelfrank.functions.text import joined, lowered, normalized
-from shelfrank.operators.words import StopWords, each_word
-from shelfrank.runtime import task_count
+from shelfrank.operators.words import StopWords, each_count, each_word, with_bag
+from shelfrank.runtime import stage, task_count
 
+FIELDS = ("attribute", "description")
 MAX_POOLED_ROWS = 1_000
 MAX_OVERSIZED_PRODUCTS = 50_000
 
@@ -59,18 +60,26 @@ class Catalog:
         """The number of products with any row, even one without words."""
         return self._rows.select("product_uid").distinct().count()
 
-    def word_counts(self, *fields: str) -> DataFrame:
-        """``product_uid``, ``word`` and its occurrences ``n``, plus ``n_<field>`` for each field that is named."""
-        keys = ["product_uid", "field"] if fields else ["product_uid"]
-        in_fields = [F.sum(F.when(F.col("field") == field, F.col("copies"))).alias(f"n_{field}") for field in fields]
-
-        def counted(passages: DataFrame) -> DataFrame:
-            kept = passages.drop("words").columns
-            product = [name for name in kept if name not in ("field", "copies")]
-            return each_word(passages, *kept).groupBy(*product, "word").agg(F.sum("copies").alias("n"), *in_fields)
-
-        ordinary = counted(self._pooled(keys).withColumn("copies", F.lit(1)))
-        return ordinary.unionByName(self._only_needed(counted(self._unpooled(keys))))
+    def word_counts(self, staged: bool = False) -> DataFrame:
+        """``product_uid``, ``word`` and its occurrences ``n``. Ask for it ``staged`` to read it more than once."""
+        oversized = self._oversized_words(F.sum("copies"))
+        return _unpack(self._tallied(["product_uid"]).unionByName(oversized), staged, "n")
+
+    def field_counts(self, staged: bool = False) -> DataFrame:
+        """Like ``word_counts``, with the occurrences in ``n_attribute`` and ``n_description``, or null for none."""
+        carried = [] if self.needed is None else self.needed.drop("product_uid").columns
+        bags = self._tallied(["product_uid", "field"]).groupBy("product_uid", *carried)
+        in_field = [F.first(F.when(F.col("field") == field, F.col("bag")), ignorenulls=True) for field in FIELDS]
+        both = F.map_zip_with(*(F.coalesce(bag, F.create_map()) for bag in in_field), lambda _, a, b: F.array(a, b))
+        oversized = self._oversized_words(F.array(*(F.sum(F.when(F.col("field") == f, F.col("copies"))) for f in FIELDS)))
+        counts = _unpack(bags.agg(both.alias("bag")).unionByName(oversized), staged, "counts")
+        return counts.withColumns({f"n_{field}": F.col("counts")[i] for i, field in enumerate(FIELDS)}).drop("counts")
+
+    def word_bags(self) -> DataFrame:
+        """One row per product, with the map ``bag`` of all its distinct words to their occurrences."""
+        entries = F.flatten(F.collect_list(F.map_entries("bag")))
+        oversized = self._oversized_words(F.sum("copies")).groupBy("product_uid").agg(F.map_from_entries(entries))
+        return self._tallied(["product_uid"]).select("product_uid", "bag").union(oversized)
 
     def word_totals(self) -> DataFrame:
         """``n_words`` per ``product_uid`` and ``field``, with a row also where the texts hold no word."""
@@ -117,11 +126,25 @@ class Catalog:
         passages = rows.groupBy(*keys).agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
         return self.stopwords.with_words(self._only_needed(passages), self._prepared_text).drop("text")
 
+    def _tallied(self, keys: list[str]) -> DataFrame:
+        return with_bag(self._pooled(keys))
+
+    def _oversized_words(self, count: Column) -> DataFrame:
+        """A ``bag`` of one word for each word of an oversized product."""
+        words = each_word(self._unpooled(["product_uid", "field"]), "product_uid", "field", "copies")
+        bags = words.groupBy("product_uid", "word").agg(F.create_map("word", count).alias("bag"))
+        return self._only_needed(bags.drop("word"))
+
     def _unpooled(self, keys: list[str]) -> DataFrame:
         passages = self._rows.where(self._is_oversized).groupBy(*keys, "text").agg(F.count("*").alias("copies"))
         return self.stopwords.with_words(passages, self._prepared_text).drop("text")
 
 
+def _unpack(bags: DataFrame, staged: bool, count_name: str) -> DataFrame:
+    """Whole bags are staged, which is far cheaper than staging a row per word."""
+    return each_count(stage(bags) if staged else bags, count_name)
+
+
 def hash_words(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``words`` by ``counts``, the sparse vector of their occurrences in ``width`` MurmurHash3 buckets."""
     return HashingTF(inputCol="words", outputCol="counts", numFeatures=width).transform(rows).drop("words")

@@ -4,8 +4,6 @@ A product's words are never copied to its judgments. Its totals are computed onc
 corrects them for the few words of its own title and search.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +24,11 @@ class SearchMatch:
 
     def overlap(self) -> DataFrame:
         """The number of distinct search words, how many each field holds, and the share that any holds."""
-        return self._match(self._product_words).groupBy("id").agg(*_overlap_counts())
+        return self._match(self._product_words(staged=False)).groupBy("id").agg(*_overlap_counts())
 
     def measures(self) -> DataFrame:
         """The figures of ``overlap`` and the TF-IDF ``cosine``, ``jaccard_distance`` and ``euclidean_distance``."""
-        product_words = stage(self._product_words)
+        product_words = self._product_words(staged=True)
         matched = stage(self._match(product_words))
         search, title, catalog, weight = (F.col(name) for name in ("in_search", "in_title", "n", "weight"))
         title_only = (title > 0) & (catalog == 0)
@@ -73,10 +71,9 @@ class SearchMatch:
             F.sqrt(whole("squares")).alias("euclidean_distance"),
         )
 
-    @cached_property
-    def _product_words(self) -> DataFrame:
+    def _product_words(self, staged: bool) -> DataFrame:
         judged = self._catalog.needed_by(self._judgments, F.count("*").alias("n_judgments"))
-        return judged.word_counts("attribute", "description")
+        return judged.field_counts(staged).withColumn("n", F.zeroifnull("n_attribute") + F.zeroifnull("n_description"))
 
     def _match(self, product_words: DataFrame) -> DataFrame:
         """One row per judgment and word of its search or title, or one with a null word if it has none."""

@@ -40,9 +40,9 @@ def _one_salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
 
 
-def gather(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Put the rows of each ``key`` next to each other, except that a hot key goes to several tasks."""
-    salted = _with_salt(rows, hot_keys(rows, key), key, _one_salt(spread_by))
+def gather(rows: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
+    """Put the rows of each ``key`` next to each other, except that a key hot in ``source`` goes to several tasks."""
+    salted = _with_salt(rows, hot_keys(source, key), key, _one_salt(spread_by))
     return salted.repartition(task_count(rows.sparkSession), key, "_salt").drop("_salt").sortWithinPartitions(key)
 
 

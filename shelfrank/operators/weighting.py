@@ -1,14 +1,17 @@
 """TF-IDF weighting of hashed counts, and the unit-length vectors of searches and descriptions."""
 
+from functools import partial
+
 from pyspark.ml.feature import IDF, IDFModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import indices_of, values_of
-from shelfrank.functions.text import lowered
+from shelfrank.functions.scores import idf
+from shelfrank.functions.text import lowered, normalized
 from shelfrank.operators.catalog import Catalog, count_vectors, description_texts, hash_words
-from shelfrank.operators.skew import salted_join, spread
-from shelfrank.operators.words import StopWords
+from shelfrank.operators.skew import salted_join, sized_join, spread
+from shelfrank.operators.words import StopWords, each_word
 from shelfrank.runtime import concurrently, stage
 
 SEARCH_WIDTH = 144
@@ -80,3 +83,40 @@ def assembled_vectors(judgments: DataFrame, descriptions: DataFrame, stopwords:
         F.concat("product_indices", search_slots).alias("indices"),
         F.concat("product_values", "values").alias("values"),
     )
+
+
+def word_vectors(searches: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """Stage the searches and the products as unit TF-IDF vectors over the catalog's words, without hashing.
+
+    A product's length counts all its words, but it keeps only those that some search asks for.
+    """
+    spark, n = searches.sparkSession, F.col("n")
+    typed = each_word(catalog.stopwords.with_words(searches, normalized("search_term")), "id")
+    search_counts, product_counts, n_products = concurrently(
+        spark,
+        [
+            lambda: stage(typed.groupBy("id", "word").agg(F.count("*").alias("n"))),
+            lambda: catalog.word_counts(staged=True),
+            catalog.product_count,
+        ],
+    )
+    vocabulary = stage(
+        product_counts.unionByName(search_counts, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.count("product_uid").alias("df"), F.count("id").alias("n_searches"))
+        .where(F.col("df").between(1, n_products - 1))
+        .withColumn("word_no", F.when(F.col("n_searches") > 0, F.monotonically_increasing_id()))
+        .select("word", "word_no", idf(n_products, F.col("df")).alias("idf"))
+    )
+
+    def unit_vectors(counts: DataFrame) -> DataFrame:
+        weight = n * F.col("idf")
+        vectors = sized_join(counts.toDF("id", "word", "n"), vocabulary, ["word"], "id").groupBy("id")
+        vectors = vectors.agg(
+            F.collect_list(F.when(F.col("word_no").isNotNull(), F.struct("word_no", weight.alias("weight")))).alias("kept"),
+            F.sqrt(F.sum(weight * weight)).alias("length"),
+        )
+        scaled = F.transform("kept.weight", lambda value: value / F.col("length"))
+        return stage(vectors.select("id", F.col("kept.word_no").alias("indices"), scaled.alias("values")))
+
+    return tuple(concurrently(spark, [partial(unit_vectors, counts) for counts in (search_counts, product_counts)]))

@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import tally
 from shelfrank.functions.text import tokens
 from shelfrank.operators.skew import salted_join
 
@@ -63,3 +64,14 @@ def each_word(rows: DataFrame, *kept: Column | str, words: Column | str = "words
     A plain ``explode`` makes the optimizer test the list for emptiness first, which cleans every text again.
     """
     return rows.select(*kept, F.explode_outer(words).alias("word")).where(F.col("word").isNotNull())
+
+
+def with_bag(rows: DataFrame) -> DataFrame:
+    """Replace the list ``words`` by ``bag``, a map of each distinct word to its occurrences, in ascending order."""
+    return rows.withColumn("words", F.sort_array("words")).withColumn("bag", tally(F.col("words"))).drop("words")
+
+
+def each_count(bags: DataFrame, name: str = "n") -> DataFrame:
+    """Replace ``bag`` by one row per ``word`` and its count. The outer explode serves as in ``each_word``."""
+    counts = bags.select(*(c for c in bags.columns if c != "bag"), F.explode_outer("bag").alias("word", name))
+    return counts.where(F.col("word").isNotNull())

@@ -10,11 +10,11 @@ from shelfrank.functions.arrays import constant, indices_of, total, values_of
 from shelfrank.functions.grades import is_test, is_train, relevant_flag
 from shelfrank.functions.scores import pairs_among
 from shelfrank.operators.bags import BAG_WIDTH, hashed_bags
-from shelfrank.operators.skew import gather
 from shelfrank.operators.weighting import ASSEMBLED_WIDTH, DESCRIPTION_WIDTH, assembled_vectors, product_vectors
 from shelfrank.runtime import stage
-from shelfrank.similarity import cosine, euclidean, jaccard, minhash
+from shelfrank.similarity import cosine, euclidean, minhash
 from shelfrank.similarity.copies import merge_copies, with_copy_key
+from shelfrank.similarity.jaccard import JaccardJoin
 from shelfrank.similarity.keys import SEED
 from shelfrank.similarity.tiles import lower_id_first
 from shelfrank.sources.tables import Tables
@@ -32,17 +32,17 @@ def judgment_unit_vectors(tables: Tables) -> DataFrame:
     return cosine.unit_vectors(assembled_vectors(tables.judgments, tables.descriptions, tables.stopwords))
 
 
-def as_counts(bags: DataFrame, *kept: Column | str) -> DataFrame:
-    """Hashed bags as ``id``, ``indices`` and ``values``."""
-    return bags.select("id", *kept, indices_of("counts").alias("indices"), values_of("counts").alias("values"))
-
-
 def as_sets(bags: DataFrame, *kept: Column | str) -> DataFrame:
     """Hashed bags as ``id``, ``indices`` and ``kin``, which pairs of one product, or else of one title, share."""
     kin = F.coalesce("product_uid", F.xxhash64("product_title"))
     return bags.select("id", *kept, indices_of("counts").alias("indices"), kin.alias("kin"))
 
 
+def as_counts(bags: DataFrame, *kept: Column | str) -> DataFrame:
+    """The same with the counts, as ``values``."""
+    return as_sets(bags, *kept, values_of("counts").alias("values"))
+
+
 def without_empty(staged_sets: DataFrame) -> tuple[DataFrame, int]:
     """The non-empty sets and their number. An empty one has no Jaccard distance; how many there were is logged."""
     is_empty = F.size("indices") == 0
@@ -82,13 +82,13 @@ def cosine_pairs_approx(spark: SparkSession, folder: str, at_least: float = MIN_
 def jaccard_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
     """List every pair of judgments whose hashed word sets are within a Jaccard distance, with both grades."""
     sets, _ = without_empty(stage(as_sets(_judgment_bags(spark, folder), "grade")))
-    return _graded_pairs(jaccard.pairs_within(sets, jaccard.exact_keys(sets, BAG_WIDTH, below), below), "distance")
+    return _graded_pairs(JaccardJoin.exact(sets, BAG_WIDTH, below).within(sets), "distance")
 
 
 def jaccard_pairs_approx(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
     """List nearly all pairs within a Jaccard distance, by MinHash bands. Equal sets are always found."""
     sets, n_sets = without_empty(stage(as_sets(_judgment_bags(spark, folder), "grade")))
-    return _graded_pairs(jaccard.pairs_within(sets, jaccard.minhash_keys(n_sets, BAG_WIDTH, below), below), "distance")
+    return _graded_pairs(JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).within(sets), "distance")
 
 
 def euclidean_pairs(spark: SparkSession, folder: str, below: float = EUCLIDEAN_BELOW) -> DataFrame:
@@ -126,15 +126,14 @@ def projection_signatures(spark: SparkSession, folder: str, bucket_length: float
 
 def _close_groups(groups: DataFrame) -> DataFrame:
     """The close pairs among staged groups of copies."""
-    keys = jaccard.exact_keys(groups, BAG_WIDTH, JACCARD_BELOW)
-    return jaccard.pairs_within(gather(groups.drop("copy_key"), "kin", "id"), keys, JACCARD_BELOW)
+    return JaccardJoin.exact(groups, BAG_WIDTH, JACCARD_BELOW).within(groups.drop("copy_key"))
 
 
 def minhash_recall_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many candidate pairs one, two and three MinHash tables yield, and how many close pairs they catch."""
     sets = as_sets(_judgment_bags(spark, folder)).withColumn("least", minhash.least_buckets(BAG_WIDTH))
     signed, _ = without_empty(stage(sets))
-    groups = stage(merge_copies(with_copy_key(signed), F.first("least").alias("least")))
+    groups = merge_copies(with_copy_key(signed), F.first("least").alias("least"))
     between = _close_groups(groups).select(
         minhash.first_agreeing_table(F.col("a.least"), F.col("b.least")).alias("table_no"),
         (F.col("a.n") * F.col("b.n")).alias("n"),
@@ -162,8 +161,8 @@ def pair_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     bags = hashed_bags(tables.judgments.where(F.col("grade").isNotNull()), tables.catalog)
     figures = F.sum("relevant").alias("n_relevant"), F.avg("grade").alias("mean"), F.var_pop("grade").alias("variance")
-    keyed = with_copy_key(as_sets(bags, "product_uid", "grade", "relevant"))
-    groups = stage(merge_copies(keyed, *figures, also_by=["product_uid"])).where(F.size("indices") > 0)
+    sets, _ = without_empty(stage(as_sets(bags, "product_uid", "grade", "relevant")))
+    groups = merge_copies(with_copy_key(sets), *figures, also_by=["product_uid"])
 
     a, b, n, n_relevant = (F.col(name) for name in ("a", "b", "n", "n_relevant"))
     between = _close_groups(groups).select(
@@ -197,8 +196,7 @@ def predict_from_neighbors(spark: SparkSession, folder: str, count: int = 5) ->
     graded = tables.judgments.where(F.col("grade").isNotNull())
     sets = stage(as_sets(hashed_bags(graded, tables.catalog), "grade", "split"))
     train = sets.where(is_train())
-    keys = jaccard.exact_keys(sets, BAG_WIDTH, JACCARD_BELOW)
-    matched = jaccard.with_nearest(sets.where(is_test()), train.where(F.size("indices") > 0), keys, JACCARD_BELOW, count)
+    matched = JaccardJoin.exact(sets, BAG_WIDTH, JACCARD_BELOW).with_nearest(sets.where(is_test()), train, count)
     neighbor_mean = F.try_divide(total(F.col("nearest.grade")), F.size("nearest"))
     return matched.select(
         "id",
@@ -218,15 +216,20 @@ def match_new_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BEL
     is_new = F.col("delivery_id").isNotNull()
     new = sets.where(is_new).select(F.col("delivery_id").alias("id"), F.col("id").alias("own_id"), "indices", "kin")
     # The nearest judgment may be the delivery's own, so the second nearest is fetched as well.
-    matched = jaccard.with_nearest(new, sets.where(~is_new), jaccard.minhash_keys(n_sets, BAG_WIDTH, below), below, 2)
+    matched = JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).with_nearest(new, sets.where(~is_new), 2)
     others = F.filter("nearest", lambda known: known["id"] != F.col("own_id"))
     best = F.inline(F.slice(others, 1, 1)).alias("distance", "match_id", "match_grade")
     return matched.select(F.col("id").alias("delivery_id"), best).select("delivery_id", "match_id", "distance", "match_grade")
 
 
-def similar_products(spark: SparkSession, folder: str, count: int = 5, at_least: float = MIN_PRODUCT_COSINE) -> DataFrame:
-    """Suggest for each product the others with the most similar description."""
+def similar_products(
+    spark: SparkSession, folder: str, count: int = 5, at_least: float = MIN_PRODUCT_COSINE, exact: bool = False
+) -> DataFrame:
+    """Suggest for each product the others with the most similar description.
+
+    Similarities are always exact. A few neighbors may be missed unless the far slower ``exact`` search is asked for.
+    """
     tables = Tables(spark, folder)
     vectors = product_vectors(tables.descriptions, tables.stopwords).withColumnRenamed("product_uid", "id")
-    nearest = cosine.nearest_others(cosine.unit_vectors(vectors), DESCRIPTION_WIDTH, at_least, count)
+    nearest = cosine.nearest_others(cosine.unit_vectors(vectors), DESCRIPTION_WIDTH, at_least, count, exact)
     return nearest.toDF("product_uid", "neighbor_uid", "rank_no", "similarity")

@@ -56,7 +56,7 @@ def word_tfidf_unit(spark: SparkSession, folder: str) -> DataFrame:
 def top_words_per_product(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """List the words that best characterize each product, by TF-IDF over its attributes and descriptions."""
     catalog = Tables(spark, folder).catalog
-    counts, n_products = concurrently(spark, [lambda: stage(catalog.word_counts()), catalog.product_count])
+    counts, n_products = concurrently(spark, [lambda: catalog.word_counts(staged=True), catalog.product_count])
     weighted = _with_tfidf(counts.withColumnRenamed("n", "tf"), "product_uid", n_products)
     best = top_per_group(weighted, "product_uid", [F.round("tfidf", 9).desc(), "word"], count)
     return best.select("product_uid", "rank_no", "word", "tf", "tfidf")

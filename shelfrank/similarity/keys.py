@@ -5,6 +5,7 @@ and bring far fewer dissimilar vectors together (Broder, 1997; Moulton and Jiang
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,31 +31,43 @@ def bucket_order(vectors: DataFrame, width: int, cost: Column) -> np.ndarray:
     return np.argsort(np.argsort(costs, kind="stable"))
 
 
-def prefixes(rows: SparseRows, order: np.ndarray, budgets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def prefixes(rows: SparseRows, places: np.ndarray, budgets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, bucket and preceding squared weight of the entries that start within their row's budget.
 
-    If a row cannot leave more than its budget of squared weight unmatched, then the first bucket
-    that it shares with a partner is among these entries.
+    ``places`` puts each entry in the one order of the buckets. If a row cannot leave more than its budget of
+    squared weight unmatched, then the first bucket that it shares with a partner is among these entries.
     """
-    arranged = np.argsort(rows.owners * len(order) + order[rows.indices])
+    arranged = np.argsort((rows.owners << 32) + places)
     # Anything beyond the budget ends the prefix; the cap keeps huge counts from swamping the running sum.
-    mass = np.minimum(rows.values[arranged].astype(np.float64) ** 2, budgets[rows.owners] + 1)
-    running = np.r_[0, np.cumsum(mass)]
-    before = running[:-1] - running[rows.starts][rows.owners]
+    before = rows.preceding(np.minimum(rows.values[arranged].astype(np.float64) ** 2, budgets[rows.owners] + 1))
     kept = before <= budgets[rows.owners] + 1e-7
-    return rows.owners[kept], rows.indices[arranged][kept].astype(np.int64), before[kept]
+    return rows.owners[kept], rows.indices[arranged][kept], before[kept]
 
 
-def prefix_keys(order: np.ndarray, budget: float, indices: Column, values: Column) -> Column:
-    """The buckets of each vector's prefix, as an array."""
-
+def _key_column(keys: Callable[[SparseRows], tuple[np.ndarray, ...]]) -> Column:
     @F.arrow_udf("array<long>")
-    def prefix(index_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
+    def blocking_keys(index_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
         rows = SparseRows.of(index_lists, value_lists)
-        owners, buckets, _ = prefixes(rows, order, np.full(len(index_lists), budget))
-        return rows.as_lists(owners, buckets)
+        return rows.as_lists(*keys(rows)[:2])
+
+    return blocking_keys("indices", "values")
+
+
+def prefix_keys(order: np.ndarray, budget: float) -> Column:
+    """The buckets of each vector's prefix, as an array."""
+    return _key_column(lambda rows: prefixes(rows, order[rows.indices], np.full(len(rows.sizes), budget)))
+
 
-    return prefix(indices, values)
+def heavy_keys(weight_share: float, at_least: int) -> Column:
+    """The heaviest buckets of each unit vector: ``at_least`` so many, and enough for a share of its squared weight."""
+
+    def heaviest(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        arranged = np.lexsort((-rows.values, rows.owners))
+        is_early = rows.preceding(np.ones(len(arranged))) < at_least
+        kept = is_early | (rows.preceding(rows.values[arranged] ** 2) < weight_share)
+        return rows.owners[kept], rows.indices[arranged][kept]
+
+    return _key_column(heaviest)
 
 
 class Bands(NamedTuple):
@@ -88,10 +101,4 @@ class Bands(NamedTuple):
 
 def band_keys(bands: Bands) -> Column:
     """The band keys of each non-empty vector, as an array."""
-
-    @F.arrow_udf("array<long>")
-    def minhash_bands(index_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
-        rows = SparseRows.of(index_lists, value_lists)
-        return rows.as_lists(*bands.keys(rows))
-
-    return minhash_bands("indices", "values")
+    return _key_column(bands.keys)

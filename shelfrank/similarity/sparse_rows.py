@@ -18,15 +18,25 @@ class SparseRows(NamedTuple):
     def of(cls, indices: pa.ListArray, values: pa.ListArray | None = None) -> "SparseRows":
         """Without ``values`` the rows are sets, whose overlaps single precision counts exactly."""
         sizes = np.diff(indices.offsets.to_numpy())
-        flat = indices.flatten().to_numpy()
+        flat = indices.flatten().to_numpy().astype(np.int64, copy=False)
         weights = np.ones(len(flat), np.float32) if values is None else values.flatten().to_numpy()
         return cls(sizes, np.repeat(np.arange(len(sizes)), sizes), flat, weights)
 
+    @classmethod
+    def of_batch(cls, batch: pa.RecordBatch) -> "SparseRows":
+        """The vectors in the columns ``indices`` and, if there is one, ``values``."""
+        return cls.of(batch["indices"], batch["values"] if "values" in batch.schema.names else None)
+
     @property
     def starts(self) -> np.ndarray:
         """The place of each row's first entry."""
         return np.cumsum(self.sizes) - self.sizes
 
+    def preceding(self, amounts: np.ndarray) -> np.ndarray:
+        """For each entry, the sum of the ``amounts`` that come before it in its row."""
+        running = np.r_[0, np.cumsum(amounts)]
+        return running[:-1] - running[self.starts][self.owners]
+
     def as_lists(self, owners: np.ndarray, items: np.ndarray) -> pa.ListArray:
         """One list per row of the ``items``, whose ``owners`` must be ascending."""
         offsets = np.searchsorted(owners, np.arange(len(self.sizes) + 1))

@@ -7,7 +7,7 @@ and emits only the pairs that pass: the candidates never become rows.
 The test is ``dot(a, b) >= a.bar + b.bar``. Cosine, Jaccard and Euclidean thresholds can all be put that way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -54,6 +54,18 @@ def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
+def map_tiles(
+    tiled: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Shuffle the rows by ``tile`` and hand ``work`` one large tile, or a few small ones, at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            yield from work(rows)
+
+    return tiled.repartition(task_count(tiled.sparkSession), "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+
+
 def compare_tiles(tiled: DataFrame, best: int | None = None, both_ways: bool = False) -> DataFrame:
     """The passing pairs as ``a``, ``b`` and ``dot``. The structs hold ``id`` and any further columns of the rows.
 
@@ -63,14 +75,8 @@ def compare_tiles(tiled: DataFrame, best: int | None = None, both_ways: bool = F
     working = [name for name in _WORKING_COLUMNS if name in tiled.columns]
     rows = tiled.select(*working, F.struct(*tiled.drop(*working).columns).alias("about"))
     about = rows.schema["about"].dataType
-    return (
-        rows.repartition(task_count(rows.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(
-            partial(_compare_partition, best=best, both_ways=both_ways),
-            StructType().add("a", about).add("b", about).add("dot", "double"),
-        )
-    )
+    schema = StructType().add("a", about).add("b", about).add("dot", "double")
+    return map_tiles(rows, partial(_compare, best=best, both_ways=both_ways), schema)
 
 
 def compare_by_keys(
@@ -93,23 +99,22 @@ def lower_id_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"a": F.when(in_order, a).otherwise(b), "b": F.when(in_order, b).otherwise(a)})
 
 
-def _compare_partition(batches: Iterator[pa.RecordBatch], best: int | None, both_ways: bool) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_tiles(batches):
-        vectors = SparseRows.of(rows["indices"], rows["values"] if "values" in rows.schema.names else None)
-        a, b, dot = _passing_pairs(rows, vectors)
-        if len(a) and "earlier" in rows.schema.names:
-            new = ~_have_key_in_common(SparseRows.of(rows["earlier"]), a, b)
-            a, b, dot = a[new], b[new], dot[new]
-        if both_ways:
-            a, b, dot = np.r_[a, b], np.r_[b, a], np.r_[dot, dot]
-        if best:
-            squares = np.bincount(vectors.owners, vectors.values**2, len(rows))
-            order = np.lexsort((rows["about"].field("id").to_numpy()[b], -dot / (squares[a] + squares[b]), a))
-            order = order[np.arange(len(a)) - np.searchsorted(a[order], a[order]) < best]
-            a, b, dot = a[order], b[order], dot[order]
-        for start in range(0, len(a), _PAIRS_PER_BATCH):
-            part = slice(start, start + _PAIRS_PER_BATCH)
-            yield pa.record_batch({"a": rows["about"].take(a[part]), "b": rows["about"].take(b[part]), "dot": dot[part]})
+def _compare(rows: pa.RecordBatch, best: int | None, both_ways: bool) -> Iterator[pa.RecordBatch]:
+    vectors = SparseRows.of_batch(rows)
+    a, b, dot = _passing_pairs(rows, vectors)
+    if len(a) and "earlier" in rows.schema.names:
+        new = ~_have_key_in_common(SparseRows.of(rows["earlier"]), a, b)
+        a, b, dot = a[new], b[new], dot[new]
+    if both_ways:
+        a, b, dot = np.r_[a, b], np.r_[b, a], np.r_[dot, dot]
+    if best:
+        squares = np.bincount(vectors.owners, vectors.values**2, len(rows))
+        order = np.lexsort((rows["about"].field("id").to_numpy()[b], -dot / (squares[a] + squares[b]), a))
+        order = order[np.arange(len(a)) - np.searchsorted(a[order], a[order]) < best]
+        a, b, dot = a[order], b[order], dot[order]
+    for start in range(0, len(a), _PAIRS_PER_BATCH):
+        part = slice(start, start + _PAIRS_PER_BATCH)
+        yield pa.record_batch({"a": rows["about"].take(a[part]), "b": rows["about"].take(b[part]), "dot": dot[part]})
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,11 @@
 Spark's own CSV reader repairs broken quoting silently. Here such a line is set aside with the reason.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.grades import parse_grade
+from shelfrank.runtime import stage
 
 # The fields of each kind of file, by position.
 FIELDS = {
@@ -22,6 +23,23 @@ _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|(?!")[^,]*+)'
 _KEY = r"\A[0-9]{1,18}\z"
 
 
+def read_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The numbered physical lines of the files at ``path``. A large file is still read in parallel splits."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("raw_line"),
+    )
+    lines = stage(lines)
+    splits = lines.groupBy("file_name", "split").agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    lines_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    shifts = splits.select("file_name", "split", (lines_before - F.col("first_id") + 1).alias("shift"))
+    line_no = (F.col("line_id") + F.col("shift")).cast("int").alias("line_no")
+    numbered = lines.join(shifts, ["file_name", "split"])
+    return numbered.select("line_id", "file_name", F.lit(kind).alias("file_kind"), line_no, "raw_line")
+
+
 def _field_value(raw: Column) -> Column:
     unquoted = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), r'\\(["\\])', "$1")
     return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)

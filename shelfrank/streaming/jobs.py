@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import indices_of, tally, values_of
+from shelfrank.functions.arrays import indices_of, values_of
 from shelfrank.functions.scores import idf, squared_error
 from shelfrank.functions.text import normalized, pair_text
 from shelfrank.models.feature_steps import FeatureSteps
@@ -17,6 +17,7 @@ from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
 from shelfrank.models.training_set import TrainingSet, labeled_vectors
 from shelfrank.operators.bags import BAG_WIDTH, hash_pairs
 from shelfrank.operators.corrections import VERSION_SCHEMA, latest_versions, original_versions
+from shelfrank.operators.words import each_count, with_bag
 from shelfrank.runtime import stage, work_folder
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
@@ -108,8 +109,8 @@ def stream_document_frequency(spark: SparkSession, folder: str, work_dir: str |
 
     def word_counts(deliveries: DataFrame) -> DataFrame:
         cleaned = stopwords.with_words(deliveries, normalized(pair_text()))
-        cleaned = cleaned.select(F.sort_array(F.array_append("words", EVERY_DOCUMENT)).alias("words"))
-        return cleaned.select(F.lit(1).alias("df"), F.explode(tally(F.col("words"))).alias("word", "n_occurrences"))
+        documents = cleaned.select(F.lit(1).alias("df"), F.array_append("words", EVERY_DOCUMENT).alias("words"))
+        return each_count(with_bag(documents), "n_occurrences")
 
     counts = follow_feed(folder, table, word_counts)
     is_word = F.col("word") != EVERY_DOCUMENT

@@ -21,7 +21,7 @@ class Database:
 
     def table(self, sql: str) -> pa.Table:
         """The result of a query as an Arrow table."""
-        return self._connection.execute(sql).to_arrow_table()
+        return self._connection.sql(sql).to_arrow_table()
 
     def frame(self, sql: str) -> pd.DataFrame:
         """The result of a query as a pandas frame."""
