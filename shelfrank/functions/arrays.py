@@ -13,16 +13,6 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def tally(ordered: Column) -> Column:
-    """Map each distinct item of a sorted array to its number of occurrences, in linear time."""
-    size = F.size(ordered)
-    ends_run = F.zip_with(ordered, F.slice(ordered, 2, size), lambda item, after: ~item.eqNullSafe(after))
-    run_ends = F.array_compact(F.transform(ends_run, lambda ends, place: F.when(ends, place + 1)))
-    run_starts = F.slice(F.array_prepend(run_ends, 0), 1, F.size(run_ends))
-    lengths = F.zip_with(run_ends, run_starts, lambda end, start: (end - start).cast("long"))
-    return F.map_from_arrays(F.array_distinct(ordered), lengths)
-
-
 def add_counts(left: Column, right: Column) -> Column:
     """The key-by-key sum of two maps of counts."""
     return F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))

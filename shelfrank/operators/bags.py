@@ -4,34 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import add_counts
-from shelfrank.functions.text import normalized, pair_text
-from shelfrank.operators.catalog import Catalog, count_vectors
-from shelfrank.operators.skew import salted_join, spread
-from shelfrank.operators.words import StopWords, each_count, with_bag
+from shelfrank.functions.text import pair_text
+from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.hashing import hash_and_add
+from shelfrank.operators.skew import spread
+from shelfrank.operators.words import each_count, with_bag
 
 BAG_WIDTH = 20_000
 
 
-def word_bags(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+def _with_own_words(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    return catalog.clean(pairs.withColumn("text", pair_text()))
+
+
+def word_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:
     """Add ``bag``, a map of word to occurrences. A pair without catalog text keeps its own words."""
-    products = catalog.needed_by(pairs).word_bags().withColumnRenamed("bag", "product_bag")
-    matched = salted_join(pairs, products, ["product_uid"], "id", "left")
-    own = with_bag(catalog.stopwords.with_words(matched, normalized(pair_text())))
-    pooled = F.coalesce(add_counts(F.col("product_bag"), F.col("bag")), "bag")
-    return own.select(*pairs.columns, pooled.alias("bag"))
+    own = with_bag(_with_own_words(catalog.join_bags(pairs, row_key), catalog))
+    return own.select(*pairs.columns, F.coalesce(add_counts(F.col("product_bag"), F.col("bag")), "bag").alias("bag"))
 
 
 def hashed_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:
     """Add ``counts``, the bag as a sparse vector of ``BAG_WIDTH`` buckets."""
-    return hash_pairs(pairs, catalog.needed_by(pairs).hashable(BAG_WIDTH), catalog.stopwords, row_key)
+    own = _with_own_words(catalog.join_words(pairs, row_key, BAG_WIDTH), catalog)
+    pooled = own.withColumn("words", F.concat("words", F.coalesce("product_words", F.array())))
+    return hash_and_add(pooled, BAG_WIDTH).select(*pairs.columns, "counts")
 
 
-def hash_pairs(pairs: DataFrame, products: DataFrame, stopwords: StopWords, row_key: str = "id") -> DataFrame:
-    """``hashed_bags`` against ``Catalog.hashable`` rows that were prepared once for many batches of pairs."""
-    matched = salted_join(pairs, products, ["product_uid"], row_key, "left")
-    own = stopwords.with_words(matched, normalized(pair_text()), "own_words")
-    pooled = own.withColumn("words", F.concat("own_words", F.coalesce("words", F.array())))
-    return count_vectors(pooled, BAG_WIDTH).select(*pairs.columns, "counts")
+def hashed_deliveries(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
+    """``hashed_bags`` for a batch of the feed, which usually touches a small part of the catalog."""
+    return hashed_bags(deliveries, catalog.narrowed_to(deliveries), "delivery_id")
 
 
 def bag_vocabulary(judgments: DataFrame, catalog: Catalog) -> DataFrame:
@@ -40,17 +41,19 @@ def bag_vocabulary(judgments: DataFrame, catalog: Catalog) -> DataFrame:
     No bag is built. A product's words are counted once and multiplied by its number of judgments,
     so a product that is judged a million times costs no more than any other.
     """
-    own = with_bag(catalog.stopwords.with_words(spread(judgments, "id"), normalized(pair_text())))
-    own = each_count(own.select("product_uid", "grade", "bag"), "own_n")
-    judged = catalog.needed_by(judgments, F.count("*").alias("n_judgments"), F.sum("grade").alias("grades"))
+    own = with_bag(_with_own_words(spread(judgments, "id"), catalog)).select("product_uid", "grade", "bag")
+    judged = judgments.groupBy("product_uid").agg(F.count("*").alias("n_judgments"), F.sum("grade").alias("grades"))
     # A word of the catalog text is in every bag of its product; any other only where the judgment has it.
-    per_product = (
-        own.unionByName(judged.word_counts(), allowMissingColumns=True)
+    figures = {
+        "df": F.coalesce(F.max("n_judgments"), F.count("own_n")),
+        "n_occurrences": F.sum(F.coalesce(F.col("n") * F.col("n_judgments"), "own_n")),
+        "grade_sum": F.coalesce(F.max("grades"), F.sum("grade")),
+    }
+    return (
+        each_count(own, "own_n")
+        .unionByName(catalog.word_counts(judged), allowMissingColumns=True)
         .groupBy("product_uid", "word")
-        .agg(
-            F.coalesce(F.max("n_judgments"), F.count("own_n")).alias("df"),
-            F.sum(F.coalesce(F.col("n") * F.col("n_judgments"), "own_n")).alias("n_occurrences"),
-            F.coalesce(F.max("grades"), F.sum("grade")).alias("grade_sum"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
-    return per_product.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("df", "n_occurrences", "grade_sum")))

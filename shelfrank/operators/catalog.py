@@ -1,16 +1,18 @@
 """Pooling the attribute rows and descriptions of each product into its words."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import add_counts, entries_of, indices_of, sparse_vector, values_of
+from shelfrank.functions.arrays import entries_of, sparse_vector
 from shelfrank.functions.text import joined, lowered, normalized
+from shelfrank.operators.hashing import hash_words
+from shelfrank.operators.skew import Salting, fits_broadcast, partitioned
 from shelfrank.operators.words import StopWords, each_count, each_word, with_bag
-from shelfrank.runtime import stage, task_count
+from shelfrank.runtime import stage
 
 FIELDS = ("attribute", "description")
 MAX_POOLED_ROWS = 1_000
@@ -34,71 +36,118 @@ class Catalog:
     """The texts of the products, and how to turn them into words.
 
     The rows of an ordinary product are shuffled once as raw text, strung together and cleaned in one go;
-    no rewriting rule reaches across the line break between them. A product with more than
-    ``MAX_POOLED_ROWS`` rows is never gathered: its rows are cleaned apart and only their counts are added up.
+    no rewriting rule reaches across the line break between them. An oversized product, one with more than
+    ``MAX_POOLED_ROWS`` rows, is never gathered: its rows are cleaned apart and only their counts are added up.
+
+    Where a method takes ``products``, one row per ``product_uid``, it spares the work on all others
+    and carries the further columns of that table along.
     """
 
     texts: DataFrame
     stopwords: StopWords
     rewrite_units: bool = True
-    needed: DataFrame | None = None
 
     @classmethod
     def of(cls, attributes: DataFrame, descriptions: DataFrame, stopwords: StopWords) -> "Catalog":
         """The catalog in which a product's text is its attributes and its descriptions."""
         return cls(attribute_texts(attributes).union(description_texts(descriptions)), stopwords)
 
-    def needed_by(self, pairs: DataFrame, *figures: Column) -> "Catalog":
-        """The products that ``pairs`` mentions; the others are never cleaned.
+    def narrowed_to(self, pairs: DataFrame) -> "Catalog":
+        """Drop, right at the scan, the products that a batch of pairs does not mention, if it mentions few."""
+        mentioned = stage(pairs.select("product_uid").distinct())
+        if not fits_broadcast(mentioned):
+            return self
+        return replace(self, texts=self.texts.join(F.broadcast(mentioned), "product_uid", "left_semi"))
 
-        ``figures`` are aggregates over each product's pairs, which ``word_counts`` then carries along.
-        """
-        needed = pairs.groupBy("product_uid").agg(*figures) if figures else pairs.select("product_uid").distinct()
-        return replace(self, needed=needed)
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``words``, treated the way this catalog treats its own texts."""
+        return self.stopwords.with_words(rows, self._prepared_text).drop("text")
 
     def product_count(self) -> int:
         """The number of products with any row, even one without words."""
         return self._rows.select("product_uid").distinct().count()
 
-    def word_counts(self, staged: bool = False) -> DataFrame:
+    def word_totals(self, products: DataFrame) -> DataFrame:
+        """``n_words`` per ``product_uid`` and ``field``, with a row also where the texts hold no word."""
+        ordinary = self._ordinary(products, "field").withColumn("copies", F.lit(1))
+        passages = ordinary.unionByName(self._oversized, allowMissingColumns=True)
+        return passages.groupBy("product_uid", "field").agg(F.sum(F.size("words") * F.col("copies")).alias("n_words"))
+
+    def word_counts(self, products: DataFrame | None = None, staged: bool = False) -> DataFrame:
         """``product_uid``, ``word`` and its occurrences ``n``. Ask for it ``staged`` to read it more than once."""
-        oversized = self._oversized_words(F.sum("copies"))
-        return _unpack(self._tallied(["product_uid"]).unionByName(oversized), staged, "n")
+        bags = with_bag(self._ordinary(products)).unionByName(self._one_word_bags(F.sum("copies"), products))
+        return each_count(stage(bags) if staged else bags)
 
-    def field_counts(self, staged: bool = False) -> DataFrame:
+    def field_counts(self, products: DataFrame, staged: bool = False) -> DataFrame:
         """Like ``word_counts``, with the occurrences in ``n_attribute`` and ``n_description``, or null for none."""
-        carried = [] if self.needed is None else self.needed.drop("product_uid").columns
-        bags = self._tallied(["product_uid", "field"]).groupBy("product_uid", *carried)
-        in_field = [F.first(F.when(F.col("field") == field, F.col("bag")), ignorenulls=True) for field in FIELDS]
-        both = F.map_zip_with(*(F.coalesce(bag, F.create_map()) for bag in in_field), lambda _, a, b: F.array(a, b))
-        oversized = self._oversized_words(F.array(*(F.sum(F.when(F.col("field") == f, F.col("copies"))) for f in FIELDS)))
-        counts = _unpack(bags.agg(both.alias("bag")).unionByName(oversized), staged, "counts")
-        return counts.withColumns({f"n_{field}": F.col("counts")[i] for i, field in enumerate(FIELDS)}).drop("counts")
-
-    def word_bags(self) -> DataFrame:
-        """One row per product, with the map ``bag`` of all its distinct words to their occurrences."""
-        entries = F.flatten(F.collect_list(F.map_entries("bag")))
-        oversized = self._oversized_words(F.sum("copies")).groupBy("product_uid").agg(F.map_from_entries(entries))
-        return self._tallied(["product_uid"]).select("product_uid", "bag").union(oversized)
-
-    def word_totals(self) -> DataFrame:
-        """``n_words`` per ``product_uid`` and ``field``, with a row also where the texts hold no word."""
-        keys = ["product_uid", "field"]
-        passages = self._pooled(keys).withColumn("copies", F.lit(1)).unionByName(self._unpooled(keys))
-        return passages.groupBy(*keys).agg(F.sum(F.size("words") * F.col("copies")).alias("n_words"))
-
-    def hashable(self, width: int) -> DataFrame:
-        """One row per product, ready for ``count_vectors``.
-
-        An ordinary product has its ``words``. An oversized one has ``bucket_counts``, a map of at most
-        ``width`` entries however long its text is.
-        """
-        keys = ["product_uid"]
-        hashed = hash_words(self._unpooled(keys), width).select(*keys, "copies", entries_of("counts", "bucket", "n"))
-        summed = hashed.groupBy(*keys, "bucket").agg(F.sum(F.col("n").cast("long") * F.col("copies")).alias("n"))
-        bucket_counts = F.map_from_entries(F.collect_list(F.struct("bucket", "n")))
-        oversized = summed.groupBy(*keys).agg(bucket_counts.alias("bucket_counts"))
-        return self._pooled(keys).unionByName(oversized, allowMissingColumns=True)
+        in_field = [F.col("field") == field for field in FIELDS]
+        field_bags = (F.coalesce(F.first(F.when(is_in, F.col("bag")), True), F.create_map()) for is_in in in_field)
+        side_by_side = F.map_zip_with(*field_bags, lambda _, first, second: F.array(first, second))
+        ordinary = with_bag(self._ordinary(products, "field")).groupBy(*products.columns).agg(side_by_side.alias("bag"))
+        field_sums = F.array(*(F.sum(F.when(is_in, F.col("copies"))) for is_in in in_field))
+        bags = ordinary.unionByName(self._one_word_bags(field_sums, products))
+        counts = each_count(stage(bags) if staged else bags)
+        return counts.withColumns({f"n_{field}": F.col("n")[place] for place, field in enumerate(FIELDS)}).drop("n")
+
+    def count_vectors(self, width: int) -> DataFrame:
+        """``product_uid`` and ``counts``, its words as a sparse vector of ``width`` buckets."""
+        oversized = self._bucket_counts(width).select("product_uid", sparse_vector(width, F.col("bucket_counts")))
+        return hash_words(self._ordinary(), width).union(oversized)
+
+    def join_words(self, pairs: DataFrame, row_key: str, width: int) -> DataFrame:
+        """Give each pair the ``product_words`` of an ordinary product, or the ``bucket_counts`` of an oversized one."""
+        matched = self._join(pairs, row_key, lambda ordinary: ordinary, self._bucket_counts(width))
+        return matched.withColumnRenamed("words", "product_words")
+
+    def join_bags(self, pairs: DataFrame, row_key: str) -> DataFrame:
+        """Give each pair the ``product_bag`` that maps its product's words to their occurrences, or null."""
+        whole_bag = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("bag"))))
+        oversized = self._one_word_bags(F.sum("copies")).groupBy("product_uid").agg(whole_bag.alias("product_bag"))
+        matched = self._join(pairs, row_key, with_bag, oversized)
+        return matched.withColumn("product_bag", F.coalesce("bag", "product_bag")).drop("bag")
+
+    def _join(
+        self, pairs: DataFrame, row_key: str, summarize: Callable[[DataFrame], DataFrame], oversized: DataFrame
+    ) -> DataFrame:
+        """The text is pooled in the very partitions of the pairs, so the cleaned words are never shuffled."""
+        salting, keys = Salting(pairs, "product_uid"), ["product_uid", "salt"]
+        salted = salting.split(pairs, row_key)
+        ordinary = self._pool(salting.copy(self._ordinary_rows), keys, salted.select(*keys).distinct())
+        return (
+            partitioned(salted, *keys)
+            .join(summarize(ordinary).hint("merge"), keys, "left")
+            .join(salting.copy(oversized).hint("merge"), keys, "left")
+            .drop("salt")
+        )
+
+    def _ordinary(self, products: DataFrame | None = None, *also_by: str) -> DataFrame:
+        return self._pool(self._ordinary_rows, ["product_uid"], products, *also_by)
+
+    def _pool(self, rows: DataFrame, keys: list[str], wanted: DataFrame | None, *also_by: str) -> DataFrame:
+        strung_together = F.concat_ws("\n", F.collect_list("text")).alias("text")
+        passages = partitioned(rows, *keys).groupBy(*keys, *also_by).agg(strung_together)
+        return self.clean(passages if wanted is None else passages.join(wanted.hint("shuffle_hash"), keys))
+
+    def _one_word_bags(self, count: Column, products: DataFrame | None = None) -> DataFrame:
+        """A ``bag`` of its own for each word of an oversized product."""
+        words = each_word(self._oversized, "product_uid", "field", "copies")
+        bags = words.groupBy("product_uid", "word").agg(F.create_map("word", count).alias("bag")).drop("word")
+        return bags if products is None else bags.join(products, "product_uid")
+
+    def _bucket_counts(self, width: int) -> DataFrame:
+        """For each oversized product a map of at most ``width`` entries, however long its text is."""
+        hashed = hash_words(self._oversized, width).select("product_uid", "copies", entries_of("counts", "bucket", "n"))
+        occurrences = F.sum(F.col("n").cast("long") * F.col("copies"))
+        return (
+            hashed.groupBy("product_uid", "bucket")
+            .agg(occurrences.alias("n"))
+            .groupBy("product_uid")
+            .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("bucket_counts"))
+        )
+
+    @cached_property
+    def _prepared_text(self) -> Column:
+        return normalized("text") if self.rewrite_units else lowered("text")
 
     @cached_property
     def _rows(self) -> DataFrame:
@@ -111,55 +160,15 @@ class Catalog:
         found = sizes.orderBy("product_uid").take(MAX_OVERSIZED_PRODUCTS + 1)
         if not found or len(found) > MAX_OVERSIZED_PRODUCTS:
             return F.lit(bool(found))
-        return F.expr(f"product_uid IN ({', '.join(f'{row.product_uid:d}L' for row in found)})")
+        listed = ", ".join(f"{row.product_uid:d}L" for row in found)
+        return F.expr(f"product_uid IN ({listed})")
 
     @cached_property
-    def _prepared_text(self) -> Column:
-        return normalized("text") if self.rewrite_units else lowered("text")
-
-    def _only_needed(self, rows: DataFrame) -> DataFrame:
-        return rows if self.needed is None else rows.join(self.needed.hint("shuffle_hash"), "product_uid")
-
-    def _pooled(self, keys: list[str]) -> DataFrame:
-        rows = self._rows.where(~self._is_oversized).select(*keys, "text")
-        rows = rows.repartition(task_count(rows.sparkSession), "product_uid")
-        passages = rows.groupBy(*keys).agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
-        return self.stopwords.with_words(self._only_needed(passages), self._prepared_text).drop("text")
+    def _ordinary_rows(self) -> DataFrame:
+        return self._rows.where(~self._is_oversized)
 
-    def _tallied(self, keys: list[str]) -> DataFrame:
-        return with_bag(self._pooled(keys))
-
-    def _oversized_words(self, count: Column) -> DataFrame:
-        """A ``bag`` of one word for each word of an oversized product."""
-        words = each_word(self._unpooled(["product_uid", "field"]), "product_uid", "field", "copies")
-        bags = words.groupBy("product_uid", "word").agg(F.create_map("word", count).alias("bag"))
-        return self._only_needed(bags.drop("word"))
-
-    def _unpooled(self, keys: list[str]) -> DataFrame:
-        passages = self._rows.where(self._is_oversized).groupBy(*keys, "text").agg(F.count("*").alias("copies"))
-        return self.stopwords.with_words(passages, self._prepared_text).drop("text")
-
-
-def _unpack(bags: DataFrame, staged: bool, count_name: str) -> DataFrame:
-    """Whole bags are staged, which is far cheaper than staging a row per word."""
-    return each_count(stage(bags) if staged else bags, count_name)
-
-
-def hash_words(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by ``counts``, the sparse vector of their occurrences in ``width`` MurmurHash3 buckets."""
-    return HashingTF(inputCol="words", outputCol="counts", numFeatures=width).transform(rows).drop("words")
-
-
-def with_bucket(rows: DataFrame, width: int) -> DataFrame:
-    """Add the ``bucket`` in which ``hash_words`` counts each row's ``word``."""
-    hashed = hash_words(rows.withColumn("words", F.array("word")), width)
-    return hashed.withColumn("bucket", indices_of("counts")[0]).drop("counts")
-
-
-def count_vectors(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` and ``bucket_counts``, either of which may be null, by their sum, the vector ``counts``."""
-    hashed = hash_words(rows.withColumn("words", F.coalesce("words", F.array())), width)
-    from_words = F.map_from_arrays(indices_of("counts"), values_of("counts").cast("array<long>"))
-    merged = sparse_vector(width, add_counts(F.col("bucket_counts"), from_words))
-    counts = F.when(F.col("bucket_counts").isNull(), F.col("counts")).otherwise(merged)
-    return hashed.withColumn("counts", counts).drop("bucket_counts")
+    @cached_property
+    def _oversized(self) -> DataFrame:
+        """The ``words`` of each distinct text of the oversized products, and the number of its ``copies``."""
+        texts = self._rows.where(self._is_oversized).groupBy("product_uid", "field", "text")
+        return self.clean(partitioned(texts.agg(F.count("*").alias("copies")), "text"))

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import idf, share
-from shelfrank.functions.text import normalized
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.skew import hot_keys, salted_join, sized_join, spread
+from shelfrank.operators.skew import Salting, salted_join, sized_join, spread
 from shelfrank.runtime import stage
 
+OVERLAP_COLUMNS = ("n_search", "n_in_title", "n_in_attributes", "n_in_description", "coverage")
+SIMILARITY_COLUMNS = ("cosine", "jaccard_distance", "euclidean_distance")
+
 
 class SearchMatch:
     """Overlap counts and similarity measures, one row per judgment ``id``."""
@@ -20,7 +22,7 @@ class SearchMatch:
     def __init__(self, judgments: DataFrame, catalog: Catalog):
         self._judgments = judgments
         self._catalog = catalog
-        self._hot_products = hot_keys(judgments, "product_uid")
+        self._hot_products = Salting(judgments, "product_uid")
 
     def overlap(self) -> DataFrame:
         """The number of distinct search words, how many each field holds, and the share that any holds."""
@@ -72,14 +74,15 @@ class SearchMatch:
         )
 
     def _product_words(self, staged: bool) -> DataFrame:
-        judged = self._catalog.needed_by(self._judgments, F.count("*").alias("n_judgments"))
-        return judged.field_counts(staged).withColumn("n", F.zeroifnull("n_attribute") + F.zeroifnull("n_description"))
+        judged = self._judgments.groupBy("product_uid").agg(F.count("*").alias("n_judgments"))
+        counts = self._catalog.field_counts(judged, staged)
+        return counts.withColumn("n", F.zeroifnull("n_attribute") + F.zeroifnull("n_description"))
 
     def _match(self, product_words: DataFrame) -> DataFrame:
         """One row per judgment and word of its search or title, or one with a null word if it has none."""
         fields = F.posexplode(F.array("search_term", "product_title")).alias("field", "text")
         texts = spread(self._judgments, "id").select("id", "product_uid", fields)
-        cleaned = self._catalog.stopwords.with_words(texts, normalized("text"))
+        cleaned = self._catalog.clean(texts)
         in_field = [F.count(F.when(F.col("field") == place, F.col("word"))) for place in (0, 1)]
         own = (
             cleaned.select("id", "product_uid", "field", F.explode_outer("words").alias("word"))
@@ -90,10 +93,6 @@ class SearchMatch:
         return matched.drop("n_judgments").fillna({"n": 0})
 
 
-OVERLAP_COLUMNS = ("n_search", "n_in_title", "n_in_attributes", "n_in_description", "coverage")
-SIMILARITY_COLUMNS = ("cosine", "jaccard_distance", "euclidean_distance")
-
-
 def _overlap_counts() -> list[Column]:
     searched, in_title = F.col("in_search") > 0, F.col("in_title") > 0
     conditions = F.lit(True), in_title, F.col("n_attribute") > 0, F.col("n_description") > 0

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from shelfrank.runtime import task_count
 
-ROWS_PER_SALT = 1_000
+ROWS_PER_SALT = 500
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -19,31 +19,41 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent values of ``key``, null included, each with the number of salts to spread it over.
+def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key ahead of CPU-heavy work. Rows partitioned by the same keys join without another shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
-    The limit bounds the broadcast. A value that misses it is merely left unsalted, and holds
-    at most one in ``MAX_HOT_KEYS`` of the rows.
+
+class Salting:
+    """Gives each frequent value of ``key`` in ``rows``, null included, as many salts as its rows call for.
+
+    Only the ``MAX_HOT_KEYS`` most frequent values are broadcast. A value that misses the list is merely
+    left unsalted, and holds at most one in that many of the rows.
     """
-    counts = rows.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
-    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
-    return F.broadcast(hottest.select("_hot_key", salts.alias("_salts")))
 
+    def __init__(self, rows: DataFrame, key: str):
+        counts = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > ROWS_PER_SALT)
+        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
+        hottest = counts.orderBy(F.desc("count"), "hot_key").limit(MAX_HOT_KEYS)
+        self._hot = F.broadcast(hottest.select("hot_key", n_salts.alias("n_salts")))
+        self._is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
+        self._n_salts = F.coalesce("n_salts", F.lit(1))
 
-def _with_salt(rows: DataFrame, hot: DataFrame, key: str, salt: Column) -> DataFrame:
-    marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Give each row one ``salt`` of its key. It follows from ``spread_by``, so a retried task picks the same."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(spread_by), self._n_salts))
 
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``salt`` of its key."""
+        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
 
-def _one_salt(spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self._hot, self._is_hot, "left").select(*rows.columns, salt.alias("salt"))
 
 
 def gather(rows: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
     """Put the rows of each ``key`` next to each other, except that a key hot in ``source`` goes to several tasks."""
-    salted = _with_salt(rows, hot_keys(source, key), key, _one_salt(spread_by))
-    return salted.repartition(task_count(rows.sparkSession), key, "_salt").drop("_salt").sortWithinPartitions(key)
+    return partitioned(Salting(source, key).split(rows, spread_by), key, "salt").drop("salt").sortWithinPartitions(key)
 
 
 def salted_join(
@@ -52,18 +62,16 @@ def salted_join(
     on: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """An inner or left join in which the facts of a hot ``on[0]`` value are split by ``spread_by``.
 
     Only the details of hot values are copied, once per salt. Neither side has to fit in memory.
-    Pass ``hot`` when the hot keys can be had from something cheaper than ``facts``.
+    Pass a ``salting`` when the hot values can be had from something cheaper than ``facts``.
     """
-    hot = hot_keys(facts, on[0]) if hot is None else hot
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    keys = [*on, "_salt"]
-    left = _with_salt(facts, hot, on[0], _one_salt(spread_by)).repartition(task_count(facts.sparkSession), *keys)
-    return left.join(_with_salt(details, hot, on[0], every_salt).hint("merge"), keys, how).drop("_salt")
+    salting, keys = salting or Salting(facts, on[0]), [*on, "salt"]
+    salted_facts = partitioned(salting.split(facts, spread_by), *keys)
+    return salted_facts.join(salting.copy(details).hint("merge"), keys, how).drop("salt")
 
 
 def fits_broadcast(staged: DataFrame) -> bool:

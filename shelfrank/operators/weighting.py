@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import indices_of, values_of
 from shelfrank.functions.scores import idf
-from shelfrank.functions.text import lowered, normalized
-from shelfrank.operators.catalog import Catalog, count_vectors, description_texts, hash_words
+from shelfrank.functions.text import lowered
+from shelfrank.operators.catalog import Catalog, description_texts
+from shelfrank.operators.hashing import hash_words
 from shelfrank.operators.skew import salted_join, sized_join, spread
 from shelfrank.operators.words import StopWords, each_word
 from shelfrank.runtime import concurrently, stage
@@ -35,13 +36,13 @@ def tfidf(rows: DataFrame) -> DataFrame:
     return apply_idf(staged, fit_idf(staged))
 
 
-def _unit_tfidf(counts: DataFrame, key: str) -> DataFrame:
+def _unit_tfidf(counts: DataFrame) -> DataFrame:
     """A bucket that all documents hold weighs nothing and is left out."""
     unit = Normalizer(inputCol="features", outputCol="unit").transform(tfidf(counts))
     entries = F.zip_with(indices_of("unit"), values_of("unit"), lambda i, w: F.struct(i.alias("i"), w.alias("w")))
     positive = unit.withColumn("entries", F.filter(entries, lambda entry: entry["w"] > 0))
-    others = [name for name in counts.columns if name not in (key, "counts")]
-    return positive.select(key, *others, F.col("entries.i").alias("indices"), F.col("entries.w").alias("values"))
+    parts = F.col("entries.i").alias("indices"), F.col("entries.w").alias("values")
+    return positive.select(*(name for name in counts.columns if name != "counts"), *parts)
 
 
 def search_words(judgments: DataFrame, stopwords: StopWords) -> DataFrame:
@@ -49,21 +50,16 @@ def search_words(judgments: DataFrame, stopwords: StopWords) -> DataFrame:
     return stopwords.with_words(spread(judgments, "id"), lowered("search_term"))
 
 
-def description_catalog(descriptions: DataFrame, stopwords: StopWords) -> Catalog:
-    """The catalog in which a product's text is its descriptions as written."""
-    return Catalog(description_texts(descriptions), stopwords, rewrite_units=False)
-
-
 def search_vectors(judgments: DataFrame, stopwords: StopWords, *kept: str) -> DataFrame:
     """``id`` and the unit TF-IDF vector of each judgment's search, as ``indices`` and ``values``."""
     words = search_words(judgments, stopwords).select("id", *kept, "words")
-    return _unit_tfidf(hash_words(words, SEARCH_WIDTH), "id")
+    return _unit_tfidf(hash_words(words, SEARCH_WIDTH))
 
 
 def product_vectors(descriptions: DataFrame, stopwords: StopWords) -> DataFrame:
     """``product_uid`` and the unit TF-IDF vector of all its descriptions, as ``indices`` and ``values``."""
-    products = description_catalog(descriptions, stopwords).hashable(DESCRIPTION_WIDTH)
-    return _unit_tfidf(count_vectors(products, DESCRIPTION_WIDTH), "product_uid")
+    as_written = Catalog(description_texts(descriptions), stopwords, rewrite_units=False)
+    return _unit_tfidf(as_written.count_vectors(DESCRIPTION_WIDTH))
 
 
 def assembled_vectors(judgments: DataFrame, descriptions: DataFrame, stopwords: StopWords) -> DataFrame:
@@ -91,7 +87,7 @@ def word_vectors(searches: DataFrame, catalog: Catalog) -> tuple[DataFrame, Data
     A product's length counts all its words, but it keeps only those that some search asks for.
     """
     spark, n = searches.sparkSession, F.col("n")
-    typed = each_word(catalog.stopwords.with_words(searches, normalized("search_term")), "id")
+    typed = each_word(catalog.clean(searches.withColumnRenamed("search_term", "text")), "id")
     search_counts, product_counts, n_products = concurrently(
         spark,
         [

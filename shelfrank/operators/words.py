@@ -6,7 +6,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import tally
 from shelfrank.functions.text import tokens
 from shelfrank.operators.skew import salted_join
 
@@ -67,8 +66,16 @@ def each_word(rows: DataFrame, *kept: Column | str, words: Column | str = "words
 
 
 def with_bag(rows: DataFrame) -> DataFrame:
-    """Replace the list ``words`` by ``bag``, a map of each distinct word to its occurrences, in ascending order."""
-    return rows.withColumn("words", F.sort_array("words")).withColumn("bag", tally(F.col("words"))).drop("words")
+    """Replace the list ``words`` by ``bag``, a map of word to occurrences, from the runs of the sorted list."""
+    run_ends = "filter(transform(words, (word, place) -> place), place -> NOT words[place] <=> get(words, place + 1))"
+    run_words = "transform(ends, place -> words[place])"
+    run_lengths = "transform(ends, (place, run) -> bigint(place - coalesce(get(ends, run - 1), -1)))"
+    return (
+        rows.withColumn("words", F.sort_array("words"))
+        .withColumn("ends", F.expr(run_ends))
+        .withColumn("bag", F.expr(f"map_from_arrays({run_words}, {run_lengths})"))
+        .drop("words", "ends")
+    )
 
 
 def each_count(bags: DataFrame, name: str = "n") -> DataFrame:

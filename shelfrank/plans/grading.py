@@ -17,7 +17,7 @@ from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
 from shelfrank.models.training_set import N_FEATURES, TrainingSet, keep_buckets, ranked_buckets
 from shelfrank.models.trees import fit_trees, load_trees
 from shelfrank.models.workspace import METHODS, Workspace, held_out_error
-from shelfrank.operators.bags import hashed_bags
+from shelfrank.operators.bags import hashed_deliveries
 from shelfrank.operators.search_match import OVERLAP_COLUMNS, SIMILARITY_COLUMNS
 from shelfrank.plans.features import graded_vectors, reduce_stored_vectors
 from shelfrank.plans.search import graded_measures
@@ -274,7 +274,7 @@ def score_new_pairs(spark: SparkSession, folder: str, work_dir: str | None = Non
     tables, work = Tables(spark, folder), work_folder(spark, work_dir)
     saved = save_forest(tables, Output(spark, f"{work}/scoring_model"))
     if saved:
-        scored = apply_saved_forest(hashed_bags(tables.deliveries, tables.catalog, "delivery_id"), saved)
+        scored = apply_saved_forest(hashed_deliveries(tables.deliveries, tables.catalog), saved)
     else:
         scored = tables.deliveries.limit(0).withColumn("prediction", F.col("grade"))
     return Output(spark, f"{work}/scores").replace_table(scored.select("delivery_id", "id", "grade", "prediction"))

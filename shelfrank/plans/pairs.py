@@ -159,7 +159,7 @@ def pair_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
     Equal sets of one product are compared as one; the mean and variance of their grades give the exact gaps.
     """
     tables = Tables(spark, folder)
-    bags = hashed_bags(tables.judgments.where(F.col("grade").isNotNull()), tables.catalog)
+    bags = hashed_bags(tables.graded, tables.catalog)
     figures = F.sum("relevant").alias("n_relevant"), F.avg("grade").alias("mean"), F.var_pop("grade").alias("variance")
     sets, _ = without_empty(stage(as_sets(bags, "product_uid", "grade", "relevant")))
     groups = merge_copies(with_copy_key(sets), *figures, also_by=["product_uid"])
@@ -193,8 +193,7 @@ def pair_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def predict_from_neighbors(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """Predict each test grade as the mean of the nearest train grades by Jaccard distance, or else of all of them."""
     tables = Tables(spark, folder)
-    graded = tables.judgments.where(F.col("grade").isNotNull())
-    sets = stage(as_sets(hashed_bags(graded, tables.catalog), "grade", "split"))
+    sets = stage(as_sets(hashed_bags(tables.graded, tables.catalog), "grade", "split"))
     train = sets.where(is_train())
     matched = JaccardJoin.exact(sets, BAG_WIDTH, JACCARD_BELOW).with_nearest(sets.where(is_test()), train, count)
     neighbor_mean = F.try_divide(total(F.col("nearest.grade")), F.size("nearest"))
@@ -210,16 +209,16 @@ def predict_from_neighbors(spark: SparkSession, folder: str, count: int = 5) ->
 def match_new_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
     """Find for each delivery the most similar graded judgment other than the one it corrects, by MinHash bands."""
     tables = Tables(spark, folder)
-    graded = tables.judgments.where(F.col("grade").isNotNull())
-    bags = hashed_bags(graded.unionByName(tables.deliveries, allowMissingColumns=True), tables.catalog)
-    sets, n_sets = without_empty(stage(as_sets(bags, "delivery_id", "grade")))
-    is_new = F.col("delivery_id").isNotNull()
-    new = sets.where(is_new).select(F.col("delivery_id").alias("id"), F.col("id").alias("own_id"), "indices", "kin")
+    delivered = tables.deliveries.withColumnsRenamed({"id": "own_id", "delivery_id": "id"})
+    both = tables.graded.unionByName(delivered, allowMissingColumns=True)
+    sets, n_sets = without_empty(stage(as_sets(hashed_bags(both, tables.catalog), "own_id", "grade")))
+    is_new = F.col("own_id").isNotNull()
     # The nearest judgment may be the delivery's own, so the second nearest is fetched as well.
-    matched = JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).with_nearest(new, sets.where(~is_new), 2)
+    matched = JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).with_nearest(sets.where(is_new), sets.where(~is_new), 2)
     others = F.filter("nearest", lambda known: known["id"] != F.col("own_id"))
-    best = F.inline(F.slice(others, 1, 1)).alias("distance", "match_id", "match_grade")
-    return matched.select(F.col("id").alias("delivery_id"), best).select("delivery_id", "match_id", "distance", "match_grade")
+    best = matched.select("id", F.explode(F.slice(others, 1, 1)).alias("match"))
+    best = best.select("id", "match.id", "match.distance", "match.grade")
+    return best.toDF("delivery_id", "match_id", "distance", "match_grade")
 
 
 def similar_products(
@@ -231,5 +230,5 @@ def similar_products(
     """
     tables = Tables(spark, folder)
     vectors = product_vectors(tables.descriptions, tables.stopwords).withColumnRenamed("product_uid", "id")
-    nearest = cosine.nearest_others(cosine.unit_vectors(vectors), DESCRIPTION_WIDTH, at_least, count, exact)
+    nearest = cosine.nearest_others(stage(vectors).where(F.size("indices") > 0), DESCRIPTION_WIDTH, at_least, count, exact)
     return nearest.toDF("product_uid", "neighbor_uid", "rank_no", "similarity")

@@ -1,14 +1,14 @@
 """Keeping the document frequencies of the hashed buckets current without recounting the collection."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import indices_of
 from shelfrank.functions.scores import idf
-from shelfrank.operators.bags import BAG_WIDTH, hash_pairs
+from shelfrank.operators.bags import hashed_bags
+from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.corrections import VERSION_SCHEMA, latest_versions, original_versions, recency
 from shelfrank.runtime import small_table, stage, work_folder
 from shelfrank.sources.outputs import Output
@@ -18,6 +18,12 @@ from shelfrank.sources.tables import Tables
 EVERY_DOCUMENT = -1
 
 
+def _bucket_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each pair's ``df``, 1 or -1, once for every ``bucket`` of its bag."""
+    buckets = F.array_append(indices_of("counts"), EVERY_DOCUMENT)
+    return hashed_bags(pairs, catalog).select(F.explode(buckets).alias("bucket"), "df")
+
+
 @dataclass(frozen=True)
 class BucketFrequencies:
     """Stored counts, together with the deliveries that they already reflect. Both are replaced in one step."""
@@ -29,7 +35,8 @@ class BucketFrequencies:
         """``bucket`` and ``df`` as stored. The first call counts the judgments."""
         if not self.output.current():
             nothing_applied = small_table(self.tables.spark, [], VERSION_SCHEMA)
-            self._store(self._bucket_rows(self.tables.judgments.withColumn("df", F.lit(1))), nothing_applied)
+            originals = self.tables.judgments.withColumn("df", F.lit(1))
+            self._store(_bucket_rows(originals, self.tables.catalog), nothing_applied)
         return self._read("counts", "bucket int, df long")
 
     def apply(self, deliveries: DataFrame) -> None:
@@ -43,15 +50,8 @@ class BucketFrequencies:
         earlier = original_versions(self.tables.judgments).union(applied)
         replaced = latest_versions(earlier.join(newer.select("id"), "id", "left_semi"))
         changes = stage(newer.withColumn("df", F.lit(1)).union(replaced.withColumn("df", F.lit(-1))))
-        self._store(counts.union(self._bucket_rows(changes)), latest_versions(applied.union(newer)))
-
-    @cached_property
-    def _products(self) -> DataFrame:
-        return stage(self.tables.catalog.hashable(BAG_WIDTH))
-
-    def _bucket_rows(self, pairs: DataFrame) -> DataFrame:
-        bags = hash_pairs(pairs, self._products, self.tables.stopwords)
-        return bags.select(F.explode(F.array_append(indices_of("counts"), EVERY_DOCUMENT)).alias("bucket"), "df")
+        differences = _bucket_rows(changes, self.tables.catalog.narrowed_to(changes))
+        self._store(counts.union(differences), latest_versions(applied.union(newer)))
 
     def _store(self, bucket_rows: DataFrame, applied: DataFrame) -> None:
         def write(path: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import lowered, normalized, pair_text, tokens
 from shelfrank.operators.bags import word_bags
-from shelfrank.operators.catalog import Catalog, attribute_texts
+from shelfrank.operators.catalog import FIELDS, Catalog, attribute_texts
 from shelfrank.operators.skew import salted_join, spread
 from shelfrank.sources.tables import Tables
 
@@ -69,13 +69,8 @@ def build_word_bags(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Count the judgments that find attributes and descriptions, and those without a grade or without words."""
     tables = Tables(spark, folder)
-    products = (
-        tables.catalog.needed_by(tables.judgments)
-        .word_totals()
-        .groupBy("product_uid")
-        .pivot("field", ["attribute", "description"])
-        .sum("n_words")
-    )
+    totals = tables.catalog.word_totals(tables.judgments.select("product_uid").distinct())
+    products = totals.groupBy("product_uid").pivot("field", list(FIELDS)).sum("n_words")
     matched = salted_join(tables.judgments, products, ["product_uid"], "id", "left")
     sized = tables.stopwords.with_words(matched, normalized(pair_text())).select(
         "product_uid",

@@ -9,8 +9,9 @@ from shelfrank.functions.grades import is_train
 from shelfrank.functions.scores import idf, share
 from shelfrank.functions.text import lowered, normalized, tokens
 from shelfrank.operators.bags import BAG_WIDTH, bag_vocabulary, word_bags
-from shelfrank.operators.catalog import attribute_texts, description_texts, with_bucket
+from shelfrank.operators.catalog import attribute_texts, description_texts
 from shelfrank.operators.chi_square import chi_square
+from shelfrank.operators.hashing import with_bucket
 from shelfrank.operators.skew import sized_join, spread, top_per_group
 from shelfrank.operators.weighting import DESCRIPTION_WIDTH, SEARCH_WIDTH, search_words
 from shelfrank.operators.words import each_word

@@ -17,9 +17,6 @@ from shelfrank.similarity.sparse_rows import SparseRows
 
 SEED = 1234
 
-# An odd 64-bit multiplier that mixes the hashes of a band into one key.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def bucket_order(vectors: DataFrame, width: int, cost: Column) -> np.ndarray:
     """The place of each bucket when they are sorted by ``cost``, an aggregate over its entries' ``value``."""
@@ -78,25 +75,21 @@ class Bands(NamedTuple):
     count: int
 
     @classmethod
-    def for_recall(cls, width: int, depth: int, agreement: float, recall: float) -> "Bands":
+    def for_recall(cls, width: int, depth: int, agreement: float, recall: float, fewest: int) -> "Bands":
         """Enough bands that a pair whose hashes agree with chance ``agreement`` is found with chance ``recall``."""
-        return cls(width, depth, math.ceil(math.log(1 - recall) / math.log(1 - agreement**depth)))
+        return cls(width, depth, max(fewest, math.ceil(math.log(1 - recall) / math.log(1 - agreement**depth))))
 
     def keys(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Owner and key of every band of every non-empty row. A bucket wins by its share of the squared weight."""
-        random = np.random.default_rng(SEED)
-        slowness = (1 / rows.values**2).astype(np.float32)
-        # Two 32-bit halves read as one number sort by the clock, and carry the bucket along.
-        race = np.empty((len(slowness), 2), "<u4")
-        race[:, 0] = rows.indices
-        buckets, starts = rows.indices.astype(np.intp), rows.starts
-        keys = np.tile(np.arange(self.count, dtype=np.uint64) << 32, (len(starts), 1))
-        for band in np.repeat(np.arange(self.count), self.depth):
-            clocks = random.standard_exponential(self.width, np.float32)
-            race[:, 1] = (clocks[buckets] * slowness).view(np.uint32)
-            winners = np.minimum.reduceat(race.view("<u8").ravel(), starts) & 0xFFFFFFFF
-            keys[:, band] = (keys[:, band] ^ winners) * _MIXER
-        return np.repeat(np.arange(len(starts)), self.count), keys.ravel().view(np.int64)
+        random, n_hashes = np.random.default_rng(SEED), self.count * self.depth
+        clocks = random.standard_exponential((self.width, n_hashes), np.float32)
+        slowness = (1 / rows.values**2).astype(np.float32)[:, None]
+        winners = np.empty((len(rows.sizes), n_hashes), np.int64)
+        for row, entries in enumerate(map(slice, rows.starts.tolist(), np.cumsum(rows.sizes).tolist())):
+            buckets = rows.indices[entries]
+            winners[row] = buckets[(clocks[buckets] * slowness[entries]).argmin(axis=0)]
+        keys = ((winners + 1) * random.integers(2**63, size=n_hashes)).reshape(-1, self.depth).sum(axis=1)
+        return np.repeat(np.arange(len(rows.sizes)), self.count), keys
 
 
 def band_keys(bands: Bands) -> Column:

@@ -88,6 +88,11 @@ class Tables:
         """The judged pairs of a search and a product, with parsed grades."""
         return with_grades(self._open("judgments"))
 
+    @cached_property
+    def graded(self) -> DataFrame:
+        """The judgments that have a grade."""
+        return self.judgments.where(F.col("grade").isNotNull())
+
     @cached_property
     def attributes(self) -> DataFrame:
         """The named properties of the products."""

@@ -14,11 +14,12 @@ from shelfrank.functions.scores import idf, squared_error
 from shelfrank.functions.text import normalized, pair_text
 from shelfrank.models.feature_steps import FeatureSteps
 from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
-from shelfrank.models.training_set import TrainingSet, labeled_vectors
-from shelfrank.operators.bags import BAG_WIDTH, hash_pairs
+from shelfrank.models.training_set import TrainingSet
+from shelfrank.operators.bags import hashed_deliveries
 from shelfrank.operators.corrections import VERSION_SCHEMA, latest_versions, original_versions
 from shelfrank.operators.words import each_count, with_bag
-from shelfrank.runtime import stage, work_folder
+from shelfrank.plans.features import graded_vectors
+from shelfrank.runtime import work_folder
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.batch_table import AppendTable, UpsertTable
@@ -37,10 +38,8 @@ def _summing_table(spark: SparkSession, folder: str, key: str, schema: str) -> U
 
 def _grade_predictor(tables: Tables, saved: Output) -> Callable[[DataFrame], DataFrame] | None:
     """Fit and save naive Bayes unless an earlier call did, so that a restart scores with the same model."""
-    products = stage(tables.catalog.hashable(BAG_WIDTH))
     if not saved.current():
-        bags = hash_pairs(tables.judgments, products, tables.stopwords)
-        vectors = labeled_vectors(stage(bags.select("id", "split", "grade", "counts")))
+        vectors = graded_vectors(tables)
         examples = TrainingSet.select(vectors.rows)
         if not examples.n_train:
             return None
@@ -53,17 +52,16 @@ def _grade_predictor(tables: Tables, saved: Output) -> Callable[[DataFrame], Dat
     version = saved.current().path
     steps = FeatureSteps.load(version)
     model = NaiveBayesModel.of(tables.spark.read.parquet(f"{version}/classes"), len(steps.buckets))
-    return lambda pairs: model.transform(steps.transform(hash_pairs(pairs, products, tables.stopwords, "delivery_id")))
+    return lambda pairs: model.transform(steps.transform(hashed_deliveries(pairs, tables.catalog)))
 
 
 def stream_hashed_bags(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Clean arriving pairs, add the catalog text of their products, and store them as hashed count vectors."""
     tables, work = Tables(spark, folder), work_folder(spark, work_dir)
     table = AppendTable(spark, f"{work}/hashed_bags", "delivery_id long, id long, buckets array<int>, counts array<long>")
-    products = stage(tables.catalog.hashable(BAG_WIDTH))
 
     def vectors(deliveries: DataFrame) -> DataFrame:
-        return hash_pairs(deliveries, products, tables.stopwords, "delivery_id").select(
+        return hashed_deliveries(deliveries, tables.catalog).select(
             "delivery_id",
             "id",
             indices_of("counts").alias("buckets"),

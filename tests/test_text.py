@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.grades import parse_grade, relevant_flag, split_name
 from shelfrank.functions.text import NUMBER_WORDS, UNIT_SPELLINGS, lowered, normalized
 from shelfrank.operators import words
-from shelfrank.operators.catalog import with_bucket
+from shelfrank.operators.hashing import with_bucket
 from shelfrank.operators.words import StopWords, with_bag
 from shelfrank.plans.steps_sql import REWRITE_RULES
 
