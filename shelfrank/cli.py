@@ -7,15 +7,43 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.models.training_set import SELECT_ON
 from shelfrank.operators.thresholds import METRICS
-from shelfrank.plans import clusters, experiment, features, grading, ingest, pairs, refresh, search, text, vocabulary
+from shelfrank.plans import (
+    clusters,
+    experiment,
+    features,
+    grading,
+    ingest,
+    neighbors,
+    pairs,
+    refresh,
+    search,
+    studies,
+    text,
+    vocabulary,
+)
 from shelfrank.session import build_session
 from shelfrank.sources import csv_lines
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming import jobs as feed
 
-_JOB_MODULES = (ingest, text, features, vocabulary, search, pairs, clusters, grading, experiment, feed, refresh)
+_JOB_MODULES = (
+    ingest,
+    text,
+    features,
+    vocabulary,
+    search,
+    pairs,
+    neighbors,
+    clusters,
+    grading,
+    studies,
+    experiment,
+    feed,
+    refresh,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,7 +67,8 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     }
     if options.stopwords:
         paths["stopword_lines"] = options.stopwords
-    return experiment.run_experiment(Tables(spark, None, paths, options.format), options.output, options.metric)
+    tables = Tables(spark, paths=paths, file_format=options.format)
+    return experiment.run_experiment(tables, options.output, options.metric, options.select_on)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -66,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--stopwords", help="a text file of stop words; by default Spark's English list")
     whole.add_argument("--format", choices=("csv", "parquet"), help="of the three sources; by default from their names")
     whole.add_argument("--metric", choices=METRICS, default="f1-score", help="how to score the clusterings")
+    whole.add_argument("--select-on", choices=SELECT_ON, default="train", help="the rows that choose the features")
     whole.add_argument("--output", required=True, help="folder for vectors, models and scores; a rerun resumes from it")
     whole.set_defaults(action=_experiment)
 

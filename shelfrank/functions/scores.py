@@ -37,5 +37,6 @@ def retrieval_scores(hits: Column, predicted: Column, relevant: Column) -> list[
 
 def chi_square_tail(statistic: Column, dof: Column) -> Column:
     """The upper tail probability of the chi-squared distribution, from the Commons Math that ships with Spark."""
-    tail = F.reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"), dof / 2, statistic / 2)
+    upper_gamma = F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ")
+    tail = F.reflect(*upper_gamma, dof / 2, statistic / 2)
     return F.when(dof > 0, tail.cast("double")).otherwise(1.0)

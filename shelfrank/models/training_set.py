@@ -17,6 +17,9 @@ from shelfrank.runtime import stage
 
 N_FEATURES = 50
 
+# The rows on which features can be selected. With "all", the test grades leak into the choice.
+SELECT_ON = ("train", "all")
+
 
 class LabeledVectors(NamedTuple):
     """``id``, ``split``, ``grade`` and TF-IDF ``features`` of the graded judgments, and the weights behind them."""
@@ -38,9 +41,12 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def ranked_buckets(vectors: DataFrame, count: int = N_FEATURES) -> list[int]:
-    """The ``count`` buckets of ``features`` that depend most on the grade of these rows, best first."""
-    return [row.bucket for row in best_buckets(nonzero_entries(vectors), vectors, BAG_WIDTH, count).collect()]
+def ranked_buckets(vectors: DataFrame, count: int, select_on: str) -> list[int]:
+    """The ``count`` buckets of ``features`` that depend most on the grade, best first."""
+    if select_on not in SELECT_ON:
+        raise ValueError(f"Cannot select features on {select_on!r}; choose from {', '.join(SELECT_ON)}.")
+    tested = vectors.where(is_train()) if select_on == "train" else vectors
+    return [row.bucket for row in best_buckets(nonzero_entries(tested), tested, BAG_WIDTH, count).collect()]
 
 
 def keep_buckets(vectors: DataFrame, buckets: list[int]) -> DataFrame:
@@ -65,9 +71,9 @@ class TrainingSet:
         return cls(staged, names, *staged.agg(F.count_if(is_train()), F.count_if(is_test())).first())
 
     @classmethod
-    def select(cls, vectors: DataFrame, count: int = N_FEATURES) -> "TrainingSet":
-        """Keep the most telling buckets. They are chosen on the train rows, so no test grade leaks into a model."""
-        buckets = sorted(ranked_buckets(vectors.where(is_train()), count))
+    def select(cls, vectors: DataFrame, count: int = N_FEATURES, select_on: str = "train") -> "TrainingSet":
+        """Keep the most telling buckets, in ascending order."""
+        buckets = sorted(ranked_buckets(vectors, count, select_on))
         return cls.of(keep_buckets(vectors, buckets), buckets)
 
     @property

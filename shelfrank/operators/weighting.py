@@ -107,10 +107,11 @@ def word_vectors(searches: DataFrame, catalog: Catalog) -> tuple[DataFrame, Data
 
     def unit_vectors(counts: DataFrame) -> DataFrame:
         weight = n * F.col("idf")
-        vectors = sized_join(counts.toDF("id", "word", "n"), vocabulary, ["word"], "id").groupBy("id")
-        vectors = vectors.agg(
-            F.collect_list(F.when(F.col("word_no").isNotNull(), F.struct("word_no", weight.alias("weight")))).alias("kept"),
-            F.sqrt(F.sum(weight * weight)).alias("length"),
+        searched = F.when(F.col("word_no").isNotNull(), F.struct("word_no", weight.alias("weight")))
+        vectors = (
+            sized_join(counts.toDF("id", "word", "n"), vocabulary, ["word"], "id")
+            .groupBy("id")
+            .agg(F.collect_list(searched).alias("kept"), F.sqrt(F.sum(weight * weight)).alias("length"))
         )
         scaled = F.transform("kept.weight", lambda value: value / F.col("length"))
         return stage(vectors.select("id", F.col("kept.word_no").alias("indices"), scaled.alias("values")))

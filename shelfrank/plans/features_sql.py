@@ -4,7 +4,8 @@ from shelfrank.plans.ingest_sql import VALID_VECTORS
 from shelfrank.plans.steps_sql import STEPS, bucket_ranking, lowered, tokens
 
 HASHED_COUNTS = f"""{STEPS}
-SELECT id, coalesce(buckets, []) AS buckets, coalesce(ns, []) AS counts, {tokens(lowered("search_term"))} AS search_tokens
+SELECT id, coalesce(buckets, []) AS buckets, coalesce(ns, []) AS counts,
+       {tokens(lowered("search_term"))} AS search_tokens
 FROM judgments
 LEFT JOIN (SELECT id, list(bucket ORDER BY bucket) AS buckets, list(n ORDER BY bucket) AS ns FROM counts GROUP BY id)
 USING (id)

@@ -1,47 +1,67 @@
-"""Learning to predict the grade: one job per model, and the studies that explain and tune them."""
+"""Learning to predict the grade: the baselines, one job per model, and scoring new pairs with a saved model."""
 
 from functools import partial, reduce
-from itertools import product
-from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import constant, sparse_vector
+from shelfrank.functions.arrays import sparse_vector
 from shelfrank.functions.grades import is_test, is_train, split_name
 from shelfrank.functions.scores import squared_error
 from shelfrank.models.feature_steps import FeatureSteps
-from shelfrank.models.linear import LeastSquares
-from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
-from shelfrank.models.training_set import N_FEATURES, TrainingSet, keep_buckets, ranked_buckets
-from shelfrank.models.trees import fit_trees, load_trees
-from shelfrank.models.workspace import METHODS, Workspace, held_out_error
+from shelfrank.models.methods import METHODS, fitted_trees, predict, with_held_out_error
+from shelfrank.models.training_set import N_FEATURES, TrainingSet
+from shelfrank.models.trees import load_trees
+from shelfrank.models.workspace import Workspace
 from shelfrank.operators.bags import hashed_deliveries
 from shelfrank.operators.search_match import OVERLAP_COLUMNS, SIMILARITY_COLUMNS
 from shelfrank.plans.features import graded_vectors, reduce_stored_vectors
 from shelfrank.plans.search import graded_measures
-from shelfrank.runtime import concurrently, small_table, stage, work_folder
+from shelfrank.runtime import concurrently, small_table, work_folder
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
 
-N_FOLDS = 3
-
-
-def _training_set(spark: SparkSession, folder: str) -> TrainingSet:
-    return TrainingSet.select(graded_vectors(Tables(spark, folder)).rows)
 
+def baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the test error of predicting the mean train grade: of all rows, of the same search, of the same product.
 
-def _scored(workspace: Workspace, method: str, examples: TrainingSet) -> DataFrame:
-    predictions = stage(workspace.predictions(method, examples))
-    return predictions.withColumn("test_mse", F.lit(held_out_error(predictions)).cast("double"))
+    The test rows of a key all get one prediction, so their mean and variance give the error without any join.
+    """
+    graded = Tables(spark, folder).graded
+    train_grade, test_grade = (F.when(split, F.col("grade")) for split in (is_train(), is_test()))
+    overall = F.lit(graded.agg(F.avg(train_grade)).first()[0]).cast("double")
+    keys = {"global_mean": F.lit(""), "search_mean": F.col("search_term"), "product_mean": F.col("product_uid")}
+    keyed = F.create_map(*(part for name, key in keys.items() for part in (F.lit(name), key.cast("string"))))
+    groups = (
+        graded.select("grade", "split", F.explode(keyed).alias("baseline", "key"))
+        .groupBy("baseline", "key")
+        .agg(
+            F.when(F.col("key").isNotNull(), F.avg(train_grade)).alias("own_mean"),
+            F.count(test_grade).alias("n"),
+            F.avg(test_grade).alias("grade"),
+            F.var_pop(test_grade).alias("variance"),
+        )
+    )
+    every_baseline = small_table(spark, [{"baseline": name, "n": 0} for name in keys], "baseline string, n long")
+    falls_back = F.col("own_mean").isNull() & (F.col("baseline") != "global_mean")
+    errors = F.col("n") * (F.col("variance") + squared_error(F.coalesce("own_mean", overall)))
+    return (
+        groups.unionByName(every_baseline, allowMissingColumns=True)
+        .groupBy("baseline")
+        .agg(
+            F.sum("n").alias("n_test"),
+            F.sum(F.col("n") * falls_back.cast("int")).alias("n_fallback"),
+            F.try_divide(F.sum(errors), F.sum("n")).alias("test_mse"),
+        )
+    )
 
 
 def _model_job(spark: SparkSession, folder: str, work_dir: str | None, method: str) -> DataFrame:
     """Store the TF-IDF vectors, select 50 features from the stored copy, fit, and predict every graded judgment."""
     workspace = Workspace(spark, work_folder(spark, work_dir))
     stored = workspace.vectors(lambda: graded_vectors(Tables(spark, folder)).rows)
-    return _scored(workspace, method, TrainingSet.select(stored))
+    return with_held_out_error(workspace.predictions(method, TrainingSet.select(stored)))
 
 
 def decision_tree_job(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -72,14 +92,10 @@ def naive_bayes_job(spark: SparkSession, folder: str, work_dir: str | None = Non
 def forest_on_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the grade with a random forest on the eight search-to-product figures instead of on words."""
     names = [*OVERLAP_COLUMNS, *SIMILARITY_COLUMNS]
-    rows = graded_measures(Tables(spark, folder)).withColumn("features", array_to_vector(F.array(*names)))
-    examples = TrainingSet.of(rows, names)
-    if examples.n_train:
-        predicted = fit_trees("random_forest", examples.train, examples.n_train).transform(examples.rows)
-    else:
-        predicted = examples.rows.limit(0).withColumn("prediction", F.col("grade"))
-    predictions = stage(predicted.drop("features"))
-    return predictions.withColumn("test_mse", F.lit(held_out_error(predictions)).cast("double"))
+    # Rounded, so that no tree can split equal figures by the order in which they were summed.
+    figures = array_to_vector(F.array(*(F.round(name, 12) for name in names)))
+    examples = TrainingSet.of(graded_measures(Tables(spark, folder)).withColumn("features", figures), names)
+    return with_held_out_error(predict("random_forest", examples))
 
 
 def retrain_from_stored_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -95,163 +111,12 @@ def retrain_from_stored_vectors(spark: SparkSession, folder: str, work_dir: str
     workspace = Workspace(spark, work_folder(spark, work_dir))
 
     def report(method: str) -> DataFrame:
-        scored = _scored(workspace, method, examples).select(F.lit(method).alias("method"), "*")
-        return scored.withColumnsRenamed({"id": "line_id", "grade": "label"})
-
-    return reduce(DataFrame.union, concurrently(spark, [partial(report, method) for method in METHODS]))
-
-
-def model_errors_by_grade(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Break down the test error of the five models by true grade, to see which grades each one gets wrong."""
-    examples = _training_set(spark, folder)
-    workspace = Workspace(spark, work_folder(spark, work_dir))
-
-    def report(method: str) -> DataFrame:
-        by_grade = workspace.predictions(method, examples).where(is_test()).groupBy(F.lit(method).alias("method"), "grade")
-        return by_grade.agg(
-            F.count("*").alias("n_test"), F.avg("prediction").alias("mean_prediction"), F.avg(squared_error()).alias("mse")
-        )
+        scored = with_held_out_error(workspace.predictions(method, examples))
+        return scored.select(F.lit(method).alias("method"), "*").withColumnsRenamed({"id": "line_id", "grade": "label"})
 
     return reduce(DataFrame.union, concurrently(spark, [partial(report, method) for method in METHODS]))
 
 
-def baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the test error of predicting the mean train grade: of all rows, of the same search, of the same product.
-
-    The test rows of a key all get one prediction, so their mean and variance give the error without any join.
-    """
-    graded = Tables(spark, folder).judgments.where(F.col("grade").isNotNull())
-    train_grade, test_grade = (F.when(split, F.col("grade")) for split in (is_train(), is_test()))
-    overall = F.lit(graded.agg(F.avg(train_grade)).first()[0]).cast("double")
-    keys = {"global_mean": F.lit(""), "search_mean": F.col("search_term"), "product_mean": F.col("product_uid")}
-    keyed = F.create_map(*(part for name, key in keys.items() for part in (F.lit(name), key.cast("string"))))
-    groups = (
-        graded.select("grade", "split", F.explode(keyed).alias("baseline", "key"))
-        .groupBy("baseline", "key")
-        .agg(
-            F.when(F.col("key").isNotNull(), F.avg(train_grade)).alias("own_mean"),
-            F.count(test_grade).alias("n"),
-            F.avg(test_grade).alias("grade"),
-            F.var_pop(test_grade).alias("variance"),
-        )
-    )
-    every_baseline = small_table(spark, [{"baseline": name, "n": 0} for name in keys], "baseline string, n long")
-    falls_back = F.col("own_mean").isNull() & (F.col("baseline") != "global_mean")
-    errors = F.col("n") * (F.col("variance") + squared_error(F.coalesce("own_mean", overall)))
-    return (
-        groups.unionByName(every_baseline, allowMissingColumns=True)
-        .groupBy("baseline")
-        .agg(
-            F.sum("n").alias("n_test"),
-            F.sum(F.col("n") * falls_back.cast("int")).alias("n_fallback"),
-            F.try_divide(F.sum(errors), F.sum("n")).alias("test_mse"),
-        )
-    )
-
-
-def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the naive Bayes model as log priors and log likelihoods per grade and selected bucket."""
-    examples = _training_set(spark, folder)
-    by_bucket = F.map_from_arrays(constant(examples.names, "array<int>"), "log_likelihoods")
-    return (
-        fit_classes(examples.train, len(examples.names))
-        .select("grade", "n_rows", "log_prior", F.explode(by_bucket).alias("bucket", "log_likelihood"))
-        .select("grade", "bucket", "n_rows", "log_prior", "log_likelihood")
-    )
-
-
-def linear_intercept_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what an intercept gains for the linear model, in train and test error."""
-    examples = _training_set(spark, folder)
-    if not examples.n_train:
-        return small_table(spark, [], "has_intercept boolean, intercept double, train_mse double, test_mse double")
-    solver = LeastSquares(examples.train)
-    models = {has_intercept: solver.fit(has_intercept) for has_intercept in (False, True)}
-    fits = [F.struct(F.lit(flag), F.lit(model.intercept), squared_error(model.prediction())) for flag, model in models.items()]
-    error = F.col("error")
-    return (
-        examples.rows.select("split", F.inline(F.array(*fits)).alias("has_intercept", "intercept", "error"))
-        .groupBy("has_intercept", "intercept")
-        .agg(F.avg(F.when(is_train(), error)).alias("train_mse"), F.avg(F.when(is_test(), error)).alias("test_mse"))
-    )
-
-
-def feature_count_sweep(spark: SparkSession, folder: str, counts: tuple[int, ...] = (50, 500, 1_000)) -> DataFrame:
-    """Compare naive Bayes test errors by number of features, selected on the train rows or, leakily, on all."""
-    vectors = graded_vectors(Tables(spark, folder)).rows
-    selection_rows = {"train": vectors.where(is_train()), "all": vectors}
-    if selection_rows["train"].isEmpty():
-        return small_table(spark, [], "fit_on string, n_features int, n_test long, n_correct long, test_mse double")
-    orders = concurrently(spark, [partial(ranked_buckets, rows, max(counts)) for rows in selection_rows.values()])
-
-    def report(fit_on: str, buckets: list[int]) -> DataFrame:
-        rows = keep_buckets(vectors, sorted(buckets))
-        predicted = NaiveBayesModel.fit(rows.where(is_train()), len(buckets)).transform(rows.where(is_test()))
-        return predicted.agg(
-            F.lit(fit_on).alias("fit_on"),
-            F.lit(len(buckets)).alias("n_features"),
-            F.count("*").alias("n_test"),
-            F.count_if(F.col("prediction") == F.col("grade")).alias("n_correct"),
-            F.avg(squared_error()).alias("test_mse"),
-        )
-
-    runs = product(zip(selection_rows, orders, strict=True), counts)
-    return reduce(DataFrame.union, concurrently(spark, [partial(report, name, order[:n]) for (name, order), n in runs]))
-
-
-def tune_tree_depth(spark: SparkSession, folder: str, depths: tuple[int, ...] = (0, 5, 10, 15, 20)) -> DataFrame:
-    """Choose the depth of the regression tree by three-fold cross-validation on the train rows."""
-    columns = "max_depth int, fold int, n_fit long, n_held long, fit_mse double, held_mse double, chosen boolean"
-    examples = _training_set(spark, folder)
-    fold_of_row = F.pmod("id", F.lit(N_FOLDS))
-    sizes = dict(examples.train.groupBy(fold_of_row).count().collect())
-    if len(sizes) < N_FOLDS:
-        return small_table(spark, [], columns)
-
-    def trial(depth: int, fold: int) -> dict:
-        held, n_fit = fold_of_row == fold, examples.n_train - sizes[fold]
-        predicted = fit_trees("decision_tree", examples.train.where(~held), n_fit, maxDepth=depth).transform(examples.train)
-        errors = predicted.agg(
-            F.avg(F.when(~held, squared_error())).alias("fit_mse"), F.avg(F.when(held, squared_error())).alias("held_mse")
-        )
-        return {"max_depth": depth, "fold": fold, "n_fit": n_fit, "n_held": sizes[fold], **errors.first().asDict()}
-
-    trials = concurrently(spark, [partial(trial, depth, fold) for depth in sorted(depths, reverse=True) for fold in sizes])
-    best = min(sorted(depths), key=lambda depth: fmean(t["held_mse"] for t in trials if t["max_depth"] == depth))
-    return small_table(spark, [{**t, "chosen": t["max_depth"] == best} for t in trials], columns)
-
-
-def boosting_error_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace train and test error as the boosted trees are added, to see whether more or fewer would help."""
-    columns = "n_trees int, n_train long, n_test long, train_mse double, test_mse double, is_best boolean"
-    examples = _training_set(spark, folder)
-    if not examples.n_train:
-        return small_table(spark, [], columns)
-    model = fit_trees("boosted_trees", examples.train, examples.n_train)
-    train_errors = model.evaluateEachIteration(examples.train, "squared")
-    test_errors, best = [None] * len(train_errors), None
-    if examples.n_test:
-        test_errors = list(model.evaluateEachIteration(examples.rows.where(is_test()), "squared"))
-        best = test_errors.index(min(test_errors)) + 1
-    sizes = {"n_train": examples.n_train, "n_test": examples.n_test}
-    curve = [
-        {"n_trees": n_trees, **sizes, "train_mse": train_mse, "test_mse": test_mse, "is_best": n_trees == best}
-        for n_trees, (train_mse, test_mse) in enumerate(zip(train_errors, test_errors, strict=True), start=1)
-    ]
-    return small_table(spark, curve, columns)
-
-
-def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the selected buckets by their share of the variance reduction in the random forest."""
-    examples = _training_set(spark, folder)
-    ranked = []
-    if examples.n_train:
-        shares = fit_trees("random_forest", examples.train, examples.n_train).featureImportances.toArray().tolist()
-        ranked = sorted(zip(examples.names, shares, strict=True), key=lambda item: (-item[1], item[0]))
-    rows = [{"bucket": bucket, "rank_no": n, "importance": share} for n, (bucket, share) in enumerate(ranked, start=1)]
-    return small_table(spark, rows, "bucket int, rank_no int, importance double")
-
-
 def save_forest(tables: Tables, output: Output) -> str | None:
     """Fit the feature steps and the forest and save them as one version. None without train rows."""
     vectors = graded_vectors(tables)
@@ -259,7 +124,7 @@ def save_forest(tables: Tables, output: Output) -> str | None:
 
     def write(path: str) -> None:
         FeatureSteps(vectors.idf, examples.names).save(path)
-        fit_trees("random_forest", examples.train, examples.n_train).save(f"{path}/forest")
+        fitted_trees("random_forest", examples).save(f"{path}/forest")
 
     return output.replace(write) if examples.n_train else None
 
@@ -277,4 +142,5 @@ def score_new_pairs(spark: SparkSession, folder: str, work_dir: str | None = Non
         scored = apply_saved_forest(hashed_deliveries(tables.deliveries, tables.catalog), saved)
     else:
         scored = tables.deliveries.limit(0).withColumn("prediction", F.col("grade"))
-    return Output(spark, f"{work}/scores").replace_table(scored.select("delivery_id", "id", "grade", "prediction"))
+    scores = scored.select("delivery_id", "id", "grade", "prediction")
+    return Output(spark, f"{work}/delivery_scores").replace_table(scores)

@@ -1,6 +1,6 @@
-"""What the baselines and the naive Bayes jobs return, in DuckDB SQL."""
+"""What the baselines and the naive Bayes job return, in DuckDB SQL."""
 
-from shelfrank.plans.steps_sql import STEPS, bucket_ranking, naive_bayes, naive_bayes_predictions
+from shelfrank.plans.steps_sql import STEPS, naive_bayes_predictions
 
 BASELINE_ERRORS = f"""{STEPS},
 predicted AS (
@@ -9,37 +9,14 @@ predicted AS (
     FROM test
     LEFT JOIN (SELECT search_term, avg(grade) AS by_search FROM train GROUP BY ALL) USING (search_term)
     LEFT JOIN (SELECT product_uid, avg(grade) AS by_product FROM train GROUP BY ALL) USING (product_uid))
-SELECT baseline, count(grade) AS n_test, count(grade) FILTER (own_mean IS NULL AND baseline <> 'global_mean') AS n_fallback,
+SELECT baseline, count(grade) AS n_test,
+       count(grade) FILTER (own_mean IS NULL AND baseline <> 'global_mean') AS n_fallback,
        avg((grade - coalesce(own_mean, (SELECT avg(grade) FROM train))) ** 2) AS test_mse
 FROM (VALUES ('global_mean'), ('search_mean'), ('product_mean')) names(baseline) LEFT JOIN predicted USING (baseline)
 GROUP BY baseline
 """
 
-NAIVE_BAYES_PARAMETERS = f"{STEPS} FROM bayes"
-
 NAIVE_BAYES_PREDICTIONS = f"""{STEPS}
 SELECT id, split, grade, prediction, avg((grade - prediction) ** 2) FILTER (split = 'test') OVER () AS test_mse
 FROM graded JOIN {naive_bayes_predictions("bayes", "graded", "tfidf", "id")} USING (id) WHERE grade IS NOT NULL
 """
-
-
-def _sweep_row(fit_on: str, ranking: str, n_features: int) -> str:
-    return f"""(
-    WITH model AS {naive_bayes(f"(FROM {ranking} WHERE rank_no <= {n_features})")}
-    SELECT '{fit_on}' AS fit_on, {n_features} AS n_features, count(*) AS n_test,
-           count(*) FILTER (prediction = grade) AS n_correct, avg((grade - prediction) ** 2) AS test_mse
-    FROM test JOIN {naive_bayes_predictions("model", "test", "tfidf", "id")} USING (id)
-    HAVING EXISTS (FROM train))"""
-
-
-_SWEEP_ROWS = [
-    _sweep_row(fit_on, ranking, n_features)
-    for fit_on, ranking in (("train", "ranking"), ("all", "leaky_ranking"))
-    for n_features in (50, 500, 1_000)
-]
-
-ERRORS_BY_FEATURE_COUNT = f"""{STEPS},
-all_graded AS (FROM graded WHERE grade IS NOT NULL),
-leaky_ranking AS {bucket_ranking("tfidf", "all_graded")}
-{" UNION ALL ".join(_SWEEP_ROWS)}
-"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.bags import BAG_WIDTH
 from shelfrank.operators.skew import spread
-from shelfrank.runtime import concurrently, stage, work_folder
+from shelfrank.runtime import stage, work_folder
 from shelfrank.sources import csv_lines, libsvm
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import read_table
@@ -18,10 +18,8 @@ def _store(accepted: DataFrame, quarantine: DataFrame, name: str, work_dir: str
     spark = accepted.sparkSession
 
     def write(path: str) -> None:
-        concurrently(
-            spark,
-            [lambda: accepted.write.parquet(f"{path}/accepted"), lambda: quarantine.write.parquet(f"{path}/quarantine")],
-        )
+        accepted.write.parquet(f"{path}/accepted")
+        quarantine.write.parquet(f"{path}/quarantine")
 
     version = Output(spark, f"{work_folder(spark, work_dir)}/{name}").replace(write)
     return spark.read.schema(accepted.schema).parquet(f"{version}/accepted")

@@ -1,63 +1,48 @@
-"""Finding the judgments and products that resemble each other, and what that says about their grades."""
-
-import logging
+"""Finding the pairs of judgments that resemble each other, and what that says about their grades."""
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import constant, indices_of, total, values_of
-from shelfrank.functions.grades import is_test, is_train, relevant_flag
+from shelfrank.functions.arrays import constant, values_of
+from shelfrank.functions.grades import relevant_flag
 from shelfrank.functions.scores import pairs_among
 from shelfrank.operators.bags import BAG_WIDTH, hashed_bags
-from shelfrank.operators.weighting import ASSEMBLED_WIDTH, DESCRIPTION_WIDTH, assembled_vectors, product_vectors
-from shelfrank.runtime import stage
+from shelfrank.operators.hashing import hash_words
+from shelfrank.operators.weighting import ASSEMBLED_WIDTH, assembled_vectors
+from shelfrank.runtime import small_table, stage
 from shelfrank.similarity import cosine, euclidean, minhash
 from shelfrank.similarity.copies import merge_copies, with_copy_key
+from shelfrank.similarity.inputs import as_counts, as_sets, stage_non_empty
 from shelfrank.similarity.jaccard import JaccardJoin
 from shelfrank.similarity.keys import SEED
 from shelfrank.similarity.tiles import lower_id_first
 from shelfrank.sources.tables import Tables
 
 MIN_COSINE = 0.8
-MIN_PRODUCT_COSINE = 0.5
 JACCARD_BELOW = 0.5
 EUCLIDEAN_BELOW = 2.5
 
-log = logging.getLogger(__name__)
-
 
 def judgment_unit_vectors(tables: Tables) -> DataFrame:
     """``id``, ``grade`` and the assembled description and search vector, scaled to length 1."""
     return cosine.unit_vectors(assembled_vectors(tables.judgments, tables.descriptions, tables.stopwords))
 
 
-def as_sets(bags: DataFrame, *kept: Column | str) -> DataFrame:
-    """Hashed bags as ``id``, ``indices`` and ``kin``, which pairs of one product, or else of one title, share."""
-    kin = F.coalesce("product_uid", F.xxhash64("product_title"))
-    return bags.select("id", *kept, indices_of("counts").alias("indices"), kin.alias("kin"))
-
-
-def as_counts(bags: DataFrame, *kept: Column | str) -> DataFrame:
-    """The same with the counts, as ``values``."""
-    return as_sets(bags, *kept, values_of("counts").alias("values"))
-
-
-def without_empty(staged_sets: DataFrame) -> tuple[DataFrame, int]:
-    """The non-empty sets and their number. An empty one has no Jaccard distance; how many there were is logged."""
-    is_empty = F.size("indices") == 0
-    n_sets, n_empty = staged_sets.agg(F.count("*"), F.count_if(is_empty)).first()
-    log.log(logging.WARNING if n_empty else logging.INFO, "%d of %d judgments left out for an empty bag", n_empty, n_sets)
-    return staged_sets.where(~is_empty), n_sets - n_empty
-
-
 def _judgment_bags(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return hashed_bags(tables.judgments, tables.catalog)
 
 
-def _graded_pairs(pairs: DataFrame, measure: str) -> DataFrame:
-    return lower_id_first(pairs).select(
+def _graded_pairs(pairs: DataFrame, measure: str, selves: DataFrame | None = None) -> DataFrame:
+    """Each pair once, lower id first; or, given the rows as ``selves``, both orders and each row at distance 0."""
+    if selves is None:
+        listed = lower_id_first(pairs)
+    else:
+        a, b, own = F.struct("a.id", "a.grade"), F.struct("b.id", "b.grade"), F.struct("id", "grade")
+        listed = pairs.select(F.stack(F.lit(2), a, b, b, a).alias("a", "b"), measure)
+        listed = listed.union(selves.select(own, own, F.lit(0.0)))
+    return listed.select(
         F.col("a.id").alias("id_a"),
         F.col("b.id").alias("id_b"),
         measure,
@@ -79,30 +64,38 @@ def cosine_pairs_approx(spark: SparkSession, folder: str, at_least: float = MIN_
     return _graded_pairs(cosine.likely_pairs(vectors, ASSEMBLED_WIDTH, at_least), "similarity")
 
 
-def jaccard_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
-    """List every pair of judgments whose hashed word sets are within a Jaccard distance, with both grades."""
-    sets, _ = without_empty(stage(as_sets(_judgment_bags(spark, folder), "grade")))
-    return _graded_pairs(JaccardJoin.exact(sets, BAG_WIDTH, below).within(sets), "distance")
+def jaccard_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW, symmetric: bool = False) -> DataFrame:
+    """List every pair of judgments whose hashed word sets are within a Jaccard distance, with both grades.
+
+    ``symmetric`` lists each pair in both orders, and each judgment with itself.
+    """
+    sets, _ = stage_non_empty(as_sets(_judgment_bags(spark, folder), "grade"))
+    close = JaccardJoin.exact(sets, BAG_WIDTH, below).within(sets)
+    return _graded_pairs(close, "distance", sets if symmetric else None)
 
 
 def jaccard_pairs_approx(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
     """List nearly all pairs within a Jaccard distance, by MinHash bands. Equal sets are always found."""
-    sets, n_sets = without_empty(stage(as_sets(_judgment_bags(spark, folder), "grade")))
+    sets, n_sets = stage_non_empty(as_sets(_judgment_bags(spark, folder), "grade"))
     return _graded_pairs(JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).within(sets), "distance")
 
 
-def euclidean_pairs(spark: SparkSession, folder: str, below: float = EUCLIDEAN_BELOW) -> DataFrame:
+def euclidean_pairs(
+    spark: SparkSession, folder: str, below: float = EUCLIDEAN_BELOW, symmetric: bool = False
+) -> DataFrame:
     """List every pair of judgments whose hashed word counts are within a Euclidean distance, with both grades.
 
     The exact join compares fewer pairs than random projections would, so there is no cheaper approximate form.
+    ``symmetric`` lists each pair in both orders, and each judgment with itself.
     """
     vectors = stage(as_counts(_judgment_bags(spark, folder), "grade"))
-    return _graded_pairs(euclidean.pairs_within(vectors, BAG_WIDTH, below), "distance")
+    close = euclidean.pairs_within(vectors, BAG_WIDTH, below)
+    return _graded_pairs(close, "distance", vectors if symmetric else None)
 
 
 def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Give each non-empty hashed word set three MD5-based MinHash values that any other system can reproduce."""
-    sets, _ = without_empty(stage(as_sets(_judgment_bags(spark, folder))))
+    sets, _ = stage_non_empty(as_sets(_judgment_bags(spark, folder)))
     table_no = F.col("place") + 1
     least = sets.select("id", F.posexplode(minhash.least_buckets(BAG_WIDTH)).alias("place", "bucket"))
     return least.select("id", table_no.alias("table_no"), minhash.digest(table_no, F.col("bucket")).alias("signature"))
@@ -113,15 +106,15 @@ def projection_signatures(spark: SparkSession, folder: str, bucket_length: float
 
     Equal vectors share all their buckets, and close ones lie in the same or in nearby buckets.
     """
-    bags = _judgment_bags(spark, folder)
+    bags = _judgment_bags(spark, folder).select("id", "counts")
     hashing = BucketedRandomProjectionLSH(
         inputCol="counts", outputCol="hashes", bucketLength=bucket_length, numHashTables=n_tables, seed=SEED
     )
-    bags = stage(bags.select("id", "counts"))
-    if bags.isEmpty():
-        return bags.select("id", F.lit(0).alias("table_no"), F.lit(0).cast("long").alias("bucket"))
-    hashed = hashing.fit(bags).transform(bags).select("id", F.posexplode_outer("hashes").alias("place", "hash"))
-    return hashed.select("id", (F.col("place") + 1).alias("table_no"), values_of("hash")[0].cast("long").alias("bucket"))
+    # Fitting only draws the directions, for which one empty vector of the right width is enough.
+    model = hashing.fit(hash_words(small_table(spark, [{"words": []}], "words array<string>"), BAG_WIDTH))
+    hashed = model.transform(bags).select("id", F.posexplode_outer("hashes").alias("place", "hash"))
+    bucket = values_of("hash")[0].cast("long")
+    return hashed.select("id", (F.col("place") + 1).alias("table_no"), bucket.alias("bucket"))
 
 
 def _close_groups(groups: DataFrame) -> DataFrame:
@@ -132,7 +125,7 @@ def _close_groups(groups: DataFrame) -> DataFrame:
 def minhash_recall_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many candidate pairs one, two and three MinHash tables yield, and how many close pairs they catch."""
     sets = as_sets(_judgment_bags(spark, folder)).withColumn("least", minhash.least_buckets(BAG_WIDTH))
-    signed, _ = without_empty(stage(sets))
+    signed, _ = stage_non_empty(sets)
     groups = merge_copies(with_copy_key(signed), F.first("least").alias("least"))
     between = _close_groups(groups).select(
         minhash.first_agreeing_table(F.col("a.least"), F.col("b.least")).alias("table_no"),
@@ -161,7 +154,7 @@ def pair_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     bags = hashed_bags(tables.graded, tables.catalog)
     figures = F.sum("relevant").alias("n_relevant"), F.avg("grade").alias("mean"), F.var_pop("grade").alias("variance")
-    sets, _ = without_empty(stage(as_sets(bags, "product_uid", "grade", "relevant")))
+    sets, _ = stage_non_empty(as_sets(bags, "product_uid", "grade", "relevant"))
     groups = merge_copies(with_copy_key(sets), *figures, also_by=["product_uid"])
 
     a, b, n, n_relevant = (F.col(name) for name in ("a", "b", "n", "n_relevant"))
@@ -188,47 +181,3 @@ def pair_grade_agreement(spark: SparkSession, folder: str) -> DataFrame:
             (F.sum("gaps") / F.sum("n_pairs")).alias("mean_squared_gap"),
         )
     )
-
-
-def predict_from_neighbors(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
-    """Predict each test grade as the mean of the nearest train grades by Jaccard distance, or else of all of them."""
-    tables = Tables(spark, folder)
-    sets = stage(as_sets(hashed_bags(tables.graded, tables.catalog), "grade", "split"))
-    train = sets.where(is_train())
-    matched = JaccardJoin.exact(sets, BAG_WIDTH, JACCARD_BELOW).with_nearest(sets.where(is_test()), train, count)
-    neighbor_mean = F.try_divide(total(F.col("nearest.grade")), F.size("nearest"))
-    return matched.select(
-        "id",
-        "grade",
-        F.size("nearest").alias("n_neighbors"),
-        F.get("nearest", 0)["id"].alias("nearest_id"),
-        F.coalesce(neighbor_mean, F.lit(train.agg(F.avg("grade")).first()[0])).alias("prediction"),
-    )
-
-
-def match_new_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
-    """Find for each delivery the most similar graded judgment other than the one it corrects, by MinHash bands."""
-    tables = Tables(spark, folder)
-    delivered = tables.deliveries.withColumnsRenamed({"id": "own_id", "delivery_id": "id"})
-    both = tables.graded.unionByName(delivered, allowMissingColumns=True)
-    sets, n_sets = without_empty(stage(as_sets(hashed_bags(both, tables.catalog), "own_id", "grade")))
-    is_new = F.col("own_id").isNotNull()
-    # The nearest judgment may be the delivery's own, so the second nearest is fetched as well.
-    matched = JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).with_nearest(sets.where(is_new), sets.where(~is_new), 2)
-    others = F.filter("nearest", lambda known: known["id"] != F.col("own_id"))
-    best = matched.select("id", F.explode(F.slice(others, 1, 1)).alias("match"))
-    best = best.select("id", "match.id", "match.distance", "match.grade")
-    return best.toDF("delivery_id", "match_id", "distance", "match_grade")
-
-
-def similar_products(
-    spark: SparkSession, folder: str, count: int = 5, at_least: float = MIN_PRODUCT_COSINE, exact: bool = False
-) -> DataFrame:
-    """Suggest for each product the others with the most similar description.
-
-    Similarities are always exact. A few neighbors may be missed unless the far slower ``exact`` search is asked for.
-    """
-    tables = Tables(spark, folder)
-    vectors = product_vectors(tables.descriptions, tables.stopwords).withColumnRenamed("product_uid", "id")
-    nearest = cosine.nearest_others(stage(vectors).where(F.size("indices") > 0), DESCRIPTION_WIDTH, at_least, count, exact)
-    return nearest.toDF("product_uid", "neighbor_uid", "rank_no", "similarity")

@@ -48,12 +48,14 @@ MINHASH_RECALL = f"""{ALL_PAIRS}
 SELECT *, n_found / nullif(n_close, 0) AS recall_score
 FROM (SELECT n_tables, (SELECT count(*) FROM collisions WHERE first_table <= n_tables) AS n_candidates,
              (SELECT count(*) FROM close_sets) AS n_close,
-             (SELECT count(*) FROM close_sets JOIN collisions USING (id_a, id_b) WHERE first_table <= n_tables) AS n_found
+             (SELECT count(*) FROM close_sets JOIN collisions USING (id_a, id_b)
+              WHERE first_table <= n_tables) AS n_found
       FROM (VALUES (1), (2), (3)) numbers(n_tables))
 """
 
 GRADE_AGREEMENT = f"""{ALL_PAIRS}
-SELECT (10 * (n_union - n_shared) // n_union)::INT AS band, coalesce(a.product_uid = b.product_uid, false) AS same_product,
+SELECT (10 * (n_union - n_shared) // n_union)::INT AS band,
+       coalesce(a.product_uid = b.product_uid, false) AS same_product,
        count(*) AS n_pairs, count(*) FILTER (a.relevant = b.relevant) AS n_agree,
        avg((a.grade - b.grade) ** 2) AS mean_squared_gap
 FROM close_sets JOIN graded a ON a.id = id_a JOIN graded b ON b.id = id_b

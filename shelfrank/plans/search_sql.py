@@ -15,7 +15,8 @@ sides AS (
     FROM fields GROUP BY id, word),
 weighted AS (SELECT *, {idf("judgments", "count(*) FILTER (p > 0) OVER (PARTITION BY word)")} AS idf FROM sides),
 similarities AS (
-    SELECT id, coalesce(sum(s * p * idf * idf) / nullif(sqrt(sum((s * idf) ** 2) * sum((p * idf) ** 2)), 0), 0) AS cosine,
+    SELECT id,
+           coalesce(sum(s * p * idf * idf) / nullif(sqrt(sum((s * idf) ** 2) * sum((p * idf) ** 2)), 0), 0) AS cosine,
            1 - count(*) FILTER (s > 0 AND p > 0) / count(*) AS jaccard_distance,
            coalesce(sqrt(sum((s - p) ** 2)), 0) AS euclidean_distance
     FROM judgments LEFT JOIN weighted USING (id) GROUP BY id),

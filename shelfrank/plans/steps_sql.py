@@ -114,7 +114,8 @@ def bags(pairs: str, key: str) -> str:
 def hashed(source: str, key: str, width: int) -> str:
     """SQL for the ``key``, ``bucket`` and count ``n`` of a table of word counts."""
     return f"""(
-        SELECT {key}, bucket, sum(n)::BIGINT AS n FROM {source} JOIN {buckets(source, width)} USING (word) GROUP BY ALL)"""
+        SELECT {key}, bucket, sum(n)::BIGINT AS n
+        FROM {source} JOIN {buckets(source, width)} USING (word) GROUP BY ALL)"""
 
 
 def _unit_vectors(source: str, key: str, width: int, collection: str) -> str:
@@ -151,7 +152,8 @@ def bucket_ranking(weights: str, rows: str) -> str:
     """
     tested = chi_square(f"(SELECT id, bucket AS feature, weight AS value FROM {weights})", rows)
     return f"""(
-        SELECT bucket, row_number() OVER (ORDER BY round(p_value, 12), round(statistic, 6) DESC, bucket)::INT AS rank_no,
+        SELECT bucket,
+               row_number() OVER (ORDER BY round(p_value, 12), round(statistic, 6) DESC, bucket)::INT AS rank_no,
                statistic, dof, p_value
         FROM (
             SELECT bucket, statistic, dof, statistic / 2 AS x, dof / 2 AS a,

@@ -35,7 +35,8 @@ def _source_texts(tables: Tables) -> DataFrame:
 def _with_tfidf(counts: DataFrame, key: str, n_documents: int) -> DataFrame:
     """Add ``tfidf`` to rows of a document ``key``, a ``word`` and its count ``tf``."""
     weights = stage(counts.groupBy("word").agg(idf(n_documents, F.count("*")).alias("idf")))
-    return sized_join(counts, weights, ["word"], key).select(key, "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    weighted = sized_join(counts, weights, ["word"], key)
+    return weighted.select(key, "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:

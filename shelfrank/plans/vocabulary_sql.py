@@ -19,7 +19,8 @@ FROM product_words JOIN product_idf USING (word) QUALIFY rank_no <= 5
 """
 
 WORD_CHI_SQUARE = f"""{STEPS}
-SELECT feature AS word, df, statistic, dof FROM {chi_square("(SELECT id, word AS feature, n AS value FROM bags)", "train")}
+SELECT feature AS word, df, statistic, dof
+FROM {chi_square("(SELECT id, word AS feature, n AS value FROM bags)", "train")}
 """
 
 WORDS_OF_SELECTED_FEATURES = f"""{STEPS}

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.skew import sized_join
-from shelfrank.runtime import stage, task_count
+from shelfrank.operators.skew import partitioned, sized_join
+from shelfrank.runtime import stage
 from shelfrank.similarity.sparse_rows import SparseRows
 
 # A row on the left is compared with those on the right. Rows on both sides are compared among themselves.
@@ -45,11 +45,12 @@ def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     left_slices, right_slices = (F.greatest(F.ceil(F.col(n) / slice_rows), F.lit(1)) for n in ("n_left", "n_right"))
     own_slices = F.when(side == RIGHT, right_slices).otherwise(left_slices)
     other_slices = F.when(side == RIGHT, left_slices).otherwise(right_slices)
+    left_and_right = F.when(side == RIGHT, F.array(other, own)).otherwise(F.array(own, other))
     return (
         members.withColumn("own_slice", F.pmod(F.xxhash64("block", "id"), own_slices))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .withColumn("side", F.when((side != BOTH) | (own == other), side).when(own < other, LEFT).otherwise(RIGHT))
-        .withColumn("tile", F.when(side == RIGHT, F.xxhash64("block", other, own)).otherwise(F.xxhash64("block", own, other)))
+        .withColumn("tile", F.xxhash64("block", left_and_right))
         .drop("block", "n_left", "n_right", "own_slice", "other_slice")
     )
 
@@ -63,7 +64,7 @@ def map_tiles(
         for rows in _whole_tiles(batches):
             yield from work(rows)
 
-    return tiled.repartition(task_count(tiled.sparkSession), "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+    return partitioned(tiled, "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
 def compare_tiles(tiled: DataFrame, best: int | None = None, both_ways: bool = False) -> DataFrame:

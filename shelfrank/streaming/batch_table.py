@@ -24,8 +24,9 @@ class AppendTable:
 
     def paths(self) -> list[str]:
         """The folders of the finished batches."""
-        batches = (Output(self.spark, f"{self.folder}/{name}") for name in list_names(self.spark, self.folder, "batch-*"))
-        return [version.path for batch in batches if (version := batch.current())]
+        names = list_names(self.spark, self.folder, "batch-*")
+        versions = (Output(self.spark, f"{self.folder}/{name}").current() for name in names)
+        return [version.path for version in versions if version]
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""

@@ -58,7 +58,8 @@ def _grade_predictor(tables: Tables, saved: Output) -> Callable[[DataFrame], Dat
 def stream_hashed_bags(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Clean arriving pairs, add the catalog text of their products, and store them as hashed count vectors."""
     tables, work = Tables(spark, folder), work_folder(spark, work_dir)
-    table = AppendTable(spark, f"{work}/hashed_bags", "delivery_id long, id long, buckets array<int>, counts array<long>")
+    schema = "delivery_id long, id long, buckets array<int>, counts array<long>"
+    table = AppendTable(spark, f"{work}/hashed_bags", schema)
 
     def vectors(deliveries: DataFrame) -> DataFrame:
         return hashed_deliveries(deliveries, tables.catalog).select(
@@ -118,6 +119,7 @@ def stream_document_frequency(spark: SparkSession, folder: str, work_dir: str |
 
 def stream_merge_judgments(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Merge arriving new and corrected judgments into a stored copy of the judgments; the latest version wins."""
-    table = UpsertTable(spark, f"{work_folder(spark, work_dir)}/merged_judgments", VERSION_SCHEMA, "id", latest_versions)
+    work = work_folder(spark, work_dir)
+    table = UpsertTable(spark, f"{work}/merged_judgments", VERSION_SCHEMA, "id", latest_versions)
     table.start_from(original_versions(Tables(spark, folder).judgments))
     return follow_feed(folder, table, lambda deliveries: deliveries).drop("judged_at")

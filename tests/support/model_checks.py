@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
-from shelfrank.models.workspace import METHODS
+from shelfrank.models.methods import METHODS
 from shelfrank.plans import features_sql, grading_sql, search_sql
 from shelfrank.plans.steps_sql import STEPS
 from shelfrank.streaming.jobs_sql import FEED_STEPS
@@ -111,7 +111,8 @@ def errors_by_grade(result: pd.DataFrame, db: Database) -> None:
         assert result[result.method == method].set_index("grade").n_test.to_dict() == counts.to_dict()
     assert (result.mse >= (result.grade - result.mean_prediction) ** 2 * (1 - 1e-9)).all()
     bayes = db.frame(grading_sql.NAIVE_BAYES_PREDICTIONS).query("split == 'test'").groupby("grade").prediction.mean()
-    assert result[result.method == "naive_bayes"].set_index("grade").mean_prediction.to_dict() == approx(bayes.to_dict())
+    reported = result[result.method == "naive_bayes"].set_index("grade").mean_prediction
+    assert reported.to_dict() == approx(bayes.to_dict())
 
 
 def intercept_comparison(result: pd.DataFrame, db: Database) -> None:

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
@@ -11,9 +10,10 @@ from pytest import approx
 
 from shelfrank.models import trees
 from shelfrank.models.linear import LeastSquares
+from shelfrank.models.methods import TREE_METHODS, held_out_error
 from shelfrank.models.naive_bayes import NaiveBayesModel
 from shelfrank.models.training_set import TrainingSet
-from shelfrank.models.workspace import TREE_METHODS, Workspace, fingerprint, held_out_error
+from shelfrank.models.workspace import Workspace, fingerprint
 from tests.support.model_checks import least_squares
 
 
@@ -49,7 +49,7 @@ def test_least_squares_takes_the_shortest_of_the_best_fits(spark, n_rows):
     base = random.poisson(2, (n_rows, 3)).astype(float)
     matrix = np.c_[base, 1_000 * base[:, 0], base[:, 1] + base[:, 2], np.zeros(n_rows), np.full(n_rows, 0.3)]
     examples = training_set(spark, matrix, random.uniform(1, 3, n_rows))
-    rows = pd.DataFrame(examples.rows.orderBy("id").collect(), columns=examples.rows.columns).assign(features=list(matrix))
+    rows = examples.rows.drop("features").orderBy("id").toPandas().assign(features=list(matrix))
     solver = LeastSquares(examples.train)
     for has_intercept in (False, True):
         model, (predictions, intercept) = solver.fit(has_intercept), least_squares(rows, has_intercept)
@@ -67,7 +67,8 @@ def test_naive_bayes_agrees_with_the_classifier_of_spark(learnable):
 
 def test_naive_bayes_gives_a_tie_to_the_lowest_grade(spark):
     examples = training_set(spark, np.ones((2, 2)), np.array([2.67, 1.33]))
-    assert {row.prediction for row in NaiveBayesModel.fit(examples.train, 2).transform(examples.rows).collect()} == {1.33}
+    predicted = NaiveBayesModel.fit(examples.train, 2).transform(examples.rows)
+    assert {row.prediction for row in predicted.collect()} == {1.33}
 
 
 def test_only_a_finished_model_of_the_same_inputs_and_settings_is_reused(spark, tmp_path, learnable, monkeypatch):

@@ -77,7 +77,8 @@ def test_two_means_settles_exactly_even_inside_a_bin(spark, monkeypatch, is_dist
     points = stage(spark.createDataFrame([(value, 1, 0) for value in values.tolist()], ["value", "n", "n_relevant"]))
     apart, alike = two_means.two_means(points, is_distance)
     is_alike = np.abs(values - alike.center) <= np.abs(values - apart.center)
-    assert (alike.center, alike.n, apart.center) == approx((values[is_alike].mean(), is_alike.sum(), values[~is_alike].mean()))
+    assert (alike.center, apart.center) == approx((values[is_alike].mean(), values[~is_alike].mean()))
+    assert alike.n == is_alike.sum()
     assert (alike.center < apart.center) == is_distance
 
 

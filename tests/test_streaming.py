@@ -26,7 +26,8 @@ def folder(tmp_path) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.stream_hashed_bags, jobs.stream_daily_error, jobs.stream_document_frequency, jobs.stream_merge_judgments]
+    "job",
+    [jobs.stream_hashed_bags, jobs.stream_daily_error, jobs.stream_document_frequency, jobs.stream_merge_judgments],
 )
 def test_a_restarted_job_ends_with_the_same_table(spark, folder, tmp_path, job):
     work = str(tmp_path / "work")

@@ -38,7 +38,8 @@ def test_sizes_and_units_get_one_spelling(spark):
 
 def test_merged_passes_equal_applying_the_rules_one_by_one(spark):
     pieces = [*NUMBER_WORDS, *(s for spellings in UNIT_SPELLINGS.values() for s in spellings[:6])]
-    pieces += [" "] * 20 + ["7", "12", "x", "."] * 8 + ["by", "°", "''", "Q", "é", "_", "\n", "whirpool", "ga", "stainless"]
+    pieces += [" "] * 20 + ["7", "12", "x", "."] * 8
+    pieces += ["by", "°", "''", "Q", "é", "_", "\n", "whirpool", "ga", "stainless"]
     chooser = random.Random(3)
     texts = ["".join(chooser.choices(pieces, k=14)) for _ in range(20_000)]
 
