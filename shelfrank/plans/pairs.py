@@ -1,5 +1,7 @@
 """Finding the pairs of judgments that resemble each other, and what that says about their grades."""
 
+import math
+
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,13 +104,15 @@ def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def projection_signatures(spark: SparkSession, folder: str, bucket_length: float = 2.0, n_tables: int = 3) -> DataFrame:
-    """Project each judgment's counts on seeded random unit directions and number the interval it lands in.
+    """Project each judgment's counts on seeded Gaussian directions and number the interval that it lands in.
 
-    Equal vectors share all their buckets, and close ones lie in the same or in nearby buckets.
+    Equal vectors share all their buckets, and the closer two vectors are, the likelier they are to share one.
     """
     bags = _judgment_bags(spark, folder).select("id", "counts")
+    # Spark scales its directions to length 1, which would put nearly every row in one of two buckets.
+    scaled_length = bucket_length / math.sqrt(BAG_WIDTH)
     hashing = BucketedRandomProjectionLSH(
-        inputCol="counts", outputCol="hashes", bucketLength=bucket_length, numHashTables=n_tables, seed=SEED
+        inputCol="counts", outputCol="hashes", bucketLength=scaled_length, numHashTables=n_tables, seed=SEED
     )
     # Fitting only draws the directions, for which one empty vector of the right width is enough.
     model = hashing.fit(hash_words(small_table(spark, [{"words": []}], "words array<string>"), BAG_WIDTH))

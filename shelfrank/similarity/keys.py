@@ -17,6 +17,8 @@ from shelfrank.similarity.sparse_rows import SparseRows
 
 SEED = 1234
 
+_BANDS_AT_ONCE = 64
+
 
 def bucket_order(vectors: DataFrame, width: int, cost: Column) -> np.ndarray:
     """The place of each bucket when they are sorted by ``cost``, an aggregate over its entries' ``value``."""
@@ -81,15 +83,20 @@ class Bands(NamedTuple):
 
     def keys(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Owner and key of every band of every non-empty row. A bucket wins by its share of the squared weight."""
-        random, n_hashes = np.random.default_rng(SEED), self.count * self.depth
+        batches = range(0, self.count, _BANDS_AT_ONCE)
+        keys = [self._some_keys(rows, first, min(_BANDS_AT_ONCE, self.count - first)) for first in batches]
+        return np.repeat(np.arange(len(rows.sizes)), self.count), np.hstack(keys).ravel()
+
+    def _some_keys(self, rows: SparseRows, first: int, n_bands: int) -> np.ndarray:
+        """Each hash is a race of exponential clocks, one per bucket, that run as fast as the bucket is heavy."""
+        random, n_hashes = np.random.default_rng([SEED, first]), n_bands * self.depth
         clocks = random.standard_exponential((self.width, n_hashes), np.float32)
         slowness = (1 / rows.values**2).astype(np.float32)[:, None]
         winners = np.empty((len(rows.sizes), n_hashes), np.int64)
         for row, entries in enumerate(map(slice, rows.starts.tolist(), np.cumsum(rows.sizes).tolist())):
             buckets = rows.indices[entries]
             winners[row] = buckets[(clocks[buckets] * slowness[entries]).argmin(axis=0)]
-        keys = ((winners + 1) * random.integers(2**63, size=n_hashes)).reshape(-1, self.depth).sum(axis=1)
-        return np.repeat(np.arange(len(rows.sizes)), self.count), keys
+        return ((winners + 1) * random.integers(2**63, size=n_hashes)).reshape(-1, n_bands, self.depth).sum(axis=2)
 
 
 def band_keys(bands: Bands) -> Column:

@@ -9,7 +9,7 @@ The test is ``dot(a, b) >= a.bar + b.bar``. Cosine, Jaccard and Euclidean thresh
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from shelfrank.similarity.sparse_rows import SparseRows
 # A row on the left is compared with those on the right. Rows on both sides are compared among themselves.
 LEFT, RIGHT, BOTH = 0, 1, 2
 
-_ROWS_PER_PRODUCT = 96
+Batches = Iterator[pa.RecordBatch]
+
+_ROWS_PER_PIECE = 96
 _PAIRS_PER_BATCH = 100_000
 _WORKING_COLUMNS = ("tile", "side", "bar", "indices", "values", "earlier")
 
@@ -55,16 +57,26 @@ def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def map_tiles(
-    tiled: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    """Shuffle the rows by ``tile`` and hand ``work`` one large tile, or a few small ones, at a time."""
+def tiles_by_keys(vectors: DataFrame, keys: Column, slice_rows: int) -> DataFrame:
+    """Tiles in which the vectors that have any of their ``keys`` in common meet.
+
+    Each row brings its ``earlier`` keys, so a pair passes only under its lowest common key and never comes twice.
+    """
+    keyed = stage(vectors.withColumn("keys", F.sort_array(F.array_distinct(keys))))
+    members = keyed.select("*", F.posexplode("keys").alias("place", "block"), F.lit(BOTH).alias("side"))
+    members = members.withColumn("earlier", F.slice("keys", 1, F.col("place"))).drop("keys", "place")
+    return cut_into_tiles(with_block_sizes(members, slice_rows), slice_rows)
+
+
+def fold_tiles(tiled: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Shuffle the rows by ``tile`` and feed each task's ``work`` one large tile, or a few small ones, at a time."""
+    in_order = partitioned(tiled, "tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(lambda batches: work(_whole_tiles(batches)), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield from work(rows)
 
-    return partitioned(tiled, "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+def map_tiles(tiled: DataFrame, work: Callable[[pa.RecordBatch], Batches], schema: StructType | str) -> DataFrame:
+    """``fold_tiles`` for work that carries nothing over from one piece to the next."""
+    return fold_tiles(tiled, lambda pieces: chain.from_iterable(map(work, pieces)), schema)
 
 
 def compare_tiles(tiled: DataFrame, best: int | None = None, both_ways: bool = False) -> DataFrame:
@@ -80,19 +92,6 @@ def compare_tiles(tiled: DataFrame, best: int | None = None, both_ways: bool = F
     return map_tiles(rows, partial(_compare, best=best, both_ways=both_ways), schema)
 
 
-def compare_by_keys(
-    vectors: DataFrame, keys: Column, slice_rows: int, best: int | None = None, both_ways: bool = False
-) -> DataFrame:
-    """``compare_tiles`` for the vectors that have any of their ``keys`` in common.
-
-    A pair is reported only under its lowest common key, so the result needs no shuffle to remove repeats.
-    """
-    keyed = stage(vectors.withColumn("keys", F.sort_array(F.array_distinct(keys))))
-    members = keyed.select("*", F.posexplode("keys").alias("place", "block"), F.lit(BOTH).alias("side"))
-    members = members.withColumn("earlier", F.slice("keys", 1, F.col("place"))).drop("keys", "place")
-    return compare_tiles(cut_into_tiles(with_block_sizes(members, slice_rows), slice_rows), best, both_ways)
-
-
 def lower_id_first(pairs: DataFrame) -> DataFrame:
     """Swap ``a`` and ``b`` where needed, so that ``a.id < b.id``."""
     a, b = F.col("a"), F.col("b")
@@ -100,12 +99,25 @@ def lower_id_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"a": F.when(in_order, a).otherwise(b), "b": F.when(in_order, b).otherwise(a)})
 
 
-def _compare(rows: pa.RecordBatch, best: int | None, both_ways: bool) -> Iterator[pa.RecordBatch]:
+def passing_pairs(rows: pa.RecordBatch, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of both rows, and the dot product, of each pair in these tiles that passes."""
+    tile, side, bar = (rows[name].to_numpy() for name in ("tile", "side", "bar"))
+    left, right, dense = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT), _dense(vectors, side)
+    products = dense @ dense.T if (side == BOTH).all() else dense[left] @ dense[right].T
+
+    # Rounding must never lose a pair. The caller applies its exact threshold to what passes.
+    bar = (bar * (1 - 1000 * np.finfo(dense.dtype).eps)).astype(dense.dtype)
+    i, j = np.unravel_index(np.flatnonzero(products >= bar[left, None] + bar[right]), products.shape)
+    a, b = left[i], right[j]
+    wanted = (tile[a] == tile[b]) & ((side[a] != BOTH) | (a < b))
+    if "earlier" in rows.schema.names:
+        wanted[wanted] = ~_have_key_in_common(SparseRows.of(rows["earlier"]), a[wanted], b[wanted])
+    return a[wanted], b[wanted], products[i[wanted], j[wanted]].astype(np.float64)
+
+
+def _compare(rows: pa.RecordBatch, best: int | None, both_ways: bool) -> Batches:
     vectors = SparseRows.of_batch(rows)
-    a, b, dot = _passing_pairs(rows, vectors)
-    if len(a) and "earlier" in rows.schema.names:
-        new = ~_have_key_in_common(SparseRows.of(rows["earlier"]), a, b)
-        a, b, dot = a[new], b[new], dot[new]
+    a, b, dot = passing_pairs(rows, vectors)
     if both_ways:
         a, b, dot = np.r_[a, b], np.r_[b, a], np.r_[dot, dot]
     if best:
@@ -118,37 +130,28 @@ def _compare(rows: pa.RecordBatch, best: int | None, both_ways: bool) -> Iterato
         yield pa.record_batch({"a": rows["about"].take(a[part]), "b": rows["about"].take(b[part]), "dot": dot[part]})
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches) -> Batches:
     """Recut rows sorted by tile, so that each piece is one large tile or a few small ones."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         _, starts, sizes = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
-        cuts = starts[np.r_[True, np.diff(starts // _ROWS_PER_PRODUCT) > 0] | (sizes >= _ROWS_PER_PRODUCT)]
+        cuts = starts[np.r_[True, np.diff(starts // _ROWS_PER_PIECE) > 0] | (sizes >= _ROWS_PER_PIECE)]
         yield from (rows[start:stop] for start, stop in pairwise(cuts))
         unfinished = [rows[cuts[-1] :]]
     yield from unfinished
 
 
-def _passing_pairs(rows: pa.RecordBatch, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tile, side, bar = (rows[name].to_numpy() for name in ("tile", "side", "bar"))
-    left, right = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT)
-
-    # Only a bucket that two rows on opposite sides hold can add to a product, so only those become columns.
-    entry_side = side[vectors.owners]
-    on_left, on_right = (np.bincount(vectors.indices, entry_side != other) > 0 for other in (RIGHT, LEFT))
-    shared = on_left & on_right & (np.bincount(vectors.indices) > 1)
-    used = shared[vectors.indices]
-    dense = np.zeros((len(rows), shared.sum()), vectors.values.dtype)
+def _dense(vectors: SparseRows, side: np.ndarray) -> np.ndarray:
+    """The vectors as a matrix of the buckets that two rows on opposite sides hold; no other adds to a product."""
+    holders, entry_side = np.bincount(vectors.indices), side[vectors.owners]
+    shared = holders > 1
+    for one_side in (LEFT, RIGHT):
+        shared &= np.bincount(vectors.indices[entry_side == one_side], minlength=len(holders)) < holders
+    used = np.flatnonzero(shared[vectors.indices])
+    dense = np.zeros((len(side), np.count_nonzero(shared)), vectors.values.dtype)
     dense[vectors.owners[used], (np.cumsum(shared) - 1)[vectors.indices[used]]] = vectors.values[used]
-    products = dense @ dense.T if len(left) == len(right) == len(rows) else dense[left] @ dense[right].T
-
-    # Rounding must never lose a pair. The caller applies its exact threshold to what passes.
-    bar = (bar * (1 - 1000 * np.finfo(dense.dtype).eps)).astype(dense.dtype)
-    i, j = np.divmod(np.flatnonzero(products >= bar[left, None] + bar[right]), max(len(right), 1))
-    a, b = left[i], right[j]
-    wanted = (tile[a] == tile[b]) & ((side[a] != BOTH) | (a < b))
-    return a[wanted], b[wanted], products[i[wanted], j[wanted]].astype(np.float64)
+    return dense
 
 
 def _have_key_in_common(keys: SparseRows, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -130,9 +130,14 @@ def most_jaccard_pairs(result: pd.DataFrame, db: Database) -> None:
 def projection_buckets(result: pd.DataFrame, db: Database) -> None:
     ids = db.frame("SELECT id FROM judgments").id
     assert sorted(zip(result.id, result.table_no, strict=True)) == [(id_, n) for id_ in sorted(ids) for n in (1, 2, 3)]
-    close = db.frame(pairs_sql.EUCLIDEAN_PAIRS).merge(result, left_on="id_a", right_on="id")
-    close = close.merge(result, left_on=["id_b", "table_no"], right_on=["id", "table_no"])
-    assert ((close.bucket_x - close.bucket_y).abs() <= np.ceil(close.distance / 2)).all()
+    buckets = result.pivot(index="id", columns="table_no", values="bucket")
+    pairs = db.frame(f"{ALL_PAIRS} FROM euclideans")
+    agree = buckets.loc[pairs.id_a].to_numpy() == buckets.loc[pairs.id_b].to_numpy()
+    close, far = agree[pairs.distance < 2.5], agree[pairs.distance > 15]
+    assert agree[pairs.distance == 0].all()
+    # Gaussian projections agree with a chance of 0.30 at distance 2.5, and of 0.05 at distance 15.
+    assert close.sum() >= 0.25 * close.size
+    assert far.sum() <= 0.08 * far.size
 
 
 def nearest_judgments(result: pd.DataFrame, db: Database) -> None:
