@@ -142,7 +142,7 @@ class Catalog:
             hashed.groupBy("product_uid", "bucket")
             .agg(occurrences.alias("n"))
             .groupBy("product_uid")
-            .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("bucket_counts"))
+            .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("bucket", "n")))).alias("bucket_counts"))
         )
 
     @cached_property

@@ -8,7 +8,9 @@ from pyspark.sql.types import StringType
 
 from shelfrank.runtime import task_count
 
-ROWS_PER_SALT = 500
+HOT_ROWS = 500
+ROWS_PER_SALT = 50
+MAX_SALTS_PER_TASK = 16
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -32,8 +34,9 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        counts = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > ROWS_PER_SALT)
-        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
+        counts = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > HOT_ROWS)
+        most_salts = MAX_SALTS_PER_TASK * task_count(rows.sparkSession)
+        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
         hottest = counts.orderBy(F.desc("count"), "hot_key").limit(MAX_HOT_KEYS)
         self._hot = F.broadcast(hottest.select("hot_key", n_salts.alias("n_salts")))
         self._is_hot = F.col(key).eqNullSafe(F.col("hot_key"))

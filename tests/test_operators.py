@@ -45,6 +45,7 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, facts, monkeypatch,
 def test_results_hold_when_nothing_may_be_pooled_or_broadcast(spark, mixed_folder, monkeypatch, job):
     monkeypatch.setattr(catalog, "MAX_OVERSIZED_PRODUCTS", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 5)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     assert_as_expected(job, job(spark, mixed_folder).toArrow(), mixed_folder)
 
