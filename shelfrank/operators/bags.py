@@ -24,10 +24,18 @@ def word_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFr
 
 
 def hashed_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:
-    """Add ``counts``, the bag as a sparse vector of ``BAG_WIDTH`` buckets."""
+    """Add ``counts``, the bag as a sparse vector of ``BAG_WIDTH`` buckets.
+
+    Also adds ``kin``, a hint at near copies: pairs share it if their main text, catalog or title, is the same.
+    """
     own = _with_own_words(catalog.join_words(pairs, row_key, BAG_WIDTH), catalog)
-    pooled = own.withColumn("words", F.concat("words", F.coalesce("product_words", F.array())))
-    return hash_and_add(pooled, BAG_WIDTH).select(*pairs.columns, "counts")
+    kin = (
+        F.when(F.col("bucket_counts").isNotNull(), F.col("product_uid"))
+        .when(F.size("product_words") > F.size("words"), F.xxhash64("product_words"))
+        .otherwise(F.xxhash64("product_title"))
+    )
+    pooled = own.withColumns({"kin": kin, "words": F.concat("words", F.coalesce("product_words", F.array()))})
+    return hash_and_add(pooled, BAG_WIDTH).select(*pairs.columns, "counts", "kin")
 
 
 def hashed_deliveries(deliveries: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,11 +1,13 @@
 """Shuffles and joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfrank.files import file_size
 from shelfrank.runtime import task_count
 
 HOT_ROWS = 500
@@ -14,11 +16,17 @@ MAX_SALTS_PER_TASK = 16
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A Parquet row group, which one task has to read alone, is usually up to this large.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share the rows of a file scan among all cores if it has too few splits. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    """Share the rows of a few small files among all cores. A larger input needs no shuffle to keep them busy."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(file_size(spark, unquote(uri)) for uri in files) >= cores * _ROW_GROUP_BYTES:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
@@ -54,9 +62,9 @@ class Salting:
         return rows.join(self._hot, self._is_hot, "left").select(*rows.columns, salt.alias("salt"))
 
 
-def gather(rows: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
-    """Put the rows of each ``key`` next to each other, except that a key hot in ``source`` goes to several tasks."""
-    return partitioned(Salting(source, key).split(rows, spread_by), key, "salt").drop("salt").sortWithinPartitions(key)
+def gather(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Put the rows of each ``key`` next to each other, except that a hot key goes to several tasks."""
+    return partitioned(Salting(rows, key).split(rows, spread_by), key, "salt").drop("salt").sortWithinPartitions(key)
 
 
 def salted_join(
@@ -91,7 +99,7 @@ def sized_join(facts: DataFrame, staged: DataFrame, on: Sequence[str], spread_by
     return salted_join(facts, staged, on, spread_by, how)
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank_no``. Spark cuts each group before the shuffle."""
     ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col("rank_no") <= k)

@@ -57,6 +57,27 @@ def baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def grade_noise_floor(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how far the grades of one search and product differ when it is graded again: no model can beat that."""
+    regraded = (
+        Tables(spark, folder)
+        .graded.dropna(subset=["search_term", "product_uid"])
+        .groupBy("search_term", "product_uid")
+        .agg(
+            F.count("*").alias("n"),
+            F.var_samp("grade").alias("variance"),
+            (F.min("relevant") < F.max("relevant")).alias("disputed"),
+        )
+        .where("n > 1")
+    )
+    repeats = F.col("n") - 1
+    return regraded.agg(
+        F.count("*").alias("n_regraded"),
+        F.count_if("disputed").alias("n_disputed"),
+        (F.sum(repeats * F.col("variance")) / F.sum(repeats)).alias("noise_mse"),
+    )
+
+
 def _model_job(spark: SparkSession, folder: str, work_dir: str | None, method: str) -> DataFrame:
     """Store the TF-IDF vectors, select 50 features from the stored copy, fit, and predict every graded judgment."""
     workspace = Workspace(spark, work_folder(spark, work_dir))

@@ -16,6 +16,13 @@ FROM (VALUES ('global_mean'), ('search_mean'), ('product_mean')) names(baseline)
 GROUP BY baseline
 """
 
+GRADE_NOISE = f"""{STEPS}
+SELECT count(*) AS n_regraded, count(*) FILTER (n_flags > 1) AS n_disputed, sum(squares) / sum(n - 1) AS noise_mse
+FROM (SELECT count(*) AS n, count(DISTINCT relevant) AS n_flags, n * var_pop(grade) AS squares FROM graded
+      WHERE grade IS NOT NULL AND search_term IS NOT NULL AND product_uid IS NOT NULL
+      GROUP BY search_term, product_uid HAVING n > 1)
+"""
+
 NAIVE_BAYES_PREDICTIONS = f"""{STEPS}
 SELECT id, split, grade, prediction, avg((grade - prediction) ** 2) FILTER (split = 'test') OVER () AS test_mse
 FROM graded JOIN {naive_bayes_predictions("bayes", "graded", "tfidf", "id")} USING (id) WHERE grade IS NOT NULL

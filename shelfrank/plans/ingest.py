@@ -27,7 +27,7 @@ def _store(accepted: DataFrame, quarantine: DataFrame, name: str, work_dir: str
 
 def load_csv_lines(lines: DataFrame, kind: str, work_dir: str | None = None) -> DataFrame:
     """Store the accepted and the rejected lines of one kind of file, and return the stored typed table."""
-    classified = stage(csv_lines.classify(lines.where(F.col("file_kind") == kind)))
+    classified = stage(csv_lines.classify(spread(lines.where(F.col("file_kind") == kind), "line_id")))
     return _store(csv_lines.accepted(classified, kind), csv_lines.rejected(classified), kind, work_dir)
 
 
@@ -49,7 +49,7 @@ def ingest_description_files(spark: SparkSession, folder: str, work_dir: str | N
 def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Count each delivered file's lines by outcome, with the first line of each, before anything is loaded."""
     return (
-        csv_lines.classify(read_table(spark, folder, "csv_lines"))
+        csv_lines.classify(spread(read_table(spark, folder, "csv_lines"), "line_id"))
         .groupBy("file_name", "file_kind", "outcome")
         .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
     )

@@ -26,7 +26,10 @@ def _bucket_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 
 @dataclass(frozen=True)
 class BucketFrequencies:
-    """Stored counts, together with the deliveries that they already reflect. Both are replaced in one step."""
+    """Stored counts, together with the deliveries that they already reflect. Both are replaced in one step.
+
+    The judgments, catalog and stop words must stay as they were when the counts were first stored.
+    """
 
     tables: Tables
     output: Output

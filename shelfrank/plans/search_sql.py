@@ -52,6 +52,17 @@ FROM (SELECT *, max(value) OVER (PARTITION BY metric) AS best_value FROM metrics
 WHERE value >= best_value - 1e-12 GROUP BY metric, best_value
 """
 
+RANKING_QUALITY = f"""{_MATCHES}
+SELECT search_term, least(count(*), 10)::INT AS n_ranked,
+       coalesce(sum(grade / log2(place + 1)) FILTER (place <= 10)
+                / nullif(sum(grade / log2(ideal_place + 1)) FILTER (ideal_place <= 10), 0), 0) AS ndcg
+FROM (SELECT search_term, grade,
+             row_number() OVER (PARTITION BY search_term ORDER BY round(cosine, 9) DESC, id) AS place,
+             row_number() OVER (PARTITION BY search_term ORDER BY grade DESC) AS ideal_place
+      FROM similarities JOIN graded USING (id) WHERE grade IS NOT NULL AND search_term IS NOT NULL)
+GROUP BY search_term
+"""
+
 BEST_PRODUCTS = f"""{STEPS},
 searches AS (
     SELECT search_term, word, count(*) AS n

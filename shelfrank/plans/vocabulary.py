@@ -24,6 +24,9 @@ SOURCES = ("title", "search", "attribute", "description")
 # A sketch of 2**14 registers estimates a distinct count with a standard error below 1%.
 SKETCH_BITS = 14
 
+# What a shopper can misspell. Shorter words are all one edit from another, and model codes are no typos.
+PLAIN_WORD = "^[a-z]{4,30}$"
+
 
 def _source_texts(tables: Tables) -> DataFrame:
     """Every ``text`` of every ``source``, whatever its key."""
@@ -151,3 +154,33 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
         )
     )
+
+
+def _with_stems(words: DataFrame, word: str) -> DataFrame:
+    """Key each plain word by itself and by itself less one letter. Two words one edit apart share such a ``stem``."""
+    stems = f"transform(sequence(0, length({word})), cut -> concat(left({word}, cut), substr({word}, cut + 2)))"
+    return words.where(F.col(word).rlike(PLAIN_WORD)).withColumn("stem", F.explode(F.expr(stems)))
+
+
+def suggest_typo_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose new typo rules: search words that no product holds, with the commonest catalog word one edit away."""
+    tables = Tables(spark, folder)
+    searches = tables.catalog.clean(spread(tables.judgments, "id").select(F.col("search_term").alias("text")))
+    searched = each_word(searches, F.lit(1).alias("searched"), words=F.array_distinct("words"))
+    vocabulary = stage(
+        searched.unionByName(tables.catalog.word_counts(), allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.count("searched").alias("n_judgments"), F.count("product_uid").alias("n_products"))
+    )
+    unknown = vocabulary.where("n_products = 0").select(F.col("word").alias("typo"), "n_judgments")
+    known = vocabulary.where("n_products > 0").select("word", "n_products")
+    return (
+        _with_stems(unknown, "typo")
+        .join(_with_stems(known, "word").hint("merge"), "stem")
+        .where(F.levenshtein("typo", "word") == 1)
+        .groupBy("typo", "n_judgments")
+        .agg(
+            F.min_by("word", F.struct(-F.col("n_products"), "word")).alias("correction"),
+            F.max("n_products").alias("n_products"),
+        )
+    )

@@ -1,6 +1,6 @@
 """What the word reports return, in DuckDB SQL."""
 
-from shelfrank.plans.steps_sql import STEPS, buckets, chi_square, idf, lowered, normalized, tokens
+from shelfrank.plans.steps_sql import STEPS, buckets, chi_square, idf, lowered, normalized, tokens, words
 
 WORD_FREQUENCIES = f"""{STEPS}
 SELECT word, count(*) AS df, sum(n)::BIGINT AS n_occurrences, {idf("judgments", "count(*)")} AS idf
@@ -53,3 +53,15 @@ FROM (SELECT source, unnest({tokens(lowered("text"))}) AS token, false AS rewrit
       SELECT source, unnest({tokens(normalized("text"))}), true FROM texts)
 GROUP BY source, token HAVING n_before <> n_after
 """
+
+TYPO_SUGGESTIONS = f"""{STEPS},
+known AS (SELECT word, count(*) AS n_products FROM product_words GROUP BY word),
+unknown AS (
+    SELECT word AS typo, count(DISTINCT id) AS n_judgments
+    FROM (SELECT id, unnest({words(normalized("search_term"))}) AS word FROM judgments, stop_list)
+    ANTI JOIN known USING (word) GROUP BY word)
+SELECT typo, n_judgments, word AS correction, n_products
+FROM (FROM unknown WHERE typo SIMILAR TO '[a-z]{{4,30}}')
+JOIN (FROM known WHERE word SIMILAR TO '[a-z]{{4,30}}') ON levenshtein(typo, word) = 1
+QUALIFY row_number() OVER (PARTITION BY typo ORDER BY n_products DESC, word) = 1
+"""

@@ -31,25 +31,24 @@ _PAIRS_PER_BATCH = 100_000
 _WORKING_COLUMNS = ("tile", "side", "bar", "indices", "values", "earlier")
 
 
-def with_block_sizes(members: DataFrame, slice_rows: int) -> DataFrame:
-    """Add ``n_left`` and ``n_right`` to the members of each ``block`` that needs cutting; null elsewhere."""
-    side = F.col("side")
-    sizes = members.groupBy("block").agg(
-        F.count_if(side != RIGHT).alias("n_left"), F.count_if(side != LEFT).alias("n_right")
-    )
-    large = stage(sizes.where(F.greatest("n_left", "n_right") > slice_rows))
-    return sized_join(members, large, ["block"], "id", "left")
-
-
 def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
-    """Replace ``block`` and its sizes by ``tile``, so that any two rows to be compared meet in exactly one tile."""
+    """Replace ``block`` by ``tile``, so that any two rows to be compared meet in exactly one tile.
+
+    The ``members`` have an ``id``, a ``block`` and a ``side``. They are read twice, first to find the large blocks.
+    """
     side, own, other = F.col("side"), F.col("own_slice"), F.col("other_slice")
+    n_left, n_right = F.count_if(side != RIGHT).alias("n_left"), F.count_if(side != LEFT).alias("n_right")
+    large = stage(members.groupBy("block").agg(n_left, n_right).where(F.greatest("n_left", "n_right") > slice_rows))
+    if large.isEmpty():
+        return members.withColumnRenamed("block", "tile")
+
     left_slices, right_slices = (F.greatest(F.ceil(F.col(n) / slice_rows), F.lit(1)) for n in ("n_left", "n_right"))
     own_slices = F.when(side == RIGHT, right_slices).otherwise(left_slices)
     other_slices = F.when(side == RIGHT, left_slices).otherwise(right_slices)
     left_and_right = F.when(side == RIGHT, F.array(other, own)).otherwise(F.array(own, other))
     return (
-        members.withColumn("own_slice", F.pmod(F.xxhash64("block", "id"), own_slices))
+        sized_join(members, large, ["block"], "id", "left")
+        .withColumn("own_slice", F.pmod(F.xxhash64("block", "id"), own_slices))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .withColumn("side", F.when((side != BOTH) | (own == other), side).when(own < other, LEFT).otherwise(RIGHT))
         .withColumn("tile", F.xxhash64("block", left_and_right))
@@ -65,7 +64,7 @@ def tiles_by_keys(vectors: DataFrame, keys: Column, slice_rows: int) -> DataFram
     keyed = stage(vectors.withColumn("keys", F.sort_array(F.array_distinct(keys))))
     members = keyed.select("*", F.posexplode("keys").alias("place", "block"), F.lit(BOTH).alias("side"))
     members = members.withColumn("earlier", F.slice("keys", 1, F.col("place"))).drop("keys", "place")
-    return cut_into_tiles(with_block_sizes(members, slice_rows), slice_rows)
+    return cut_into_tiles(members, slice_rows)
 
 
 def fold_tiles(tiled: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.files import list_names, touch
+
 _MARKER = "_FINISHED-"
 
 
@@ -31,7 +33,7 @@ class Output:
         """The newest finished version, if there is one."""
         for number in reversed(self._numbers()):
             path = self._path(number)
-            markers = list_names(self.spark, path, f"{_MARKER}*")
+            markers = list_names(self.spark, path, _MARKER)
             if markers:
                 return Version(path, markers[0].removeprefix(_MARKER))
         return None
@@ -40,8 +42,7 @@ class Output:
         """Let ``write`` fill a new version, make that the current one, and return its path."""
         path = self._path(max(self._numbers(), default=0) + 1)
         write(path)
-        file_system, marker = _resolve(self.spark, f"{path}/{_MARKER}{stamp}")
-        file_system.create(marker).close()
+        touch(self.spark, f"{path}/{_MARKER}{stamp}")
         return path
 
     def reuse_or_replace(self, write: Callable[[str], None], stamp: str | None) -> tuple[str, bool]:
@@ -59,16 +60,4 @@ class Output:
         return f"{self.folder}/v{number:06d}"
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in list_names(self.spark, self.folder, "v*") if name[1:].isdigit())
-
-
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The names in ``folder`` that match a glob pattern, sorted; none if the folder does not exist."""
-    literal_folder = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
-    file_system, glob = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(glob) or ())
-
-
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+        return sorted(int(name[1:]) for name in list_names(self.spark, self.folder, "v") if name[1:].isdigit())

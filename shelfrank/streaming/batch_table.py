@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.outputs import Output, list_names
+from shelfrank.files import list_names
+from shelfrank.sources.outputs import Output
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -24,7 +25,7 @@ class AppendTable:
 
     def paths(self) -> list[str]:
         """The folders of the finished batches."""
-        names = list_names(self.spark, self.folder, "batch-*")
+        names = list_names(self.spark, self.folder, "batch-")
         versions = (Output(self.spark, f"{self.folder}/{name}").current() for name in names)
         return [version.path for version in versions if version]
 

@@ -18,7 +18,7 @@ def stored(spark, folder: Path, part: str):
 
 
 def test_a_rerun_replaces_the_accepted_rows_and_the_quarantine(spark, tmp_path):
-    folder = write_tables(tmp_path / "tables", csv_lines=ODD_ROWS["csv_lines"])
+    folder = write_tables(tmp_path / "delivered tables", csv_lines=ODD_ROWS["csv_lines"])
     for _ in range(2):
         accepted = ingest.ingest_judgment_files(spark, folder, str(tmp_path))
     assert accepted.orderBy("line_id").drop("line_id").collect() == [

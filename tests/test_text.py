@@ -13,6 +13,7 @@ from shelfrank.operators import words
 from shelfrank.operators.hashing import with_bucket
 from shelfrank.operators.words import StopWords, with_bag
 from shelfrank.plans.steps_sql import REWRITE_RULES
+from shelfrank.sources.tables import Tables
 
 
 def evaluate(spark, expression, texts: list) -> list:
@@ -61,6 +62,11 @@ def test_stop_words_are_dropped_in_order_and_with_repeats(spark, monkeypatch, in
     assert cleaned == [["saw", "cut", "a", "saw"], [], [], ["caf"], []]
 
 
+def test_the_default_stop_words_are_english(spark):
+    rows = spark.createDataFrame([("It isn't the saw",)], "text string")
+    assert Tables(spark).stopwords.with_words(rows, lowered("text")).first().words == ["saw"]
+
+
 def test_a_bag_counts_each_word(spark):
     lists = [[], ["a"], ["b", "a", "b", "b", "c", "a"], [f"w{n % 1_000}" for n in range(50_000)]]
     bags = with_bag(spark.createDataFrame(list(enumerate(lists)), "place int, words array<string>")).orderBy("place")
