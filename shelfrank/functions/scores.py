@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMALS = 9
+
 
 def idf(n_documents: int, df: Column) -> Column:
     """Smoothed inverse document frequency, the formula of ``pyspark.ml.feature.IDF``."""
@@ -14,6 +16,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def comparable(score: Column | str) -> Column:
+    """A score rounded to ``DECIMALS`` places, so that the order of summation cannot decide a ranking or a tie."""
+    return F.rint((F.col(score) if isinstance(score, str) else score) * 10**DECIMALS) / 10**DECIMALS
+
+
 def squared_error(prediction: Column | str = "prediction") -> Column:
     """The squared difference between a prediction and the ``grade`` column."""
     gap = F.col("grade") - (F.col(prediction) if isinstance(prediction, str) else prediction)

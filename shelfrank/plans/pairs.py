@@ -97,10 +97,12 @@ def euclidean_pairs(
 
 def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Give each non-empty hashed word set three MD5-based MinHash values that any other system can reproduce."""
-    sets, _ = stage_non_empty(as_sets(_judgment_bags(spark, folder)))
+    sets = as_sets(_judgment_bags(spark, folder))
+    least, _ = stage_non_empty(sets.select("id", minhash.least_buckets(BAG_WIDTH).alias("indices")))
     table_no = F.col("place") + 1
-    least = sets.select("id", F.posexplode(minhash.least_buckets(BAG_WIDTH)).alias("place", "bucket"))
-    return least.select("id", table_no.alias("table_no"), minhash.digest(table_no, F.col("bucket")).alias("signature"))
+    return least.select("id", F.posexplode("indices").alias("place", "bucket")).select(
+        "id", table_no.alias("table_no"), minhash.digest(table_no, F.col("bucket")).alias("signature")
+    )
 
 
 def projection_signatures(spark: SparkSession, folder: str, bucket_length: float = 2.0, n_tables: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.grades import is_train
-from shelfrank.functions.scores import idf, share
+from shelfrank.functions.scores import comparable, idf, share
 from shelfrank.functions.text import lowered, normalized, tokens
 from shelfrank.operators.bags import BAG_WIDTH, bag_vocabulary, word_bags
 from shelfrank.operators.catalog import attribute_texts, description_texts
@@ -14,7 +14,7 @@ from shelfrank.operators.chi_square import chi_square
 from shelfrank.operators.hashing import with_bucket
 from shelfrank.operators.skew import sized_join, spread, top_per_group
 from shelfrank.operators.weighting import DESCRIPTION_WIDTH, SEARCH_WIDTH, search_words
-from shelfrank.operators.words import each_word
+from shelfrank.operators.words import each_count, each_word
 from shelfrank.plans.features import select_top_features
 from shelfrank.runtime import concurrently, small_table, stage
 from shelfrank.sources.tables import Tables
@@ -35,11 +35,14 @@ def _source_texts(tables: Tables) -> DataFrame:
     return tables.judgments.select(own).union(catalog.select("field", "text"))
 
 
-def _with_tfidf(counts: DataFrame, key: str, n_documents: int) -> DataFrame:
+def _word_weights(counts: DataFrame, n_documents: int) -> DataFrame:
+    """Stage the ``idf`` of each ``word``, from one row per document and word."""
+    return stage(counts.groupBy("word").agg(idf(n_documents, F.count("*")).alias("idf")))
+
+
+def _with_tfidf(counts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
     """Add ``tfidf`` to rows of a document ``key``, a ``word`` and its count ``tf``."""
-    weights = stage(counts.groupBy("word").agg(idf(n_documents, F.count("*")).alias("idf")))
-    weighted = sized_join(counts, weights, ["word"], key)
-    return weighted.select(key, "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return sized_join(counts, weights, ["word"], key).withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,17 +56,20 @@ def word_tfidf_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Give each word of each judgment's bag its TF-IDF weight, raw and scaled to a bag of unit length."""
     tables = Tables(spark, folder)
     bags = stage(word_bags(tables.judgments, tables.catalog).select("id", "bag"))
-    weighted = _with_tfidf(bags.select("id", F.explode("bag").alias("word", "tf")), "id", bags.count())
-    length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("id")))
-    return weighted.withColumn("unit_weight", share(F.col("tfidf"), length))
+    weights, tfidf = _word_weights(each_count(bags), bags.count()), F.col("tfidf")
+    # The lengths are joined to whole bags, which spares shuffling a row per word back to its judgment.
+    lengths = _with_tfidf(each_count(bags, "tf"), "id", weights).groupBy("id")
+    measured = bags.join(lengths.agg(F.sqrt(F.sum(tfidf * tfidf)).alias("length")).hint("shuffle_hash"), "id")
+    weighted = _with_tfidf(each_count(measured, "tf"), "id", weights)
+    return weighted.select("id", "word", "tf", "tfidf", share(tfidf, F.col("length")).alias("unit_weight"))
 
 
 def top_words_per_product(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """List the words that best characterize each product, by TF-IDF over its attributes and descriptions."""
     catalog = Tables(spark, folder).catalog
     counts, n_products = concurrently(spark, [lambda: catalog.word_counts(staged=True), catalog.product_count])
-    weighted = _with_tfidf(counts.withColumnRenamed("n", "tf"), "product_uid", n_products)
-    best = top_per_group(weighted, "product_uid", [F.round("tfidf", 9).desc(), "word"], count)
+    weighted = _with_tfidf(counts.withColumnRenamed("n", "tf"), "product_uid", _word_weights(counts, n_products))
+    best = top_per_group(weighted, "product_uid", [comparable("tfidf").desc(), "word"], count)
     return best.select("product_uid", "rank_no", "word", "tf", "tfidf")
 
 

@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         if named and not (current and _is_child(current, named)):
             context.setCheckpointDir(named)
         elif not current:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             temporary = tempfile.mkdtemp(prefix="shelfrank-")
             atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -44,6 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _is_child(child: str, parent: str) -> bool:
     wanted = PurePosixPath(urlparse(parent).path).parts
     return PurePosixPath(urlparse(child).path).parent.parts[-len(wanted) :] == wanted
@@ -66,8 +70,12 @@ def small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFram
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds CPU-heavy work, which must not be coalesced by its size in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for a shuffle that feeds CPU-heavy work, which must not be coalesced by its size in bytes.
+
+    This is ``spark.sql.shuffle.partitions``, but at least one per core. On one machine its default of 200 is ignored.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -13,7 +13,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ LEFT, RIGHT, BOTH = 0, 1, 2
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_PER_PIECE = 96
-_PAIRS_PER_BATCH = 100_000
+_PAIRS_PER_BATCH = 20_000
 _WORKING_COLUMNS = ("tile", "side", "bar", "indices", "values", "earlier")
 
 
@@ -68,9 +68,15 @@ def tiles_by_keys(vectors: DataFrame, keys: Column, slice_rows: int) -> DataFram
 
 
 def fold_tiles(tiled: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """Shuffle the rows by ``tile`` and feed each task's ``work`` one large tile, or a few small ones, at a time."""
-    in_order = partitioned(tiled, "tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(lambda batches: work(_whole_tiles(batches)), schema)
+    """Shuffle the rows by ``tile`` and feed each task's ``work`` one large tile, or a few small ones, at a time.
+
+    Under selective keys most rows are alone in their tile; those never leave the JVM.
+    """
+    side, in_tile = F.col("side"), Window.partitionBy("tile")
+    n_rows = F.count("*").over(in_tile)
+    has_pair = (n_rows > 1) & ((side == BOTH) | (F.min(side).over(in_tile) < F.max(side).over(in_tile)))
+    rows = partitioned(tiled, "tile").withColumn("has_pair", has_pair).where("has_pair").drop("has_pair")
+    return rows.sortWithinPartitions("tile").mapInArrow(lambda batches: _pooled(work(_whole_tiles(batches))), schema)
 
 
 def map_tiles(tiled: DataFrame, work: Callable[[pa.RecordBatch], Batches], schema: StructType | str) -> DataFrame:
@@ -141,6 +147,19 @@ def _whole_tiles(batches: Batches) -> Batches:
     yield from unfinished
 
 
+def _pooled(results: Batches) -> Batches:
+    """Join the many small results of a task into batches that are worth sending."""
+    waiting, n_rows = [], 0
+    for batch in results:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _PAIRS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _dense(vectors: SparseRows, side: np.ndarray) -> np.ndarray:
     """The vectors as a matrix of the buckets that two rows on opposite sides hold; no other adds to a product."""
     holders, entry_side = np.bincount(vectors.indices), side[vectors.owners]
