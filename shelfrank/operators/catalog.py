@@ -12,7 +12,7 @@ from shelfrank.functions.text import joined, lowered, normalized
 from shelfrank.operators.hashing import hash_words
 from shelfrank.operators.skew import Salting, fits_broadcast, partitioned
 from shelfrank.operators.words import StopWords, each_count, each_word, with_bag
-from shelfrank.runtime import stage
+from shelfrank.runtime import concurrently, stage
 
 FIELDS = ("attribute", "description")
 MAX_POOLED_ROWS = 1_000
@@ -157,7 +157,11 @@ class Catalog:
     def _is_oversized(self) -> Column:
         """With too many oversized products to list, every product is treated as one."""
         sizes = self._rows.groupBy("product_uid").count().where(F.col("count") > MAX_POOLED_ROWS)
-        found = sizes.orderBy("product_uid").take(MAX_OVERSIZED_PRODUCTS + 1)
+        # The stop words are always needed next, so they are fetched meanwhile.
+        found, _ = concurrently(
+            sizes.sparkSession,
+            [lambda: sizes.orderBy("product_uid").take(MAX_OVERSIZED_PRODUCTS + 1), lambda: self.stopwords.inline],
+        )
         if not found or len(found) > MAX_OVERSIZED_PRODUCTS:
             return F.lit(bool(found))
         listed = ", ".join(f"{row.product_uid:d}L" for row in found)

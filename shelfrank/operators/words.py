@@ -30,7 +30,8 @@ class StopWords:
         return self._listed.distinct()
 
     @cached_property
-    def _inline(self) -> list[str] | None:
+    def inline(self) -> list[str] | None:
+        """The words as a list, or None if they are too many to put in an expression."""
         rows = self._listed.coalesce(1).take(MAX_INLINE_STOP_WORDS + 1)
         return sorted({row.word for row in rows}) if len(rows) <= MAX_INLINE_STOP_WORDS else None
 
@@ -40,11 +41,11 @@ class StopWords:
         A list of ordinary size becomes a set lookup inside the expression. A longer one is applied by a join.
         """
         rows = rows.withColumn(name, tokens(lower_case_text))
-        if self._inline is None:
+        if self.inline is None:
             return self._remove_by_join(rows, name)
-        if not self._inline:
+        if not self.inline:
             return rows
-        listed = ", ".join(f"'{word}'" for word in self._inline)
+        listed = ", ".join(f"'{word}'" for word in self.inline)
         return rows.withColumn(name, F.expr(f"filter({name}, token -> token NOT IN ({listed}))"))
 
     def _remove_by_join(self, rows: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """A Spark session with settings that suit these jobs. The jobs are correct in any other session, too."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -8,9 +7,12 @@ SETTINGS = {
     # The jobs share most of their steps, so generated code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Plans hold long expressions; describing them in full at every stage costs more than small stages do.
+    # Plans hold long expressions; describing and checking them at every step costs more than small stages do.
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.lightweightPlanChangeValidation": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Shuffled counts compress so well that even a megabyte of them is worth sharing among cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Staged intermediate results leave the shared folder once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -18,5 +20,5 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without a ``master``, the one given to ``spark-submit`` applies."""
-    conf = SparkConf().setAppName("shelfrank").setAll(list((SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
+    builder = SparkSession.builder.appName("shelfrank").config(map=SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
