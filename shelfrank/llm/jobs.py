@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.embedding_dedup import link_embeddings
 from shelfrank.llm.line_dedup import dedup_lines
 from shelfrank.llm.mixing import plan_mix
+from shelfrank.llm.near_dedup import near_duplicate_classes
+from shelfrank.llm.packing import packing_layout
+from shelfrank.llm.passage_dedup import dedup_passages
 from shelfrank.llm.quality import QualityModel, judge_quality
 from shelfrank.llm.secret_scan import FORMS, scan_secrets
 from shelfrank.llm.sharding import assign_shards, write_shards
@@ -22,6 +26,18 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(_documents(spark, folder)).select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of equal or nearly equal documents, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, folder))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes lie in passages that occur earlier, and a digest of the bytes that remain."""
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    deduped = dedup_passages(_documents(spark, folder))
+    return deduped.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the count of each known form of secret, a digest of their spans, and all spans found."""
 
@@ -53,6 +69,17 @@ def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "n_copies")
 
 
+def embedding_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many of its label point nearly the same way, its component, and whether it is kept."""
+    linked = link_embeddings(read_corpus_table(spark, folder, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of each tokenized document, its place in a training sequence and a checksum of its ids."""
+    return packing_layout(_documents(spark, folder))
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its counts, its likeness to the documents labeled as good, and whether it is kept."""
     docs = _documents(spark, folder)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.runtime import shared_folder
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # A written table never needs the shuffles that led to it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold several times a batch of long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(16 << 20)}
 
 Store = Callable[[DataFrame], DataFrame]
@@ -25,7 +30,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
-        with _releasing_shuffles(spark):
+        with _writing(spark):
             frame.write.options(**_PARQUET).parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
@@ -37,11 +42,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    was_on = spark.conf.get(_DROP_SHUFFLES) == "true"
-    spark.conf.set(_DROP_SHUFFLES, "true")
+def _writing(spark: SparkSession) -> Iterator[None]:
+    changed = {key: old for key, value in _WHILE_WRITING.items() if (old := spark.conf.get(key, None)) != value}
+    for key in changed:
+        spark.conf.set(key, _WHILE_WRITING[key])
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_DROP_SHUFFLES, "false")
+        for key, old in changed.items():
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
