@@ -27,7 +27,7 @@ def with_root(rows: DataFrame, forest: DataFrame, node: str = "node", root: str
 
 def merged(forest: DataFrame, of_roots: DataFrame) -> DataFrame:
     """One flat forest from ``forest`` and a second one over its roots."""
-    return stage(with_root(forest, of_roots, node="root").unionByName(of_roots))
+    return stage(of_roots.unionByName(with_root(forest, of_roots, node="root")))
 
 
 def _hooks(links: DataFrame) -> DataFrame:
