@@ -1,21 +1,34 @@
 """The fitted models on small designed inputs, and the work folder that keeps them."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfrank.models import trees
 from shelfrank.models.linear import LeastSquares
-from shelfrank.models.methods import TREE_METHODS, held_out_error
-from shelfrank.models.naive_bayes import NaiveBayesModel
+from shelfrank.models.methods import METHODS, TREE_METHODS, held_out_error, predict
+from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
 from shelfrank.models.training_set import TrainingSet
 from shelfrank.models.workspace import Workspace, fingerprint
+from shelfrank.plans import grading
+from shelfrank.plans.features import graded_vectors
+from shelfrank.runtime import concurrently, stage
+from shelfrank.sources.outputs import Output
+from shelfrank.sources.tables import Tables
 from tests.support.model_checks import least_squares
 
+SAVED_SETTINGS = {
+    "decision_tree": {"maxDepth": 20, "maxBins": 100, "impurity": "variance"},
+    "random_forest": {"numTrees": 50, "maxDepth": 20, "bootstrap": True, "featureSubsetStrategy": "onethird"},
+    "boosted_trees": {"maxIter": 30, "maxDepth": 8, "stepSize": 0.1, "seed": 1234},
+}
+
 
 def training_set(spark, matrix: np.ndarray, grades: np.ndarray) -> TrainingSet:
     width = matrix.shape[1]
@@ -35,6 +48,42 @@ def learnable(spark) -> TrainingSet:
 @pytest.mark.parametrize("method", TREE_METHODS)
 def test_reloaded_tree_models_predict_held_out_rows(spark, tmp_path, learnable, method):
     assert held_out_error(Workspace(spark, str(tmp_path)).predictions(method, learnable)) < 0.1
+    saved = trees.load_trees(method, Output(spark, str(tmp_path / method)).current().path)
+    assert {name: saved.getOrDefault(name) for name in SAVED_SETTINGS[method]} == SAVED_SETTINGS[method]
+
+
+def test_a_forest_of_two_rows_bootstraps_and_has_no_empty_tree(spark, tmp_path):
+    forest = Workspace(spark, str(tmp_path)).tree_model("random_forest", training_set(spark, np.eye(2), [2, 3]))
+    assert forest.getBootstrap() and len(forest.trees) == 50
+    assert {tree.predict(Vectors.dense(1, 0)) for tree in forest.trees} == {2, 3}
+
+
+def test_test_grades_never_affect_predictions(spark, sample_folder):
+    vectors = stage(graded_vectors(Tables(spark, str(sample_folder))).rows)
+    regraded = vectors.withColumn("grade", F.expr("if(split = 'test', 1 + id % 3, grade)"))
+
+    def predictions(method: str, examples: TrainingSet) -> dict:
+        return dict(predict(method, examples).select("id", "prediction").collect())
+
+    before, after = TrainingSet.select(vectors), TrainingSet.select(regraded)
+    found = concurrently(spark, [partial(predictions, method, each) for method in METHODS for each in (before, after)])
+    assert found[0::2] == [approx(each) for each in found[1::2]]
+
+
+def test_the_similarity_forest_clearly_beats_the_mean_on_test_rows(spark, sample_folder):
+    rows = grading.forest_on_similarity(spark, str(sample_folder.with_name("sf0.01"))).toPandas()
+    train, test = (rows.grade[rows.split == split] for split in ("train", "test"))
+    assert rows.test_mse[0] < 0.8 * ((test - train.mean()) ** 2).mean()
+
+
+def test_the_word_models_beat_the_mean_on_test_rows(spark, sample_folder):
+    examples = TrainingSet.select(graded_vectors(Tables(spark, str(sample_folder.with_name("sf0.1")))).rows)
+    mean = examples.train.agg(F.avg("grade")).first()[0]
+    of_mean = held_out_error(examples.rows.withColumn("prediction", F.lit(mean)))
+    bounds = {"decision_tree": 1.0, "random_forest": 0.85, "boosted_trees": 0.85}
+    predicted = concurrently(spark, [partial(predict, method, examples) for method in bounds])
+    for rows, bound in zip(predicted, bounds.values(), strict=True):
+        assert held_out_error(rows) < bound * of_mean
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(learnable):
@@ -59,10 +108,10 @@ def test_least_squares_takes_the_shortest_of_the_best_fits(spark, n_rows):
 
 
 def test_naive_bayes_agrees_with_the_classifier_of_spark(learnable):
-    ours = NaiveBayesModel.fit(learnable.train, 3)
+    ours = fit_classes(learnable.train, 3).orderBy("grade").collect()
     theirs = NaiveBayes(labelCol="grade", smoothing=0.1).fit(learnable.train)
-    assert [each["log_prior"] for each in ours.classes] == approx(list(theirs.pi))
-    assert np.array([each["log_likelihoods"] for each in ours.classes]) == approx(theirs.theta.toArray())
+    assert [each["log_prior"] for each in ours] == approx(list(theirs.pi))
+    assert np.array([each["log_likelihoods"] for each in ours]) == approx(theirs.theta.toArray())
 
 
 def test_naive_bayes_gives_a_tie_to_the_lowest_grade(spark):
@@ -71,6 +120,16 @@ def test_naive_bayes_gives_a_tie_to_the_lowest_grade(spark):
     assert {row.prediction for row in predicted.collect()} == {1.33}
 
 
+def test_naive_bayes_takes_any_number_of_grades(spark):
+    matrix = np.random.default_rng(2).poisson(0.004, (2_800, 1_000)).astype(float)
+    examples = training_set(spark, matrix, np.linspace(1, 3, len(matrix)))
+    predicted = NaiveBayesModel.fit(examples.train, 1_000).transform(examples.rows.where("id < 40")).orderBy("id")
+    is_train = np.arange(len(matrix)) % 4 != 3
+    scores = matrix[:40] @ np.log((matrix[is_train] + 0.1) / (matrix[is_train] + 0.1).sum(axis=1, keepdims=True)).T
+    expected = np.linspace(1, 3, len(matrix))[is_train][(scores >= scores.max(axis=1, keepdims=True) - 1e-9).argmax(1)]
+    assert [row.prediction for row in predicted.collect()] == approx(expected)
+
+
 def test_only_a_finished_model_of_the_same_inputs_and_settings_is_reused(spark, tmp_path, learnable, monkeypatch):
     def action(inputs: str | None) -> str:
         workspace = Workspace(spark, str(tmp_path), inputs)
