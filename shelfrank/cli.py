@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfrank experiment | ingest | run | list``."""
+"""The command line: ``python -m shelfrank experiment | ingest | train | score | run | list``."""
 
 import argparse
 import inspect
@@ -67,7 +67,7 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     }
     if options.stopwords:
         paths["stopword_lines"] = options.stopwords
-    tables = Tables(spark, paths=paths, file_format=options.format)
+    tables = Tables(spark, paths=paths, file_format=options.format, quarantine=f"{options.output}/quarantine")
     return experiment.run_experiment(tables, options.output, options.metric, options.select_on)
 
 
@@ -75,6 +75,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest.load_csv_lines(csv_lines.read_lines(spark, options.files, options.kind), options.kind, options.output)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    predictions = grading.train_from_libsvm(spark, options.vectors, options.output)
+    stored = Output(spark, f"{options.output}/predictions").replace_table(predictions)
+    return stored.select("method", "test_mse").distinct()
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return grading.score_with_saved_forest(Tables(spark, options.tables), options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
     keeps_state = "work_dir" in inspect.signature(job).parameters
@@ -105,6 +115,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True)
     load.set_defaults(action=_ingest)
 
+    train = commands.add_parser("train", help="fit the five grade models on LibSVM files, without any text work")
+    train.add_argument("--vectors", required=True, help="a file, a folder or a glob")
+    train.add_argument("--output", required=True)
+    train.set_defaults(action=_train)
+
+    score = commands.add_parser("score", help="score the feed with a saved forest, without fitting anything")
+    score.add_argument("--tables", required=True)
+    score.add_argument("--output", required=True, help="the folder in which the job score_new_pairs saved its model")
+    score.set_defaults(action=_score)
+
     single = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     single.add_argument("job", choices=jobs(), metavar="job")
     single.add_argument("--tables", required=True)

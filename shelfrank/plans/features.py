@@ -71,10 +71,15 @@ def select_top_features(spark: SparkSession, folder: str, count: int = N_FEATURE
     return small_table(spark, ranked, "bucket int, rank_no int, statistic double, dof long, p_value double")
 
 
+def export_libsvm(tables: Tables, work_dir: str) -> str:
+    """Write the graded TF-IDF vectors as the next version of a LibSVM folder, and return its path."""
+    vectors = graded_vectors(tables).rows
+    return Output(tables.spark, f"{work_dir}/libsvm").replace(lambda to: write_libsvm(vectors, to))
+
+
 def export_labeled_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Write the graded TF-IDF vectors as a LibSVM folder, and return checksums of each line read back."""
-    vectors = graded_vectors(Tables(spark, folder)).rows
-    path = Output(spark, f"{work_folder(spark, work_dir)}/libsvm").replace(lambda to: write_libsvm(vectors, to))
+    path = export_libsvm(Tables(spark, folder), work_folder(spark, work_dir))
     n_items = F.size(indices_of("features"))
     return read_libsvm(spark, path, BAG_WIDTH).select(
         "label",
@@ -87,6 +92,11 @@ def export_labeled_vectors(spark: SparkSession, folder: str, work_dir: str | Non
 def reduce_stored_vectors(spark: SparkSession, folder: str, count: int = N_FEATURES) -> DataFrame:
     """Cut a stored LibSVM training set down to its most telling buckets, as dense arrays in bucket order."""
     vectors, _ = split_vector_lines(read_table(spark, folder, "vector_lines"))
+    return reduce_vectors(vectors, count)
+
+
+def reduce_vectors(vectors: DataFrame, count: int = N_FEATURES) -> DataFrame:
+    """``line_id``, ``label`` and the dense ``features`` of parsed LibSVM lines in their most telling buckets."""
     rows = vectors.withColumnRenamed("label", "grade")
     entries = rows.select("grade", F.inline(F.arrays_zip("buckets", "weights")).alias("feature", "value"))
     best = best_buckets(entries.where(F.col("value") != 0), rows, BAG_WIDTH, count).collect()

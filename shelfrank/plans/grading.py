@@ -16,9 +16,11 @@ from shelfrank.models.trees import load_trees
 from shelfrank.models.workspace import Workspace
 from shelfrank.operators.bags import hashed_deliveries
 from shelfrank.operators.search_match import OVERLAP_COLUMNS, SIMILARITY_COLUMNS
-from shelfrank.plans.features import graded_vectors, reduce_stored_vectors
+from shelfrank.plans.features import export_libsvm, graded_vectors, reduce_stored_vectors, reduce_vectors
+from shelfrank.plans.ingest import load_vector_lines
 from shelfrank.plans.search import graded_measures
 from shelfrank.runtime import concurrently, small_table, work_folder
+from shelfrank.sources import libsvm
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
 
@@ -119,17 +121,18 @@ def forest_on_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return with_held_out_error(predict("random_forest", examples))
 
 
-def retrain_from_stored_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Fit and compare all five models on a stored LibSVM training set, without any text work."""
+def _retrained(reduced: DataFrame, work_dir: str) -> DataFrame:
+    """The predictions and test error of each of the five models, fitted on reduced LibSVM lines."""
+    spark = reduced.sparkSession
     weights = F.map_from_arrays(F.sequence(F.lit(0), F.lit(N_FEATURES - 1)), "features")
-    rows = reduce_stored_vectors(spark, folder).select(
+    rows = reduced.select(
         F.col("line_id").alias("id"),
         split_name(F.col("line_id")).alias("split"),
         F.col("label").alias("grade"),
         sparse_vector(N_FEATURES, F.map_filter(weights, lambda _, weight: weight != 0)).alias("features"),
     )
     examples = TrainingSet.of(rows, list(range(N_FEATURES)))
-    workspace = Workspace(spark, work_folder(spark, work_dir))
+    workspace = Workspace(spark, work_dir)
 
     def report(method: str) -> DataFrame:
         scored = with_held_out_error(workspace.predictions(method, examples))
@@ -138,6 +141,23 @@ def retrain_from_stored_vectors(spark: SparkSession, folder: str, work_dir: str
     return reduce(DataFrame.union, concurrently(spark, [partial(report, method) for method in METHODS]))
 
 
+def train_from_libsvm(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
+    """Fit and compare all five models on the LibSVM files at ``path``. Malformed lines are quarantined."""
+    return _retrained(reduce_vectors(load_vector_lines(libsvm.read_lines(spark, path), work_dir)), work_dir)
+
+
+def retrain_from_stored_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Fit and compare all five models on a stored LibSVM training set, without any text work."""
+    return _retrained(reduce_stored_vectors(spark, folder), work_folder(spark, work_dir))
+
+
+def retrain_from_exported_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Fit and compare all five models on the LibSVM export in the work folder, exporting first if there is none."""
+    work = work_folder(spark, work_dir)
+    exported = Output(spark, f"{work}/libsvm").current()
+    return train_from_libsvm(spark, exported.path if exported else export_libsvm(Tables(spark, folder), work), work)
+
+
 def save_forest(tables: Tables, output: Output) -> str | None:
     """Fit the feature steps and the forest and save them as one version. None without train rows."""
     vectors = graded_vectors(tables)
@@ -158,10 +178,21 @@ def apply_saved_forest(bags: DataFrame, path: str) -> DataFrame:
 def score_new_pairs(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Save a forest fitted on the judgments, score every delivery with the reloaded copy, and store the scores."""
     tables, work = Tables(spark, folder), work_folder(spark, work_dir)
-    saved = save_forest(tables, Output(spark, f"{work}/scoring_model"))
+    return _delivery_scores(tables, save_forest(tables, Output(spark, f"{work}/scoring_model")), work)
+
+
+def score_with_saved_forest(tables: Tables, work_dir: str) -> DataFrame:
+    """Score and store every delivery with the forest that ``score_new_pairs`` left in the folder. Nothing is fitted."""
+    saved = Output(tables.spark, f"{work_dir}/scoring_model").current()
+    if not saved:
+        raise FileNotFoundError(f"No finished model in {work_dir}/scoring_model; run score_new_pairs first.")
+    return _delivery_scores(tables, saved.path, work_dir)
+
+
+def _delivery_scores(tables: Tables, saved: str | None, work_dir: str) -> DataFrame:
     if saved:
         scored = apply_saved_forest(hashed_deliveries(tables.deliveries, tables.catalog), saved)
     else:
         scored = tables.deliveries.limit(0).withColumn("prediction", F.col("grade"))
     scores = scored.select("delivery_id", "id", "grade", "prediction")
-    return Output(spark, f"{work}/delivery_scores").replace_table(scores)
+    return Output(tables.spark, f"{work_dir}/delivery_scores").replace_table(scores)

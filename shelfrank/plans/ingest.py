@@ -66,7 +66,11 @@ def split_vector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def load_vector_lines(lines: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Store the vectors on the valid LibSVM lines and the malformed lines, and return the stored vectors."""
+    return _store(*split_vector_lines(lines), "vectors", work_dir)
+
+
 def read_labeled_vectors(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Load a stored LibSVM training set as labeled sparse vectors; a malformed line is quarantined whole."""
-    vectors, malformed = split_vector_lines(read_table(spark, folder, "vector_lines"))
-    return _store(vectors, malformed, "vectors", work_dir)
+    return load_vector_lines(read_table(spark, folder, "vector_lines"), work_dir)

@@ -18,6 +18,13 @@ def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", width).load(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``raw_line`` texts of LibSVM files. A ``line_id`` follows from the text, so no file layout changes it."""
+    texts = spark.read.text(path).groupBy(F.col("value").alias("raw_line")).count()
+    copies = texts.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select(F.xxhash64("raw_line", "copy_no").alias("line_id"), "raw_line")
+
+
 def parse_lines(lines: DataFrame, width: int) -> DataFrame:
     """Parse untrusted ``raw_line`` texts into ``label``, zero-based ``buckets`` and ``weights``.
 

@@ -1,16 +1,18 @@
 """The input tables: their declared schemas, and readers for Parquet and header CSV."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfrank.functions.grades import parse_grade, relevant_flag, split_name
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.words import StopWords
+from shelfrank.sources.delivered import read_by_position
+from shelfrank.sources.outputs import Output
 
 _PAIR = "id long, product_uid long, product_title string, search_term string, relevance string"
 
@@ -24,29 +26,16 @@ SCHEMAS = {
     "vector_lines": "line_id long, raw_line string",
 }
 
+_FILE_KINDS = {"judgments": "judgments", "product_attributes": "attributes", "product_descriptions": "descriptions"}
+
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_by_position(spark: SparkSession, path: str, name: str, file_format: str | None = None) -> DataFrame:
-    """Read Parquet or header CSV as the table ``name``, whatever its columns are called.
-
-    The format follows from the path unless it is given. A key that is no number becomes null.
-    """
-    fields = StructType.fromDDL(SCHEMAS[name]).fields
-    if (file_format or _format_of(path)) == "csv":
-        raw = spark.read.schema(", ".join(f"{field.name} string" for field in fields)).csv(path, header=True)
-    else:
-        raw = spark.read.parquet(path).toDF(*(field.name for field in fields))
-    return raw.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
-
-
-def _format_of(path: str) -> str:
-    return "csv" if ".csv" in path.rstrip("/").rsplit("/", 1)[-1].lower() else "parquet"
-
-
 def read_stopwords(spark: SparkSession, path: str | None) -> StopWords:
     """The stop words of a text file or of a ``.parquet`` table of lines; without a path, Spark's English list."""
     if path is None:
@@ -69,20 +58,31 @@ class Tables:
     """The tables in one folder. Each is opened on first use, so a job needs only the tables that it reads.
 
     ``paths`` names tables that lie elsewhere, as Parquet or header CSV; their columns are taken by position.
+    Their unusable rows are counted in the log and, given a ``quarantine`` folder, stored there.
     """
 
     spark: SparkSession
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     file_format: str | None = None
+    quarantine: str | None = None
 
     def _open(self, name: str) -> DataFrame:
         if name in self.paths:
-            return read_by_position(self.spark, self.paths[name], name, self.file_format)
+            return self._open_delivered(name)
         if self.folder is None:
             raise ValueError(f"Give a path for {name}, or a folder that holds {name}.parquet.")
         return read_table(self.spark, self.folder, name)
 
+    def _open_delivered(self, name: str) -> DataFrame:
+        path = self.paths[name]
+        rows, rejected = read_by_position(self.spark, path, _FILE_KINDS[name], SCHEMAS[name], self.file_format)
+        if self.quarantine:
+            rejected = Output(self.spark, f"{self.quarantine}/{name}").replace_table(rejected)
+        if n_rejected := rejected.count():
+            log.warning("%d rows of %s set aside as unusable", n_rejected, path)
+        return rows
+
     @cached_property
     def judgments(self) -> DataFrame:
         """The judged pairs of a search and a product, with parsed grades."""

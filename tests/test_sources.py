@@ -51,14 +51,27 @@ def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path):
     assert all(row.raw_line == str(row.line_no) for row in lines)
 
 
-def test_header_csv_is_read_by_position(spark, tmp_path):
+def _delivered_judgments(spark, path) -> tuple[list, dict]:
+    tables = Tables(spark, paths={"judgments": str(path)}, quarantine=str(path.parent / "quarantine"))
+    rows = tables.judgments.select("id", "product_uid", "product_title", "grade").collect()
+    rejected = spark.read.parquet(Output(spark, f"{tables.quarantine}/judgments").current().path)
+    return sorted(rows), dict(rejected.select("line_no", "reason").collect())
+
+
+def test_header_csv_is_read_by_position_and_unusable_lines_are_quarantined(spark, tmp_path):
     path = tmp_path / "train.csv"
-    path.write_text('row,item,name,query,mark\n1,7,"Saw, 12\\" blade",saw,2.5\n2,unknown,Nail,nail,high\n')
-    judgments = Tables(spark, paths={"judgments": str(path)}).judgments
-    assert judgments.select("id", "product_uid", "product_title", "grade").collect() == [
-        (1, 7, 'Saw, 12" blade', 2.5),
-        (2, None, "Nail", None),
-    ]
+    lines = ['1,7,"Saw, 12\\" blade",saw,2.5', "2,unknown,Nail,nail,1", "2,,Nail,nail,high", ",7,a,b,1", "1,8,c,d,1"]
+    path.write_text("\n".join(["row,item,name,query,mark", *lines]))
+    rows, rejected = _delivered_judgments(spark, path)
+    assert rows == [(1, 7, 'Saw, 12" blade', 2.5), (2, None, "Nail", None)]
+    assert rejected == {3: "bad_key", 5: "missing_key", 6: "repeated_id"}
+
+
+def test_delivered_parquet_loses_its_null_and_repeated_ids(spark, tmp_path):
+    rows = [("1", 7, "Saw", "saw", 2.5), ("x", 7, "Saw", "saw", 1.0), ("1", 8, "Axe", "axe", 1.0)]
+    spark.createDataFrame(rows, list("abcde")).coalesce(1).write.parquet(str(tmp_path / "train"))
+    kept, rejected = _delivered_judgments(spark, tmp_path / "train")
+    assert (kept, rejected) == ([(1, 7, "Saw", 2.5)], {2: "missing_key", 3: "repeated_id"})
 
 
 def test_a_failed_write_leaves_the_older_version_in_force(spark, tmp_path):
