@@ -1,6 +1,9 @@
 """The few file operations that the jobs need, on whichever Hadoop file system a path names."""
 
-from pyspark.sql import SparkSession
+import hashlib
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,6 +24,16 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def files_digest(scan: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind a DataFrame. None of them is opened."""
+    digest = hashlib.sha256()
+    for uri in sorted(scan.inputFiles()):
+        file_system, hadoop_path = _resolve(scan.sparkSession, unquote(uri))
+        status = file_system.getFileStatus(hadoop_path)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, hadoop_path = _resolve(spark, path)

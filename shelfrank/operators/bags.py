@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import add_counts
+from shelfrank.functions.arrays import add_counts, indices_of, values_of
 from shelfrank.functions.text import pair_text
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.hashing import hash_and_add
-from shelfrank.operators.skew import spread
+from shelfrank.operators.skew import salted_join, sized_join, spread
 from shelfrank.operators.words import each_count, with_bag
+from shelfrank.runtime import stage
 
 BAG_WIDTH = 20_000
 
@@ -43,6 +44,15 @@ def hashed_deliveries(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     return hashed_bags(deliveries, catalog.narrowed_to(deliveries), "delivery_id")
 
 
+def hashed_with_products(pairs: DataFrame, products: DataFrame, catalog: Catalog, row_key: str) -> DataFrame:
+    """The ``counts`` of ``hashed_bags``, from the stored ``count_vectors`` of the products instead of their text."""
+    mentioned = stage(pairs.select("product_uid").distinct())
+    as_map = F.map_from_arrays(indices_of("counts"), values_of("counts").cast("array<long>")).alias("bucket_counts")
+    wanted = sized_join(products, mentioned, ["product_uid"], "product_uid", "left_semi").select("product_uid", as_map)
+    own = _with_own_words(salted_join(pairs, wanted, ["product_uid"], row_key, "left"), catalog)
+    return hash_and_add(own, BAG_WIDTH).select(*pairs.columns, "counts")
+
+
 def bag_vocabulary(judgments: DataFrame, catalog: Catalog) -> DataFrame:
     """Per ``word``: the bags that hold it (``df``), its ``n_occurrences`` and the ``grade_sum`` of those bags.
 

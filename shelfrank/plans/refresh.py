@@ -17,6 +17,8 @@ from shelfrank.sources.tables import Tables
 # Every document is counted in this extra bucket.
 EVERY_DOCUMENT = -1
 
+_COUNTS = "bucket int, df long"
+
 
 def _bucket_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Each pair's ``df``, 1 or -1, once for every ``bucket`` of its bag."""
@@ -28,19 +30,20 @@ def _bucket_rows(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 class BucketFrequencies:
     """Stored counts, together with the deliveries that they already reflect. Both are replaced in one step.
 
-    The judgments, catalog and stop words must stay as they were when the counts were first stored.
+    The counts of the judgments alone are kept apart. The judgments, catalog and stop words must stay as they were
+    when those were stored.
     """
 
     tables: Tables
-    output: Output
+    folder: str
+
+    def original_counts(self) -> DataFrame:
+        """``bucket`` and ``df`` of the judgments before any delivery. The first call counts them."""
+        return self.tables.spark.read.schema(_COUNTS).parquet(f"{self._original_path()}/counts")
 
     def counts(self) -> DataFrame:
-        """``bucket`` and ``df`` as stored. The first call counts the judgments."""
-        if not self.output.current():
-            nothing_applied = small_table(self.tables.spark, [], VERSION_SCHEMA)
-            originals = self.tables.judgments.withColumn("df", F.lit(1))
-            self._store(_bucket_rows(originals, self.tables.catalog), nothing_applied)
-        return self._read("counts", "bucket int, df long")
+        """``bucket`` and ``df`` after the deliveries applied so far."""
+        return self._read("counts", _COUNTS)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Count in each judgment that the deliveries add or correct, and count out the version that it replaces."""
@@ -54,24 +57,35 @@ class BucketFrequencies:
         replaced = latest_versions(earlier.join(newer.select("id"), "id", "left_semi"))
         changes = stage(newer.withColumn("df", F.lit(1)).union(replaced.withColumn("df", F.lit(-1))))
         differences = _bucket_rows(changes, self.tables.catalog.narrowed_to(changes))
-        self._store(counts.union(differences), latest_versions(applied.union(newer)))
+        self._store("updated", counts.union(differences), latest_versions(applied.union(newer)))
+
+    def _output(self, name: str) -> Output:
+        return Output(self.tables.spark, f"{self.folder}/{name}")
+
+    def _original_path(self) -> str:
+        if stored := self._output("original").current():
+            return stored.path
+        originals = _bucket_rows(self.tables.judgments.withColumn("df", F.lit(1)), self.tables.catalog)
+        return self._store("original", originals, applied=small_table(self.tables.spark, [], VERSION_SCHEMA))
 
-    def _store(self, bucket_rows: DataFrame, applied: DataFrame) -> None:
+    def _store(self, name: str, bucket_rows: DataFrame, applied: DataFrame) -> str:
         def write(path: str) -> None:
             bucket_rows.groupBy("bucket").agg(F.sum("df").alias("df")).where("df > 0").write.parquet(f"{path}/counts")
             applied.write.parquet(f"{path}/applied")
 
-        self.output.replace(write)
+        return self._output(name).replace(write)
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        return self.tables.spark.read.schema(schema).parquet(f"{self.output.current().path}/{part}")
+        updated = self._output("updated").current()
+        path = updated.path if updated else self._original_path()
+        return self.tables.spark.read.schema(schema).parquet(f"{path}/{part}")
 
 
 def refresh_bucket_idf(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Update the stored document frequencies from the feed, and report each bucket before and after."""
     tables = Tables(spark, folder)
-    stored = BucketFrequencies(tables, Output(spark, f"{work_folder(spark, work_dir)}/bucket_frequencies"))
-    before = stored.counts().withColumnRenamed("df", "df_before")
+    stored = BucketFrequencies(tables, f"{work_folder(spark, work_dir)}/bucket_frequencies")
+    before = stored.original_counts().withColumnRenamed("df", "df_before")
     stored.apply(tables.deliveries)
     both = before.join(stored.counts().withColumnRenamed("df", "df_after"), "bucket", "full").fillna(0)
     is_bucket = F.col("bucket") != EVERY_DOCUMENT

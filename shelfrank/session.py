@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Staged intermediate results leave the shared folder once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feed jobs remember every delivery id, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,17 +9,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.files import files_digest
 from shelfrank.functions.arrays import indices_of, values_of
 from shelfrank.functions.scores import idf, squared_error
 from shelfrank.functions.text import normalized, pair_text
 from shelfrank.models.feature_steps import FeatureSteps
 from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
 from shelfrank.models.training_set import TrainingSet
-from shelfrank.operators.bags import hashed_deliveries
+from shelfrank.operators.bags import BAG_WIDTH, hashed_with_products
 from shelfrank.operators.corrections import VERSION_SCHEMA, latest_versions, original_versions
 from shelfrank.operators.words import each_count, with_bag
 from shelfrank.plans.features import graded_vectors
-from shelfrank.runtime import work_folder
+from shelfrank.runtime import stage, work_folder
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
 from shelfrank.streaming.batch_table import AppendTable, UpsertTable
@@ -36,8 +37,20 @@ def _summing_table(spark: SparkSession, folder: str, key: str, schema: str) -> U
     return UpsertTable(spark, folder, schema, key, add_up)
 
 
-def _grade_predictor(tables: Tables, saved: Output) -> Callable[[DataFrame], DataFrame] | None:
+def _delivery_hasher(tables: Tables, work: str) -> Callable[[DataFrame], DataFrame]:
+    """Clean and hash the catalog into the work folder, unless its files are as they were the last time."""
+    catalog = tables.catalog
+    path, _ = Output(tables.spark, f"{work}/product_counts").reuse_or_replace(
+        lambda to: catalog.count_vectors(BAG_WIDTH).write.parquet(to),
+        files_digest(catalog.texts) + files_digest(catalog.stopwords.table),
+    )
+    products = tables.spark.read.parquet(path)
+    return lambda deliveries: hashed_with_products(deliveries, products, catalog, "delivery_id")
+
+
+def _grade_predictor(tables: Tables, work: str) -> Callable[[DataFrame], DataFrame] | None:
     """Fit and save naive Bayes unless an earlier call did, so that a restart scores with the same model."""
+    saved = Output(tables.spark, f"{work}/feed_model")
     if not saved.current():
         vectors = graded_vectors(tables)
         examples = TrainingSet.select(vectors.rows)
@@ -50,19 +63,19 @@ def _grade_predictor(tables: Tables, saved: Output) -> Callable[[DataFrame], Dat
 
         saved.replace(write)
     version = saved.current().path
-    steps = FeatureSteps.load(version)
-    model = NaiveBayesModel.of(tables.spark.read.parquet(f"{version}/classes"), len(steps.buckets))
-    return lambda pairs: model.transform(steps.transform(hashed_deliveries(pairs, tables.catalog)))
+    steps, hashed = FeatureSteps.load(version), _delivery_hasher(tables, work)
+    model = NaiveBayesModel.of(tables.spark.read.parquet(f"{version}/classes"))
+    return lambda deliveries: model.transform(stage(steps.transform(hashed(deliveries))), "delivery_id")
 
 
 def stream_hashed_bags(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Clean arriving pairs, add the catalog text of their products, and store them as hashed count vectors."""
     tables, work = Tables(spark, folder), work_folder(spark, work_dir)
     schema = "delivery_id long, id long, buckets array<int>, counts array<long>"
-    table = AppendTable(spark, f"{work}/hashed_bags", schema)
+    table, hashed = AppendTable(spark, f"{work}/hashed_bags", schema), _delivery_hasher(tables, work)
 
     def vectors(deliveries: DataFrame) -> DataFrame:
-        return hashed_deliveries(deliveries, tables.catalog).select(
+        return hashed(deliveries).select(
             "delivery_id",
             "id",
             indices_of("counts").alias("buckets"),
@@ -76,7 +89,7 @@ def stream_score_pairs(spark: SparkSession, folder: str, work_dir: str | None =
     """Predict the grade of each arriving pair with a naive Bayes model that is fitted once, beforehand."""
     work = work_folder(spark, work_dir)
     table = AppendTable(spark, f"{work}/predictions", "delivery_id long, id long, prediction double")
-    predict = _grade_predictor(Tables(spark, folder), Output(spark, f"{work}/feed_model"))
+    predict = _grade_predictor(Tables(spark, folder), work)
     if predict is None:
         return table.read()
     return follow_feed(folder, table, lambda deliveries: predict(deliveries).select("delivery_id", "id", "prediction"))
@@ -87,7 +100,7 @@ def stream_daily_error(spark: SparkSession, folder: str, work_dir: str | None =
     work = work_folder(spark, work_dir)
     schema = "judged_on date, n_deliveries long, n_graded long, squared_error double"
     table = _summing_table(spark, f"{work}/daily_error", "judged_on", schema)
-    predict = _grade_predictor(Tables(spark, folder), Output(spark, f"{work}/feed_model"))
+    predict = _grade_predictor(Tables(spark, folder), work)
 
     def errors(deliveries: DataFrame) -> DataFrame:
         return predict(deliveries.where(F.col("judged_at").isNotNull())).select(

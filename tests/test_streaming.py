@@ -1,17 +1,18 @@
 """The feed jobs across restarts, replays and late or repeated deliveries."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfrank.plans import refresh, refresh_sql
+from shelfrank.plans import refresh
 from shelfrank.streaming import batch_table, jobs
 from shelfrank.streaming.batch_table import AppendTable, UpsertTable
 from shelfrank.streaming.feed import follow_feed
-from tests.support.compare import Database
-from tests.support.expectations import assert_as_expected
+from tests.support.compare import Database, assert_same_table
+from tests.support.expectations import EXPECTATIONS, assert_as_expected
 from tests.support.tables import ODD_ROWS, add_rows, write_tables
 
 FEED = ODD_ROWS["judgment_feed"]
@@ -65,9 +66,22 @@ def test_frequencies_updated_in_steps_equal_a_recount_and_ignore_repeats(spark,
     work = str(tmp_path / "work")
     refresh.refresh_bucket_idf(spark, folder, work)
     add_rows(Path(folder), "judgment_feed", [*SECOND, (800_009, -7, 1, "Corrected again", None, "2", FIRST[0][-1])])
-    refresh.refresh_bucket_idf(spark, folder, work)
-    again = refresh.refresh_bucket_idf(spark, folder, work).collect()
-
-    recount = Database(folder).frame(refresh_sql.RECOUNTED_BUCKETS).query("df_after > 0")
-    assert {row.bucket: row.df_after for row in again} == dict(zip(recount.bucket, recount.df_after, strict=True))
-    assert all(row.df_before == row.df_after for row in again)
+    for _ in range(2):
+        refreshed = refresh.refresh_bucket_idf(spark, folder, work)
+        assert_as_expected(refresh.refresh_bucket_idf, refreshed.toArrow(), folder)
+
+
+def test_later_batches_read_no_catalog_file_unless_the_catalog_changed(spark, folder, tmp_path):
+    job, work = jobs.stream_hashed_bags, str(tmp_path / "work")
+    job(spark, folder, work)
+    add_rows(Path(folder), "product_descriptions", [(424_242, "A mallet that is new to the catalog")])
+    job(spark, folder, work)
+    add_rows(Path(folder), "judgment_feed", [*SECOND, (800_009, -7, 424_242, "Tool", None, "2", None)])
+    expected = Database(folder).table(EXPECTATIONS[job])
+
+    # The catalog files are made unreadable for the test, with their sizes and times kept.
+    for file in Path(folder).glob("product_*.parquet/*.parquet"):
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert_same_table(job(spark, folder, work).toArrow(), expected)
