@@ -16,7 +16,7 @@ from shelfrank.runtime import small_table, stage
 from shelfrank.similarity import cosine, euclidean, minhash
 from shelfrank.similarity.copies import merge_copies, with_copy_key
 from shelfrank.similarity.inputs import as_counts, as_sets, stage_non_empty
-from shelfrank.similarity.jaccard import JaccardJoin
+from shelfrank.similarity.jaccard import MINHASH_RECALL, JaccardJoin
 from shelfrank.similarity.keys import SEED
 from shelfrank.similarity.tiles import lower_id_first
 from shelfrank.sources.tables import Tables
@@ -60,10 +60,12 @@ def cosine_pairs(spark: SparkSession, folder: str, at_least: float = MIN_COSINE)
     return _graded_pairs(cosine.exact_pairs(vectors, ASSEMBLED_WIDTH, at_least), "similarity")
 
 
-def cosine_pairs_approx(spark: SparkSession, folder: str, at_least: float = MIN_COSINE) -> DataFrame:
+def cosine_pairs_approx(
+    spark: SparkSession, folder: str, at_least: float = MIN_COSINE, recall: float = cosine.MINHASH_RECALL
+) -> DataFrame:
     """List nearly all pairs with a high cosine, by weighted MinHash. The similarities themselves are exact."""
     vectors = judgment_unit_vectors(Tables(spark, folder))
-    return _graded_pairs(cosine.likely_pairs(vectors, ASSEMBLED_WIDTH, at_least), "similarity")
+    return _graded_pairs(cosine.likely_pairs(vectors, ASSEMBLED_WIDTH, at_least, recall), "similarity")
 
 
 def jaccard_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW, symmetric: bool = False) -> DataFrame:
@@ -76,10 +78,12 @@ def jaccard_pairs(spark: SparkSession, folder: str, below: float = JACCARD_BELOW
     return _graded_pairs(close, "distance", sets if symmetric else None)
 
 
-def jaccard_pairs_approx(spark: SparkSession, folder: str, below: float = JACCARD_BELOW) -> DataFrame:
+def jaccard_pairs_approx(
+    spark: SparkSession, folder: str, below: float = JACCARD_BELOW, recall: float = MINHASH_RECALL
+) -> DataFrame:
     """List nearly all pairs within a Jaccard distance, by MinHash bands. Equal sets are always found."""
     sets, n_sets = stage_non_empty(as_sets(_judgment_bags(spark, folder), "grade"))
-    return _graded_pairs(JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below).within(sets), "distance")
+    return _graded_pairs(JaccardJoin.by_minhash(n_sets, BAG_WIDTH, below, recall).within(sets), "distance")
 
 
 def euclidean_pairs(

@@ -18,6 +18,7 @@ from shelfrank.similarity.sparse_rows import SparseRows
 SEED = 1234
 
 _BANDS_AT_ONCE = 64
+_CLOCKS_AT_ONCE = 1 << 18
 
 
 def bucket_order(vectors: DataFrame, width: int, cost: Column) -> np.ndarray:
@@ -57,18 +58,6 @@ def prefix_keys(order: np.ndarray, budget: float) -> Column:
     return _key_column(lambda rows: prefixes(rows, order[rows.indices], np.full(len(rows.sizes), budget)))
 
 
-def heavy_keys(weight_share: float, at_least: int) -> Column:
-    """The heaviest buckets of each unit vector: ``at_least`` so many, and enough for a share of its squared weight."""
-
-    def heaviest(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        arranged = np.lexsort((-rows.values, rows.owners))
-        is_early = rows.preceding(np.ones(len(arranged))) < at_least
-        kept = is_early | (rows.preceding(rows.values[arranged] ** 2) < weight_share)
-        return rows.owners[kept], rows.indices[arranged][kept]
-
-    return _key_column(heaviest)
-
-
 class Bands(NamedTuple):
     """``count`` keys per vector, each made of ``depth`` MinHash values over ``width`` buckets."""
 
@@ -77,9 +66,11 @@ class Bands(NamedTuple):
     count: int
 
     @classmethod
-    def for_recall(cls, width: int, depth: int, agreement: float, recall: float, fewest: int) -> "Bands":
+    def for_recall(cls, width: int, depth: int, agreement: float, recall: float) -> "Bands":
         """Enough bands that a pair whose hashes agree with chance ``agreement`` is found with chance ``recall``."""
-        return cls(width, depth, max(fewest, math.ceil(math.log(1 - recall) / math.log(1 - agreement**depth))))
+        if not 0 < recall < 1:
+            raise ValueError("The recall must lie strictly between 0 and 1; the exact joins miss nothing.")
+        return cls(width, depth, math.ceil(math.log(1 - recall, 1 - agreement**depth)) if agreement < 1 else 1)
 
     def keys(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Owner and key of every band of every non-empty row. A bucket wins by its share of the squared weight."""
@@ -93,9 +84,9 @@ class Bands(NamedTuple):
         clocks = random.standard_exponential((self.width, n_hashes), np.float32)
         slowness = (1 / rows.values**2).astype(np.float32)[:, None]
         winners = np.empty((len(rows.sizes), n_hashes), np.int64)
-        for row, entries in enumerate(map(slice, rows.starts.tolist(), np.cumsum(rows.sizes).tolist())):
+        for same_size, entries in rows.by_size(_CLOCKS_AT_ONCE // n_hashes):
             buckets = rows.indices[entries]
-            winners[row] = buckets[(clocks[buckets] * slowness[entries]).argmin(axis=0)]
+            winners[same_size] = np.take_along_axis(buckets, (clocks[buckets] * slowness[entries]).argmin(axis=1), 1)
         return ((winners + 1) * random.integers(2**63, size=n_hashes)).reshape(-1, n_bands, self.depth).sum(axis=2)
 
 

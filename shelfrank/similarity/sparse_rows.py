@@ -1,5 +1,6 @@
 """A batch of sparse vectors as flat numpy arrays, for the Arrow functions of the similarity joins."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,18 @@ class SparseRows(NamedTuple):
         """The place of each row's first entry."""
         return np.cumsum(self.sizes) - self.sizes
 
+    def compact(self) -> "SparseRows":
+        """The same rows with their indices numbered anew from 0, for vectors over a large vocabulary."""
+        return self._replace(indices=np.unique(self.indices, return_inverse=True)[1])
+
+    def by_size(self, n_entries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of equal size and the matrix of the places of their entries, about ``n_entries`` at a time."""
+        starts = self.starts
+        for size in np.unique(self.sizes).tolist():
+            rows = np.flatnonzero(self.sizes == size)
+            for some in np.array_split(rows, min(len(rows) * size // n_entries + 1, len(rows))):
+                yield some, starts[some, None] + np.arange(size)
+
     def preceding(self, amounts: np.ndarray) -> np.ndarray:
         """For each entry, the sum of the ``amounts`` that come before it in its row."""
         running = np.r_[0, np.cumsum(amounts)]

@@ -60,9 +60,12 @@ def tiles_by_keys(vectors: DataFrame, keys: Column, slice_rows: int) -> DataFram
     """Tiles in which the vectors that have any of their ``keys`` in common meet.
 
     Each row brings its ``earlier`` keys, so a pair passes only under its lowest common key and never comes twice.
+    Vectors without a ``side`` stand on both.
     """
+    if "side" not in vectors.columns:
+        vectors = vectors.withColumn("side", F.lit(BOTH))
     keyed = stage(vectors.withColumn("keys", F.sort_array(F.array_distinct(keys))))
-    members = keyed.select("*", F.posexplode("keys").alias("place", "block"), F.lit(BOTH).alias("side"))
+    members = keyed.select("*", F.posexplode("keys").alias("place", "block"))
     members = members.withColumn("earlier", F.slice("keys", 1, F.col("place"))).drop("keys", "place")
     return cut_into_tiles(members, slice_rows)
 

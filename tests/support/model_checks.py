@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 from pytest import approx
 
-from shelfrank.models.methods import METHODS
+from shelfrank.models.methods import METHODS, TREE_METHODS
 from shelfrank.plans import features_sql, grading_sql, search_sql
 from shelfrank.plans.steps_sql import STEPS
 from shelfrank.streaming.jobs_sql import FEED_STEPS
 from tests.support.compare import Database
+from tests.support.similarity_checks import possible_best_f1
 
 
 def _features(db: Database, rows: str, weights: str, key: str) -> pd.DataFrame:
@@ -48,7 +49,9 @@ def _assert_predictions(result: pd.DataFrame, expected: pd.DataFrame) -> pd.Data
 
 
 def _assert_learned(rows: pd.DataFrame) -> None:
-    assert rows.empty or _mse(rows, "train") <= _train_grades(rows).var(ddof=0) + 1e-12
+    """Given enough train rows, a model must fit them clearly better than their mean does."""
+    grades = _train_grades(rows)
+    assert rows.empty or _mse(rows, "train") <= (0.85 if len(grades) >= 20 else 1) * grades.var(ddof=0) + 1e-12
 
 
 def _assert_in_range(predictions: pd.Series, rows: pd.DataFrame) -> None:
@@ -59,6 +62,7 @@ def _assert_tree(rows: pd.DataFrame) -> None:
     leaves = rows[rows.split == "train"].groupby("prediction").grade.mean()
     assert leaves.to_numpy() == approx(leaves.index.to_numpy())
     assert rows.prediction.isin(leaves.index).all()
+    _assert_learned(rows)
 
 
 def _assert_linear(rows: pd.DataFrame) -> None:
@@ -104,6 +108,17 @@ def retrained_models(result: pd.DataFrame, db: Database) -> None:
     assert rows["naive_bayes"].prediction.isin(_train_grades(expected)).all()
 
 
+def models_from_export(result: pd.DataFrame, db: Database) -> None:
+    """The split of an export follows from its lines, so one of very few rows may hold no train row."""
+    grades = sorted(db.frame(f"{STEPS} SELECT grade FROM graded WHERE grade IS NOT NULL").grade)
+    assert set(result.method) == set(METHODS) or (result.empty and len(grades) < 20)
+    for method, rows in result.rename(columns={"label": "grade"}).groupby("method"):
+        assert sorted(rows.grade) == grades and rows.line_id.is_unique
+        assert list(rows.test_mse) == approx([_mse(rows, "test")] * len(rows), nan_ok=True)
+        if method in TREE_METHODS:
+            _assert_learned(rows)
+
+
 def errors_by_grade(result: pd.DataFrame, db: Database) -> None:
     rows = examples(db)
     counts = rows[rows.split == "test"].groupby("grade").size()
@@ -168,7 +183,9 @@ def experiment_scores(result: pd.DataFrame, db: Database) -> None:
     assert sorted(clusterings.index) == ["cosine_cluster", "euclidean_cluster", "jaccard_cluster"]
     assert (set(models.metric), set(clusterings.metric)) == ({"mse"}, {"f1-score"})
     assert clusterings.n_train.isna().all()
-    assert clusterings.score.dropna().between(0, 1).all()
+    for method, score in clusterings.score.items():
+        possible = possible_best_f1(db, method)
+        assert np.abs(possible - score).min() <= 0.005 if len(possible) else pd.isna(score)
     assert set(models.n_train) == {len(_train_grades(rows))}
     if (rows.split == "test").any():
         assert models.score.notna().all()

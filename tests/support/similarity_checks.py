@@ -12,6 +12,12 @@ from tests.support.compare import Database
 
 PAIR = ["id_a", "id_b"]
 
+_POPULATIONS = {
+    "cosine_cluster": ("cosines", "similarity"),
+    "jaccard_cluster": ("jaccards JOIN collisions USING (id_a, id_b)", "distance"),
+    "euclidean_cluster": ("euclideans WHERE distance < 2.5", "distance"),
+}
+
 
 def vocabulary_sizes(result: pd.DataFrame, db: Database) -> None:
     found = db.frame(f"""{STEPS}
@@ -49,25 +55,41 @@ def _assert_settled(result: pd.DataFrame, points: pd.DataFrame, is_distance: boo
     return alike
 
 
-def _assert_pair_clusters(result: pd.DataFrame, db: Database, pairs: str, measure: str, tolerance: float) -> None:
-    points = db.frame(f"""{ALL_PAIRS}
+def _pair_points(db: Database, method: str) -> pd.DataFrame:
+    pairs, measure = _POPULATIONS[method]
+    return db.frame(f"""{ALL_PAIRS}
         SELECT {measure} AS value, relevant FROM (FROM {pairs}) JOIN graded ON id = id_a WHERE grade IS NOT NULL""")
-    alike = _assert_settled(result, points, measure == "distance", tolerance)
+
+
+def possible_best_f1(db: Database, method: str) -> np.ndarray:
+    """The better F1 score of each settled clustering of a method's pairs, by trying every cut."""
+    points, is_distance = _pair_points(db, method), _POPULATIONS[method][1] == "distance"
+    points = points.assign(value=points.value.round(12) * (1 if is_distance else -1), n=1)
+    sums = points.assign(total=points.value).groupby("value").sum()
+    alike, whole = sums.cumsum().iloc[:-1], sums.sum()
+    middle = (alike.total / alike.n + (whole.total - alike.total) / (whole.n - alike.n)) / 2
+    alike = alike[(sums.index[:-1] <= middle + 1e-4) & (middle - 1e-4 <= sums.index[1:])]
+    of_all = 2 * whole.relevant / max(whole.n + whole.relevant, 1)
+    return np.maximum(2 * alike.relevant / (alike.n + whole.relevant), of_all).to_numpy()
+
+
+def _assert_pair_clusters(result: pd.DataFrame, db: Database, method: str, tolerance: float) -> None:
+    alike = _assert_settled(result, _pair_points(db, method), _POPULATIONS[method][1] == "distance", tolerance)
     for row in result.itertuples():
         assert row.pair_share == approx((alike == row.cluster_no).mean(), abs=tolerance)
         assert row.best_f1 == result.f1_score.max()
 
 
 def cosine_clusters(result: pd.DataFrame, db: Database) -> None:
-    _assert_pair_clusters(result, db, "cosines", "similarity", 0.005)
+    _assert_pair_clusters(result, db, "cosine_cluster", 0.005)
 
 
 def jaccard_clusters(result: pd.DataFrame, db: Database) -> None:
-    _assert_pair_clusters(result, db, "jaccards JOIN collisions USING (id_a, id_b)", "distance", 0.005)
+    _assert_pair_clusters(result, db, "jaccard_cluster", 0.005)
 
 
 def euclidean_clusters(result: pd.DataFrame, db: Database) -> None:
-    _assert_pair_clusters(result, db, "euclideans WHERE distance < 2.5", "distance", 1e-9)
+    _assert_pair_clusters(result, db, "euclidean_cluster", 1e-9)
 
 
 def search_clusters(result: pd.DataFrame, db: Database) -> None:
@@ -81,19 +103,31 @@ def search_clusters(result: pd.DataFrame, db: Database) -> None:
             assert (row.n_judgments, row.n_relevant) == (len(members), members.relevant.sum())
 
 
-def labeled_close_pairs(result: pd.DataFrame, db: Database) -> None:
-    expected = db.frame(pairs_sql.COSINE_PAIRS).dropna(subset="relevant")
+def _assert_labeled(result: pd.DataFrame, pairs: pd.DataFrame, measure: str) -> None:
+    expected = pairs.dropna(subset="relevant")
     assert len(result.merge(expected, on=[*PAIR, "relevant"])) == len(expected) == len(result)
     assert (result.prediction + result.invert_prediction == 1).all()
-    clusters = result.groupby("prediction").agg({"center": "first", "similarity": "mean"})
-    assert clusters.center.to_numpy() == approx(clusters.similarity.to_numpy(), abs=1e-8)
-    if result.similarity.round(9).nunique() > 1:
-        assert (_in_cluster_one(result.similarity, clusters.center.to_numpy()) == result.prediction).all()
-        assert clusters.center[1] > clusters.center[0]
+    clusters = result.groupby("prediction").agg({"center": "first", measure: "mean"})
+    assert clusters.center.to_numpy() == approx(clusters[measure].to_numpy(), abs=1e-8)
+    if result[measure].round(9).nunique() > 1:
+        assert (_in_cluster_one(result[measure], clusters.center.to_numpy()) == result.prediction).all()
+        assert (clusters.center[1] > clusters.center[0]) == (measure == "similarity")
     else:
         assert (result.prediction == 1).all()
 
 
+def labeled_close_pairs(result: pd.DataFrame, db: Database) -> None:
+    _assert_labeled(result, db.frame(pairs_sql.COSINE_PAIRS), "similarity")
+
+
+def labeled_jaccard_pairs(result: pd.DataFrame, db: Database) -> None:
+    _assert_labeled(result, db.frame(pairs_sql.JACCARD_PAIRS), "distance")
+
+
+def labeled_euclidean_pairs(result: pd.DataFrame, db: Database) -> None:
+    _assert_labeled(result, db.frame(pairs_sql.EUCLIDEAN_PAIRS), "distance")
+
+
 def cosine_quantiles(result: pd.DataFrame, db: Database) -> None:
     n_rows = len(db.frame(f"{STEPS} SELECT DISTINCT id FROM assembled"))
     positive = db.frame(f"{ALL_PAIRS} FROM cosines").similarity
@@ -171,4 +205,4 @@ def product_neighbors(result: pd.DataFrame, db: Database) -> None:
     assert (result.rank_no <= 5).all()
     true = exact.groupby("product_uid").head(5)
     floors = matched.product_uid.map(true.groupby("product_uid").exact.min())
-    assert (matched.exact >= floors - 1e-9).sum() >= 0.95 * len(true)
+    assert (matched.exact >= floors - 1e-9).sum() == len(true)
