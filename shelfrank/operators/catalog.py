@@ -16,6 +16,7 @@ from shelfrank.runtime import concurrently, stage
 
 FIELDS = ("attribute", "description")
 MAX_POOLED_ROWS = 1_000
+MAX_POOLED_BYTES = 1 << 20
 MAX_OVERSIZED_PRODUCTS = 50_000
 
 
@@ -37,7 +38,8 @@ class Catalog:
 
     The rows of an ordinary product are shuffled once as raw text, strung together and cleaned in one go;
     no rewriting rule reaches across the line break between them. An oversized product, one with more than
-    ``MAX_POOLED_ROWS`` rows, is never gathered: its rows are cleaned apart and only their counts are added up.
+    ``MAX_POOLED_ROWS`` rows or ``MAX_POOLED_BYTES`` of text, is never gathered: its rows are cleaned apart and
+    only their counts are added up.
 
     Where a method takes ``products``, one row per ``product_uid``, it spares the work on all others
     and carries the further columns of that table along.
@@ -156,7 +158,8 @@ class Catalog:
     @cached_property
     def _is_oversized(self) -> Column:
         """With too many oversized products to list, every product is treated as one."""
-        sizes = self._rows.groupBy("product_uid").count().where(F.col("count") > MAX_POOLED_ROWS)
+        too_large = (F.count("*") > MAX_POOLED_ROWS) | (F.sum(F.octet_length("text")) > MAX_POOLED_BYTES)
+        sizes = self._rows.groupBy("product_uid").agg(too_large.alias("too_large")).where("too_large")
         # The stop words are always needed next, so they are fetched meanwhile.
         found, _ = concurrently(
             sizes.sparkSession,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfrank.files import file_size
-from shelfrank.runtime import task_count
+from shelfrank.runtime import stage, task_count
 
 HOT_ROWS = 500
 ROWS_PER_SALT = 50
@@ -46,7 +46,7 @@ class Salting:
         most_salts = MAX_SALTS_PER_TASK * task_count(rows.sparkSession)
         n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
         hottest = counts.orderBy(F.desc("count"), "hot_key").limit(MAX_HOT_KEYS)
-        self._hot = F.broadcast(hottest.select("hot_key", n_salts.alias("n_salts")))
+        self._hot = F.broadcast(stage(hottest.select("hot_key", n_salts.alias("n_salts"))))
         self._is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
         self._n_salts = F.coalesce("n_salts", F.lit(1))
 

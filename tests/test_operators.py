@@ -50,6 +50,12 @@ def test_results_hold_when_nothing_may_be_pooled_or_broadcast(spark, mixed_folde
     assert_as_expected(job, job(spark, mixed_folder).toArrow(), mixed_folder)
 
 
+def test_a_product_with_too_much_text_is_counted_row_by_row(spark, mixed_folder, monkeypatch):
+    monkeypatch.setattr(catalog, "MAX_POOLED_BYTES", 1_500)
+    job = features.hashed_term_counts
+    assert_as_expected(job, job(spark, mixed_folder).toArrow(), mixed_folder)
+
+
 def test_running_totals_equal_one_window_over_the_group(spark):
     rows = spark.range(500).selectExpr("id", "id % 2 AS side", "id div 3 AS score", "id div 30 AS band")
     banded = totals_from_top(rows, ["side"], "score", {"total": "id"})
