@@ -37,6 +37,18 @@ class SparseRows(NamedTuple):
         """The same rows with their indices numbered anew from 0, for vectors over a large vocabulary."""
         return self._replace(indices=np.unique(self.indices, return_inverse=True)[1])
 
+    def less(self, others: np.ndarray) -> "SparseRows":
+        """Each row less the row that ``others`` names for it, without zeros. A row that names itself stays whole."""
+        numbers = np.arange(len(others))
+        n_taken = self.sizes[others] * (others != numbers)
+        taken = np.repeat(self.starts[others] - np.cumsum(n_taken) + n_taken, n_taken) + np.arange(n_taken.sum())
+        cells = np.r_[self.owners << 32 | self.indices, np.repeat(numbers, n_taken) << 32 | self.indices[taken]]
+        order = np.argsort(cells, kind="stable")
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        values = np.add.reduceat(np.r_[self.values, -self.values[taken]][order], firsts)
+        owners, indices = np.divmod(cells[order[firsts[values != 0]]], 1 << 32)
+        return SparseRows(np.bincount(owners, minlength=len(others)), owners, indices, values[values != 0])
+
     def by_size(self, n_entries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows of equal size and the matrix of the places of their entries, about ``n_entries`` at a time."""
         starts = self.starts

@@ -28,13 +28,15 @@ Batches = Iterator[pa.RecordBatch]
 
 _ROWS_PER_PIECE = 96
 _PAIRS_PER_BATCH = 20_000
-_WORKING_COLUMNS = ("tile", "side", "bar", "indices", "values", "earlier")
+_TIE_DECIMALS = 10
+_WORKING_COLUMNS = ("tile", "side", "bar", "indices", "values", "earlier", "family", "is_head")
 
 
-def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
+def cut_into_tiles(members: DataFrame, slice_rows: int, together: str = "id") -> DataFrame:
     """Replace ``block`` by ``tile``, so that any two rows to be compared meet in exactly one tile.
 
     The ``members`` have an ``id``, a ``block`` and a ``side``. They are read twice, first to find the large blocks.
+    Rows that agree in the column ``together`` stay in one slice.
     """
     side, own, other = F.col("side"), F.col("own_slice"), F.col("other_slice")
     n_left, n_right = F.count_if(side != RIGHT).alias("n_left"), F.count_if(side != LEFT).alias("n_right")
@@ -48,7 +50,7 @@ def cut_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     left_and_right = F.when(side == RIGHT, F.array(other, own)).otherwise(F.array(own, other))
     return (
         sized_join(members, large, ["block"], "id", "left")
-        .withColumn("own_slice", F.pmod(F.xxhash64("block", "id"), own_slices))
+        .withColumn("own_slice", F.pmod(F.xxhash64("block", together), own_slices))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .withColumn("side", F.when((side != BOTH) | (own == other), side).when(own < other, LEFT).otherwise(RIGHT))
         .withColumn("tile", F.xxhash64("block", left_and_right))
@@ -110,11 +112,15 @@ def lower_id_first(pairs: DataFrame) -> DataFrame:
 def passing_pairs(rows: pa.RecordBatch, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of both rows, and the dot product, of each pair in these tiles that passes."""
     tile, side, bar = (rows[name].to_numpy() for name in ("tile", "side", "bar"))
-    left, right, dense = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT), _dense(vectors, side)
-    products = dense @ dense.T if (side == BOTH).all() else dense[left] @ dense[right].T
+    left, right = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT)
+    if "family" in rows.schema.names:
+        products = _family_products(rows, vectors, left, right)
+    else:
+        dense = _dense(vectors, _on_both_sides(vectors, side) & (np.bincount(vectors.indices) > 1))
+        products = dense @ dense.T if (side == BOTH).all() else dense[left] @ dense[right].T
 
     # Rounding must never lose a pair. The caller applies its exact threshold to what passes.
-    bar = (bar * (1 - 1000 * np.finfo(dense.dtype).eps)).astype(dense.dtype)
+    bar = (bar * (1 - 1000 * np.finfo(products.dtype).eps)).astype(products.dtype)
     i, j = np.unravel_index(np.flatnonzero(products >= bar[left, None] + bar[right]), products.shape)
     a, b = left[i], right[j]
     wanted = (tile[a] == tile[b]) & ((side[a] != BOTH) | (a < b))
@@ -124,13 +130,13 @@ def passing_pairs(rows: pa.RecordBatch, vectors: SparseRows) -> tuple[np.ndarray
 
 
 def _compare(rows: pa.RecordBatch, best: int | None, both_ways: bool) -> Batches:
-    vectors = SparseRows.of_batch(rows)
-    a, b, dot = passing_pairs(rows, vectors)
+    a, b, dot = passing_pairs(rows, SparseRows.of_batch(rows))
     if both_ways:
         a, b, dot = np.r_[a, b], np.r_[b, a], np.r_[dot, dot]
     if best:
-        squares = np.bincount(vectors.owners, vectors.values**2, len(rows))
-        order = np.lexsort((rows["about"].field("id").to_numpy()[b], -dot / (squares[a] + squares[b]), a))
+        bar = rows["bar"].to_numpy()
+        closeness = np.round(dot / (bar[a] + bar[b]), _TIE_DECIMALS)
+        order = np.lexsort((rows["about"].field("id").to_numpy()[b], -closeness, a))
         order = order[np.arange(len(a)) - np.searchsorted(a[order], a[order]) < best]
         a, b, dot = a[order], b[order], dot[order]
     for start in range(0, len(a), _PAIRS_PER_BATCH):
@@ -163,18 +169,37 @@ def _pooled(results: Batches) -> Batches:
         yield pa.concat_batches(waiting)
 
 
-def _dense(vectors: SparseRows, side: np.ndarray) -> np.ndarray:
-    """The vectors as a matrix of the buckets that two rows on opposite sides hold; no other adds to a product."""
-    holders, entry_side = np.bincount(vectors.indices), side[vectors.owners]
-    shared = holders > 1
-    for one_side in (LEFT, RIGHT):
-        shared &= np.bincount(vectors.indices[entry_side == one_side], minlength=len(holders)) < holders
-    used = np.flatnonzero(shared[vectors.indices])
-    dense = np.zeros((len(side), np.count_nonzero(shared)), vectors.values.dtype)
-    dense[vectors.owners[used], (np.cumsum(shared) - 1)[vectors.indices[used]]] = vectors.values[used]
+def _on_both_sides(vectors: SparseRows, side: np.ndarray) -> np.ndarray:
+    """For each bucket, whether rows of both sides hold it. No other adds to a product."""
+    entry_side = side[vectors.owners]
+    return np.bincount(vectors.indices, entry_side != LEFT) * np.bincount(vectors.indices, entry_side != RIGHT) > 0
+
+
+def _dense(vectors: SparseRows, buckets: np.ndarray, row_of: np.ndarray | None = None) -> np.ndarray:
+    """The chosen buckets as a matrix, with each vector in its own row or in the one given."""
+    row_of = np.arange(len(vectors.sizes)) if row_of is None else row_of
+    used = np.flatnonzero(buckets[vectors.indices])
+    dense = np.zeros((row_of.max() + 1, np.count_nonzero(buckets)), vectors.values.dtype)
+    dense[row_of[vectors.owners[used]], (np.cumsum(buckets) - 1)[vectors.indices[used]]] = vectors.values[used]
     return dense
 
 
+def _family_products(rows: pa.RecordBatch, vectors: SparseRows, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products where only the head of each ``family`` is whole, and the others hold their difference from it.
+
+    Buckets in which no member differs are multiplied once for every two families.
+    """
+    tile, side, family, is_head = (rows[name].to_numpy(False) for name in ("tile", "side", "family", "is_head"))
+    order, family_no = np.lexsort((~is_head, family, side, tile)), np.empty(len(rows), np.intp)
+    family_no[order], heads = np.cumsum(is_head[order]) - 1, order[is_head[order]]
+    shared, varies = _on_both_sides(vectors, side), np.bincount(vectors.indices, ~is_head[vectors.owners]) > 0
+
+    varying, common = _dense(vectors, shared & varies), _dense(vectors, shared & ~varies, family_no)
+    varying[~is_head] += varying[heads[family_no[~is_head]]]
+    (of_left, in_left), (of_right, in_right) = (np.unique_inverse(family_no[part]) for part in (left, right))
+    return varying[left] @ varying[right].T + (common[of_left] @ common[of_right].T)[np.ix_(in_left, in_right)]
+
+
 def _have_key_in_common(keys: SparseRows, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     distinct, columns = np.unique(keys.indices, return_inverse=True)
     masks = np.zeros((len(distinct) // 64 + 1, len(keys.sizes)), np.uint64)
