@@ -11,7 +11,7 @@ from shelfrank.functions.grades import relevant_flag
 from shelfrank.functions.scores import pairs_among
 from shelfrank.operators.bags import BAG_WIDTH, hashed_bags
 from shelfrank.operators.hashing import hash_words
-from shelfrank.operators.weighting import ASSEMBLED_WIDTH, assembled_vectors
+from shelfrank.operators.weighting import ASSEMBLED_WIDTH, DESCRIPTION_WIDTH, assembled_vectors
 from shelfrank.runtime import small_table, stage
 from shelfrank.similarity import cosine, euclidean, minhash
 from shelfrank.similarity.copies import merge_copies, with_copy_key
@@ -57,7 +57,7 @@ def _graded_pairs(pairs: DataFrame, measure: str, selves: DataFrame | None = Non
 def cosine_pairs(spark: SparkSession, folder: str, at_least: float = MIN_COSINE) -> DataFrame:
     """List every pair of judgments whose description and search vectors have a high cosine, with both grades."""
     vectors = judgment_unit_vectors(Tables(spark, folder))
-    return _graded_pairs(cosine.exact_pairs(vectors, ASSEMBLED_WIDTH, at_least), "similarity")
+    return _graded_pairs(cosine.exact_pairs(vectors, ASSEMBLED_WIDTH, at_least, split=DESCRIPTION_WIDTH), "similarity")
 
 
 def cosine_pairs_approx(

@@ -58,6 +58,35 @@ def prefix_keys(order: np.ndarray, budget: float) -> Column:
     return _key_column(lambda rows: prefixes(rows, order[rows.indices], np.full(len(rows.sizes), budget)))
 
 
+def paired_prefixes(rows: SparseRows, order: np.ndarray, split: int, at_least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and key for unit vectors of two equally long halves, the second starting at the bucket ``split``.
+
+    Above a cosine of ``sqrt(1/2)``, two such vectors share a bucket in each half, and a key names the first of
+    both. It is needed only if what lies from those two on can still reach ``at_least``. A vector with an empty half
+    can only match its own kind, and gets its plain prefix as negative keys.
+    """
+    n_rows, in_second = len(rows.sizes), rows.indices >= split
+    halves = []
+    for half in (rows.only(~in_second), rows.only(in_second)):
+        budgets = np.full(n_rows, 0.5 - 2 * (at_least - 0.5) ** 2)
+        owners, buckets, before = prefixes(half, order[half.indices], budgets)
+        halves.append(pa.table({"owner": owners, "bucket": buckets, "reach": np.sqrt(np.abs(0.5 - before) / 2)}))
+    both = halves[0].join(halves[1], "owner", join_type="inner", right_suffix="_second", use_threads=False)
+    owners, first, reach, second, more = (column.to_numpy() for column in both.columns)
+    needed = reach + more >= at_least - 1e-7
+
+    is_lopsided = np.bincount(rows.owners, in_second, n_rows) % np.maximum(rows.sizes, 1) == 0
+    lone_owners, lone, _ = prefixes(rows, order[rows.indices], np.where(is_lopsided, 1 - at_least**2, -1))
+    owners, keys = np.r_[owners[needed], lone_owners], np.r_[(first * len(order) + second)[needed], -1 - lone]
+    arranged = np.argsort(owners, kind="stable")
+    return owners[arranged], keys[arranged]
+
+
+def paired_keys(order: np.ndarray, split: int, at_least: float) -> Column:
+    """The ``paired_prefixes`` of each vector, as an array."""
+    return _key_column(lambda rows: paired_prefixes(rows, order, split, at_least))
+
+
 class Bands(NamedTuple):
     """``count`` keys per vector, each made of ``depth`` MinHash values over ``width`` buckets."""
 

@@ -37,6 +37,11 @@ class SparseRows(NamedTuple):
         """The same rows with their indices numbered anew from 0, for vectors over a large vocabulary."""
         return self._replace(indices=np.unique(self.indices, return_inverse=True)[1])
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The same rows with only the wanted entries."""
+        sizes = np.bincount(self.owners[wanted], minlength=len(self.sizes))
+        return SparseRows(sizes, self.owners[wanted], self.indices[wanted], self.values[wanted])
+
     def less(self, others: np.ndarray) -> "SparseRows":
         """Each row less the row that ``others`` names for it, without zeros. A row that names itself stays whole."""
         numbers = np.arange(len(others))
