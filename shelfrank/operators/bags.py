@@ -1,11 +1,11 @@
 """Bags of words: a pair's own title and search, pooled with the whole text of its product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import add_counts, indices_of, values_of
 from shelfrank.functions.text import pair_text
-from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.catalog import Catalog, bag_part
 from shelfrank.operators.hashing import hash_and_add
 from shelfrank.operators.skew import salted_join, sized_join, spread
 from shelfrank.operators.words import each_count, with_bag
@@ -21,7 +21,18 @@ def _with_own_words(pairs: DataFrame, catalog: Catalog) -> DataFrame:
 def word_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:
     """Add ``bag``, a map of word to occurrences. A pair without catalog text keeps its own words."""
     own = with_bag(_with_own_words(catalog.join_bags(pairs, row_key), catalog))
-    return own.select(*pairs.columns, F.coalesce(add_counts(F.col("product_bag"), F.col("bag")), "bag").alias("bag"))
+    return own.select(*pairs.columns, _pooled_bag())
+
+
+def word_bag_parts(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:
+    """Like ``word_bags``, but a very large bag is divided over several rows that have no word in common."""
+    own = with_bag(_with_own_words(catalog.join_bag_parts(pairs, row_key), catalog))
+    in_part = F.map_filter("bag", lambda word, _: bag_part(word).eqNullSafe(F.col("part")))
+    return own.withColumn("bag", in_part).select(*pairs.columns, _pooled_bag())
+
+
+def _pooled_bag() -> Column:
+    return F.coalesce(add_counts(F.col("product_bag"), F.col("bag")), "bag").alias("bag")
 
 
 def hashed_bags(pairs: DataFrame, catalog: Catalog, row_key: str = "id") -> DataFrame:

@@ -18,6 +18,7 @@ FIELDS = ("attribute", "description")
 MAX_POOLED_ROWS = 1_000
 MAX_POOLED_BYTES = 1 << 20
 MAX_OVERSIZED_PRODUCTS = 50_000
+WORDS_PER_BAG_PART = 20_000
 
 
 def attribute_texts(attributes: DataFrame) -> DataFrame:
@@ -32,6 +33,11 @@ def description_texts(descriptions: DataFrame) -> DataFrame:
     return descriptions.select("product_uid", F.lit("description").alias("field"), text.alias("text"))
 
 
+def bag_part(word: Column) -> Column:
+    """Which of the ``n_parts`` of a divided bag holds a word."""
+    return F.pmod(F.xxhash64(word), "n_parts")
+
+
 @dataclass(frozen=True, eq=False)
 class Catalog:
     """The texts of the products, and how to turn them into words.
@@ -103,8 +109,19 @@ class Catalog:
 
     def join_bags(self, pairs: DataFrame, row_key: str) -> DataFrame:
         """Give each pair the ``product_bag`` that maps its product's words to their occurrences, or null."""
-        whole_bag = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("bag"))))
-        oversized = self._one_word_bags(F.sum("copies")).groupBy("product_uid").agg(whole_bag.alias("product_bag"))
+        return self._join_bags(pairs, row_key, self._one_word_bags(F.sum("copies")))
+
+    def join_bag_parts(self, pairs: DataFrame, row_key: str) -> DataFrame:
+        """Like ``join_bags``, but a pair of an oversized product gets one row for each ``part`` of ``n_parts``."""
+        words = stage(self._one_word_bags(F.sum("copies")))
+        sizes = stage(words.groupBy("product_uid").agg(F.ceil(F.count("*") / WORDS_PER_BAG_PART).alias("n_parts")))
+        dealt = words.join(sizes, "product_uid").withColumn("part", bag_part(F.map_keys("bag")[0]))
+        every_part = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        return self._join_bags(pairs, row_key, dealt.unionByName(every_part, allowMissingColumns=True))
+
+    def _join_bags(self, pairs: DataFrame, row_key: str, one_word_bags: DataFrame) -> DataFrame:
+        together = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("bag")))).alias("product_bag")
+        oversized = one_word_bags.groupBy(*one_word_bags.drop("bag").columns).agg(together)
         matched = self._join(pairs, row_key, with_bag, oversized)
         return matched.withColumn("product_bag", F.coalesce("bag", "product_bag")).drop("bag")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.grades import is_train
 from shelfrank.functions.scores import comparable, idf, share
 from shelfrank.functions.text import lowered, normalized, tokens
-from shelfrank.operators.bags import BAG_WIDTH, bag_vocabulary, word_bags
+from shelfrank.operators.bags import BAG_WIDTH, bag_vocabulary, word_bag_parts
 from shelfrank.operators.catalog import attribute_texts, description_texts
 from shelfrank.operators.chi_square import chi_square
 from shelfrank.operators.hashing import with_bucket
@@ -55,8 +55,8 @@ def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def word_tfidf_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Give each word of each judgment's bag its TF-IDF weight, raw and scaled to a bag of unit length."""
     tables = Tables(spark, folder)
-    bags = stage(word_bags(tables.judgments, tables.catalog).select("id", "bag"))
-    weights, tfidf = _word_weights(each_count(bags), bags.count()), F.col("tfidf")
+    bags = stage(word_bag_parts(tables.judgments, tables.catalog).select("id", "bag"))
+    weights, tfidf = _word_weights(each_count(bags), tables.judgments.count()), F.col("tfidf")
     # The lengths are joined to whole bags, which spares shuffling a row per word back to its judgment.
     lengths = _with_tfidf(each_count(bags, "tf"), "id", weights).groupBy("id")
     measured = bags.join(lengths.agg(F.sqrt(F.sum(tfidf * tfidf)).alias("length")).hint("shuffle_hash"), "id")
@@ -77,7 +77,7 @@ def word_grade_chi_square(spark: SparkSession, folder: str) -> DataFrame:
     """Measure on the train rows how strongly the count of each word depends on the grade."""
     tables = Tables(spark, folder)
     train = tables.judgments.where(is_train())
-    bags = stage(word_bags(train, tables.catalog).select("grade", "bag"))
+    bags = stage(word_bag_parts(train, tables.catalog).select("grade", "bag"))
     observed = bags.select("grade", F.explode("bag").alias("feature", "value"))
     return chi_square(observed, train).withColumnRenamed("feature", "word")
 

@@ -12,7 +12,7 @@ from shelfrank.operators import catalog, skew, two_means
 from shelfrank.operators.chi_square import best_buckets, nonzero_entries
 from shelfrank.operators.running import totals_from_top
 from shelfrank.operators.thresholds import best_thresholds, scores_by_threshold
-from shelfrank.plans import features, search
+from shelfrank.plans import features, search, vocabulary
 from shelfrank.runtime import stage
 from tests.support.expectations import assert_as_expected
 
@@ -56,6 +56,12 @@ def test_a_product_with_too_much_text_is_counted_row_by_row(spark, mixed_folder,
     assert_as_expected(job, job(spark, mixed_folder).toArrow(), mixed_folder)
 
 
+@pytest.mark.parametrize("job", [vocabulary.word_tfidf_unit, vocabulary.word_grade_chi_square])
+def test_results_hold_when_a_large_bag_is_divided(spark, mixed_folder, monkeypatch, job):
+    monkeypatch.setattr(catalog, "WORDS_PER_BAG_PART", 2)
+    assert_as_expected(job, job(spark, mixed_folder).toArrow(), mixed_folder)
+
+
 def test_running_totals_equal_one_window_over_the_group(spark):
     rows = spark.range(500).selectExpr("id", "id % 2 AS side", "id div 3 AS score", "id div 30 AS band")
     banded = totals_from_top(rows, ["side"], "score", {"total": "id"})
