@@ -147,10 +147,11 @@ def _varied_windows(symbols: Column, characters: CharacterClass, offset: Column)
     max_load = round((math.log2(window) - characters.min_bits) * window * _STEPS)
 
     def step(state: Column, at: Column) -> Column:
-        entering, leaving = symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(-1))
-        change = gains[state.counts[entering]] - F.when(leaving >= 0, gains[state.counts[leaving] - 1]).otherwise(0)
-        load = state.load + F.when(entering != leaving, change).otherwise(0)
-        counts = F.transform(state.counts, lambda n, of: n + (of == entering).cast("int") - (of == leaving).cast("int"))
+        entering, leaving = symbols[at], F.get(symbols, at - window)
+        change = gains[state.counts[entering]] - F.zeroifnull(gains[state.counts[leaving] - 1])
+        load = state.load + F.when(entering == leaving, 0).otherwise(change)
+        without = F.when(leaving.isNull(), state.counts).otherwise(_changed(state.counts, leaving, -1))
+        counts = F.when(entering == leaving, state.counts).otherwise(let(without, lambda c: _changed(c, entering, 1)))
         end = offset + at + 1
         spans = F.when((at >= window - 1) & (load <= max_load), _joined(state.spans, end - window, end))
         return _struct(counts=counts, load=load, spans=spans.otherwise(state.spans))
@@ -160,6 +161,11 @@ def _varied_windows(symbols: Column, characters: CharacterClass, offset: Column)
     return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, lambda state: state.spans)
 
 
+def _changed(counts: Column, symbol: Column, by: int) -> Column:
+    before, after = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, F.size(counts))
+    return F.concat(before, F.array(counts[symbol] + by), after)
+
+
 def _joined(spans: Column, start: Column, end: Column) -> Column:
     """Append a span, or lengthen the last one if the two touch."""
     last = F.get(spans, F.size(spans) - 1)

@@ -1,4 +1,4 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables and the columns that the jobs read from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from shelfrank.operators.skew import sized_join, spread
 from shelfrank.runtime import stage
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "conversations": "conv_id long, turn long, role string, text string",
+COLUMNS = {
+    "documents": ["doc_id", "text", "lang", "source", "n_chars"],
+    "labels": ["doc_id", "quality", "toxic"],
+    "embeddings": ["vec_id", "embedding", "label"],
+    "conversations": ["conv_id", "turn", "role", "text"],
 }
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files. Further columns come along."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    if missing := [column for column in COLUMNS[name] if column not in table.columns]:
+        raise ValueError(f"The table {name} lacks the columns {missing}.")
+    return table
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that some label calls good and none calls poor or toxic."""
+    """``doc_id`` and ``text`` of the documents that some label calls good and none calls poor or toxic."""
     is_trusted = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
     verdicts = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg(is_trusted.alias("is_trusted"))
-    documents = spread(read_corpus_table(spark, folder, "documents"))
+    documents = spread(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
     return sized_join(documents, stage(verdicts.where("is_trusted").select("doc_id")), ["doc_id"], spread_by="text")

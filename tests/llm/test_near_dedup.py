@@ -65,7 +65,8 @@ def test_exactly_one_row_of_a_class_stays(spark, first):
     docs = with_clashes(documents(spark, ROWS + ROWS[:9]), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((r.doc_id, r.text, r.kept) for r in kept.collect()) == Counter((*ROWS[n], "kept") for n in set(first))
+    found = Counter((row.doc_id, row.text, row.kept) for row in kept.collect())
+    assert found == Counter((*ROWS[n], "kept") for n in set(first))
 
 
 def test_an_empty_table(spark):

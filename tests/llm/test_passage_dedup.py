@@ -52,7 +52,8 @@ def expected_cuts(rows, window: int):
 @given(st.lists(st.lists(st.sampled_from(b"\0ab\xff"), max_size=40).map(bytes), max_size=5))
 def test_suffix_arrays_equal_sorted_suffixes(texts):
     bounds = list(accumulate(map(len, texts), initial=0))
-    expected = [start + i for text, start in zip(texts, bounds) for i in sorted(range(len(text)), key=lambda i: text[i:])]
+    suffixes = sorted((start, text[i:], start + i) for text, start in zip(texts, bounds) for i in range(len(text)))
+    expected = [position for *_, position in suffixes]
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), np.array(bounds)).tolist() == expected
 
 

@@ -28,7 +28,8 @@ def stages(spark, sample_folder, tmp_path_factory):
         LONG: " ".join(word for text in dict.fromkeys(row["text"] for row in clean) for word in words(text)[::-2]),
         None: " ".join(words(original["text"])[::-1]),
     }
-    rows = [tuple(row.values()) for row in [*sample, original]] + [(*item, None, None, None) for item in planted.items()]
+    rows = [tuple(row.values()) for row in [*sample, original]]
+    rows += [(*item, None, None, None) for item in planted.items()]
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "kept", "size", "n_lines", "offset")
     docs.coalesce(1).write.parquet(str(folder / "documents.parquet"))
     pq.write_table(labels, folder / "labels.parquet")
