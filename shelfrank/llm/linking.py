@@ -2,7 +2,7 @@
 
 Every member of a bucket is compared with one hub, and the links found are united. That settles a group of near
 copies with one comparison each. Members of a bucket that are still in different components are then compared too,
-unless their distances to the hub rule a link out. So the components are those that comparing everything would give.
+unless an exact bound rules a link out. So the components are those that comparing everything would give.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,7 @@ from shelfrank.runtime import stage
 
 MEMBERS_PER_SALT = 256
 
+_SKETCH = [f"word_{number}" for number in range(16)]
 _ROUNDING = 1e-9
 
 
@@ -29,7 +30,7 @@ def similar_components(
     """The forest ``(node, root)`` of nodes that share a band key and have a Jaccard similarity of ``threshold``.
 
     ``bands`` is a staged table ``(node, key)`` with one node per distinct text. ``texts_of`` turns a staged table
-    of nodes into ``(node, text)``, and ``elements`` turns a text into an array without repeats.
+    of nodes into ``(node, text)``, and ``elements`` turns a text into an array of distinct 64-bit hashes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -49,9 +50,11 @@ def similar_components(
         forest = union_find(to_hubs.where(is_link))
 
         members = spokes.join(to_hubs, ["a", "b"]).select("key", F.col("a").alias("node"), "similarity")
-        open_pairs = store(_open_pairs(stage(with_root(members, forest)), 1 - threshold))
-        if open_pairs.isEmpty():
+        unsettled = _in_divided_buckets(stage(with_root(members, forest)))
+        if unsettled.isEmpty():
             return forest
+        sketches = stage(_sketches(texts.join(unsettled.select("node"), "node", "left_semi"), elements))
+        open_pairs = store(_open_pairs(stage(unsettled.join(sketches, "node")), threshold))
         links = store(_measured(open_pairs, texts, elements)).where(is_link).selectExpr("root_a as a", "root_b as b")
         return forest if links.isEmpty() else merged(forest, union_find(links))
 
@@ -73,26 +76,40 @@ def _measured(pairs: DataFrame, texts: DataFrame, elements: Callable[[Column], C
     return sets.select(*pairs.columns, similarity.alias("similarity"))
 
 
-def _open_pairs(members: DataFrame, radius: float) -> DataFrame:
-    """The pairs of a bucket that could still join two components.
-
-    One of the two must be a stray, outside the bucket's largest component. Jaccard distance is a metric, so their
-    distances to the hub differ by ``radius`` at most. Large buckets are salted, and only their strays are copied.
-    """
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several components. Those outside the largest one are strays."""
     parts = members.groupBy("key", "root").count()
-    divided = parts.groupBy("key").agg(
+    buckets = parts.groupBy("key").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"),
         F.ceil(F.sum("count") / MEMBERS_PER_SALT).alias("n_salts"),
         F.count("*").alias("n_parts"),
     )
-    members = stage(members.join(stage(divided.where(F.col("n_parts") > 1)), "key"))
-    members = members.withColumn("is_stray", F.col("root") != F.col("largest"))
+    divided = members.join(stage(buckets.where(F.col("n_parts") > 1)), "key")
+    return stage(divided.withColumn("is_stray", F.col("root") != F.col("largest")).drop("largest", "n_parts"))
+
+
+def _sketches(texts: DataFrame, elements: Callable[[Column], Column]) -> DataFrame:
+    """The ``size`` of each set, and a bitmap in which each element flips one bit (Sandes et al., 2020)."""
+    each = texts.select("node", F.explode(elements(F.col("text"))).alias("element"))
+    word, bit = F.pmod(F.shiftright("element", 6), F.lit(len(_SKETCH))), F.expr("shiftleft(1L, int(element & 63))")
+    flips = (F.zeroifnull(F.bit_xor(F.when(word == number, bit))).alias(name) for number, name in enumerate(_SKETCH))
+    return each.groupBy("node").agg(F.count("*").alias("size"), *flips)
+
+
+def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a stray and another member of its bucket that could still join two components.
+
+    Jaccard distance is a metric, so the distances of two linked sets to the hub are close. Their sketches also differ
+    in no more bits than the sets do in elements. Large buckets are salted, and only their strays are copied.
+    """
     strays = members.where("is_stray").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     others = members.withColumn("salt", F.pmod(F.xxhash64("node"), "n_salts"))
-    met = partitioned(strays, "key", "salt").alias("one").join(others.alias("other"), ["key", "salt"])
+    met = strays.alias("one").join(others.alias("other"), ["key", "salt"])
+    bits_apart = sum(F.expr(f"bit_count(one.{name} ^ other.{name})") for name in _SKETCH)
     possible = met.where(
         (F.col("one.root") != F.col("other.root"))
         & (~F.col("other.is_stray") | (F.col("one.node") < F.col("other.node")))
-        & (F.abs(F.col("one.similarity") - F.col("other.similarity")) <= radius + _ROUNDING)
+        & (F.abs(F.col("one.similarity") - F.col("other.similarity")) <= 1 - threshold + _ROUNDING)
+        & (bits_apart / (F.col("one.size") + F.col("other.size")) <= (1 - threshold) / (1 + threshold) + _ROUNDING)
     )
     return possible.selectExpr("one.node a", "other.node b", "one.root root_a", "other.root root_b").distinct()

@@ -35,10 +35,14 @@ def test_scratch_tables_leave_no_files_and_no_settings_behind(spark):
     assert spark.conf.getAll == settings
 
 
+def _hashed_words(text):
+    return F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+
+
 def _components_of(spark, sets: list[set], keys: list[list[int]]) -> list[int]:
     texts = spark.createDataFrame([(n, " ".join(map(str, s))) for n, s in enumerate(sets)], "node long, text string")
     bands = spark.createDataFrame([(n, key) for n, own in enumerate(keys) for key in own], "node long, key long")
-    forest = linking.similar_components(bands, lambda nodes: texts, lambda text: F.split(text, " "), 0.8)
+    forest = linking.similar_components(bands, lambda nodes: texts, _hashed_words, 0.8)
     roots = dict(forest.select("node", "root").collect())
     return [roots.get(node, node) for node in range(len(sets))]
 
@@ -70,3 +74,10 @@ def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, monkeypat
     sets = [{*range(40), 1000 + copy} for copy in range(600)]
     assert set(_components_of(spark, sets, [[1, 2, 3]] * 600)) == {0}
     assert sum(counts) == 599
+
+
+def test_texts_from_one_template_that_match_nothing_are_not_compared_pairwise(spark, monkeypatch):
+    counts = _count_comparisons(monkeypatch)
+    sets = [{*range(40), *range(1000 + 10 * copy, 1010 + 10 * copy)} for copy in range(600)]
+    assert _components_of(spark, sets, [[1, 2, 3]] * 600) == list(range(600))
+    assert sum(counts) < 700
