@@ -51,14 +51,22 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return _rewritten(boxed(docs, *document_key()).join(survivors.hint("shuffle_hash"), DOCUMENT_KEY, "left"))
 
 
-def shingles(line: Column, size: int, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
-    """The distinct hashes of a line's runs of ``size`` characters. In UTF-32, a run is cut in constant time."""
+def shingles(line: Column, size: int) -> Column:
+    """The distinct 64-bit hashes of a line's runs of ``size`` characters."""
+    return _hashed_runs(F.encode(line, "UTF-32"), 4, size, F.xxhash64)
 
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - 4 * size + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: hashed(F.substring(wide, start, 4 * size)))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+def _hashed_runs(encoded: Column, unit: int, size: int, hashed: Callable[[Column], Column]) -> Column:
+    """The distinct hashes of all runs of ``size`` units. Bytes are cut in constant time, which strings are not.
+
+    No null can occur. Saying so lets Spark sort the hashes as plain numbers, which is several times faster.
+    """
+
+    def hashes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - unit * size + 1, F.lit(1)), F.lit(unit))
+        return F.transform(starts, lambda start: F.coalesce(hashed(F.substring(data, start, unit * size)), F.lit(0)))
+
+    return F.array_distinct(F.coalesce(let(encoded, hashes), F.array()))
 
 
 def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -70,23 +78,28 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     could match both short and long ones gets both kinds.
     """
     marks = F.array(*(F.lit(band * _RING // matching.n_bands).cast("long") for band in range(matching.n_bands)))
-    hashes = F.col("hashes")
+    unsorted, hashes = _hashed_runs(F.encode("text", "UTF-16LE"), 2, matching.shingle_chars, F.crc32), F.col("hashes")
     full, half = F.lit(matching.band_size), F.lit((matching.band_size + 1) // 2)
-    sizes = (
-        F.when(F.size(hashes) * matching.threshold >= SHORT_LINE_SHINGLES, F.array(full))
-        .when(F.size(hashes) >= SHORT_LINE_SHINGLES, F.array(full, half))
-        .otherwise(F.array(half))
-    )
-    signed = lines.withColumn("hashes", F.sort_array(shingles(F.col("text"), matching.shingle_chars, F.crc32)))
-    rings = signed.select(
+    rings = lines.select("node", F.sort_array(unsorted).alias("hashes")).select(
         "node",
+        F.size(hashes).alias("n_shingles"),
         F.sort_array(F.concat(hashes, marks)).alias("marked"),
         F.concat(hashes, F.slice(hashes, 1, full)).alias("ring"),
-        "hashes",
     )
-    bands = rings.select("*", F.explode(sizes).alias("size")).select("*", F.posexplode(marks).alias("band", "mark"))
-    start = F.array_position("marked", F.col("mark")) - F.col("band")
-    return bands.select("node", F.xxhash64(F.slice("ring", start, F.col("size"))).alias("key"))
+    n_shingles, start = F.col("n_shingles"), F.col("start")
+    sizes = (
+        F.when(n_shingles * matching.threshold >= SHORT_LINE_SHINGLES, F.array(full))
+        .when(n_shingles >= SHORT_LINE_SHINGLES, F.array(full, half))
+        .otherwise(F.array(half))
+    )
+    bands = (
+        rings.withColumn("size", F.explode(sizes))
+        .select("*", F.posexplode(marks).alias("band", "mark"))
+        .withColumn("start", F.explode(F.array(F.array_position("marked", F.col("mark")).cast("int") - F.col("band"))))
+    )
+    # Without a hash before the next mark, a band would repeat the key of the next one.
+    is_own = (start <= n_shingles) & (F.get("ring", start - 1) < F.col("mark") + _RING / matching.n_bands)
+    return bands.where(is_own).select("node", F.xxhash64(F.slice("ring", start, "size")).alias("key"))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import merged, union_find, with_root
 from shelfrank.llm.scratch import scratch_tables
-from shelfrank.operators.skew import partitioned, sized_join
+from shelfrank.operators.skew import sized_join
 from shelfrank.runtime import stage
 
 MEMBERS_PER_SALT = 256
@@ -35,12 +35,11 @@ def similar_components(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     with scratch_tables(bands.sparkSession) as store:
-        buckets = bands.groupBy("key").agg(F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("shared"))
-        shared = store(buckets.where("shared").select("key", "size"))
+        shared = store(bands.groupBy("key").count().where(F.col("count") > 1))
         candidates = store(
             sized_join(bands, shared, ["key"], spread_by="node")
             .groupBy("node")
-            .agg(F.collect_set("key").alias("keys"), F.sum("size").alias("n_collisions"))
+            .agg(F.collect_set("key").alias("keys"), F.sum("count").alias("n_collisions"))
         )
         texts = store(texts_of(candidates.select("node")))
         is_link = F.col("similarity") >= threshold
