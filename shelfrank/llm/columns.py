@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but white space."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of ``pattern``."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

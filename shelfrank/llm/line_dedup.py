@@ -1,31 +1,15 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only."""
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. By default, built-in functions only."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import DOCUMENT_KEY, WORD, boxed, document_key, let, unboxed
+from shelfrank.llm.columns import DOCUMENT_KEY, boxed, document_key, has_word, unboxed
+from shelfrank.llm.line_signatures import LineMatching
 from shelfrank.llm.linking import similar_components
 from shelfrank.llm.scratch import scratch_tables
 from shelfrank.operators.skew import sized_join, spread
 from shelfrank.runtime import stage
 
-SHORT_LINE_SHINGLES = 32
-
-_RING = 2**32
-
-
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as copies, and how they are found. The defaults find 99% of pairs at the threshold."""
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    n_bands: int = 16
-    band_size: int = 6
-
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Keep of each component of similar lines only the first, by ``doc_id`` and place in the text.
@@ -41,9 +25,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(docs))
         forest = similar_components(
-            store(band_keys(spread(lines), matching)),
+            matching.bands(spread(lines), store),
             lambda nodes: sized_join(lines.select("node", "text"), nodes, ["node"], spread_by="node"),
-            lambda line: shingles(line, matching.shingle_chars),
+            matching.shingles,
             matching.threshold,
         )
         places = _first_of_components(lines.select("node", "place"), forest).select("place.*")
@@ -51,63 +35,12 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return _rewritten(boxed(docs, *document_key()).join(survivors.hint("shuffle_hash"), DOCUMENT_KEY, "left"))
 
 
-def shingles(line: Column, size: int) -> Column:
-    """The distinct 64-bit hashes of a line's runs of ``size`` characters."""
-    return _hashed_runs(F.encode(line, "UTF-32"), 4, size, F.xxhash64)
-
-
-def _hashed_runs(encoded: Column, unit: int, size: int, hashed: Callable[[Column], Column]) -> Column:
-    """The distinct hashes of all runs of ``size`` units. Bytes are cut in constant time, which strings are not.
-
-    No null can occur. Saying so lets Spark sort the hashes as plain numbers, which is several times faster.
-    """
-
-    def hashes(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - unit * size + 1, F.lit(1)), F.lit(unit))
-        return F.transform(starts, lambda start: F.coalesce(hashed(F.substring(data, start, unit * size)), F.lit(0)))
-
-    return F.array_distinct(F.coalesce(let(encoded, hashes), F.array()))
-
-
-def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(node, key)`` for each band of the MinHash signature of each ``text``.
-
-    Shingles are hashed once, onto a ring. Each band reads the ring from a mark of its own and takes the
-    ``band_size`` smallest hashes from there, on which two lines of similarity ``s`` agree with a chance of about
-    ``s ** band_size``. Short lines have too few shingles for that and use bands of half the size. A line that
-    could match both short and long ones gets both kinds.
-    """
-    marks = F.array(*(F.lit(band * _RING // matching.n_bands).cast("long") for band in range(matching.n_bands)))
-    unsorted, hashes = _hashed_runs(F.encode("text", "UTF-16LE"), 2, matching.shingle_chars, F.crc32), F.col("hashes")
-    full, half = F.lit(matching.band_size), F.lit((matching.band_size + 1) // 2)
-    rings = lines.select("node", F.sort_array(unsorted).alias("hashes")).select(
-        "node",
-        F.size(hashes).alias("n_shingles"),
-        F.sort_array(F.concat(hashes, marks)).alias("marked"),
-        F.concat(hashes, F.slice(hashes, 1, full)).alias("ring"),
-    )
-    n_shingles, start = F.col("n_shingles"), F.col("start")
-    sizes = (
-        F.when(n_shingles * matching.threshold >= SHORT_LINE_SHINGLES, F.array(full))
-        .when(n_shingles >= SHORT_LINE_SHINGLES, F.array(full, half))
-        .otherwise(F.array(half))
-    )
-    bands = (
-        rings.withColumn("size", F.explode(sizes))
-        .select("*", F.posexplode(marks).alias("band", "mark"))
-        .withColumn("start", F.explode(F.array(F.array_position("marked", F.col("mark")).cast("int") - F.col("band"))))
-    )
-    # Without a hash before the next mark, a band would repeat the key of the next one.
-    is_own = (start <= n_shingles) & (F.get("ring", start - 1) < F.col("mark") + _RING / matching.n_bands)
-    return bands.where(is_own).select("node", F.xxhash64(F.slice("ring", start, "size")).alias("key"))
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each different line as ``text``, with its first ``place`` and a ``node`` number."""
     keyed = docs.select(*document_key(), "text")
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     return (
-        lines.where(F.col("text").rlike(WORD))
+        lines.where(has_word(F.col("text")))
         .groupBy("text")
         .agg(F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("place"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -125,7 +58,7 @@ def _first_of_components(lines: DataFrame, forest: DataFrame) -> DataFrame:
 def _rewritten(docs: DataFrame) -> DataFrame:
     """Keep the ``survivors`` and the blank lines of each boxed document."""
     lines, survivors = F.col("lines"), F.coalesce("survivors", F.array())
-    blanks = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~line.rlike(WORD), line_no)))
+    blanks = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~has_word(line), line_no)))
     docs = docs.withColumn("lines", F.split("row.text", "\n")).withColumn("blanks", blanks)
     kept = F.transform(F.sort_array(F.concat(survivors, "blanks")), lambda line_no: lines[line_no])
     n_lines = F.zeroifnull(F.array_size(lines) - F.array_size("blanks")).cast("long")

@@ -6,11 +6,13 @@ unless an exact bound rules a link out. So the components are those that compari
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import merged, union_find, with_root
+from shelfrank.llm.key_counts import repeated_keys
 from shelfrank.llm.scratch import scratch_tables
 from shelfrank.operators.skew import sized_join
 from shelfrank.runtime import stage
@@ -21,23 +23,40 @@ _SKETCH = [f"word_{number}" for number in range(16)]
 _ROUNDING = 1e-9
 
 
+class Bands(NamedTuple):
+    """The ``(node, key)`` of every band, with one node per distinct text, and the ``(key, count)`` of shared keys."""
+
+    members: DataFrame
+    shared: DataFrame
+
+    @classmethod
+    def of_rows(cls, staged: DataFrame) -> "Bands":
+        """From one row per band, by built-in functions."""
+        return cls(staged, staged.groupBy("key").count().where(F.col("count") > 1))
+
+    @classmethod
+    def of_arrays(cls, staged: DataFrame) -> "Bands":
+        """From an array of ``keys`` per node, counted by numpy."""
+        return cls(staged.select("node", F.explode("keys").alias("key")), repeated_keys(staged))
+
+
 def similar_components(
-    bands: DataFrame,
+    bands: Bands,
     texts_of: Callable[[DataFrame], DataFrame],
     elements: Callable[[Column], Column],
     threshold: float,
 ) -> DataFrame:
     """The forest ``(node, root)`` of nodes that share a band key and have a Jaccard similarity of ``threshold``.
 
-    ``bands`` is a staged table ``(node, key)`` with one node per distinct text. ``texts_of`` turns a staged table
-    of nodes into ``(node, text)``, and ``elements`` turns a text into an array of distinct 64-bit hashes.
+    ``texts_of`` turns a staged table of nodes into ``(node, text)``, and ``elements`` turns a text into an array of
+    distinct hashes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    with scratch_tables(bands.sparkSession) as store:
-        shared = store(bands.groupBy("key").count().where(F.col("count") > 1))
+    with scratch_tables(bands.members.sparkSession) as store:
+        shared = store(bands.shared)
         candidates = store(
-            sized_join(bands, shared, ["key"], spread_by="node")
+            sized_join(bands.members, shared, ["key"], spread_by="node")
             .groupBy("node")
             .agg(F.collect_set("key").alias("keys"), F.sum("count").alias("n_collisions"))
         )

@@ -12,7 +12,7 @@ from shelfrank.llm.bag_minhash import signatures, word_shingles
 from shelfrank.llm.batches import ranges, scramble, slices_by_size
 from shelfrank.llm.columns import DOCUMENT_KEY, boxed, document_key, unboxed, whole_text
 from shelfrank.llm.components import with_root
-from shelfrank.llm.linking import similar_components
+from shelfrank.llm.linking import Bands, similar_components
 from shelfrank.llm.scratch import scratch_tables
 from shelfrank.operators.skew import sized_join
 from shelfrank.runtime import stage
@@ -68,7 +68,7 @@ def _classes(docs: DataFrame, matching: DocumentMatching) -> DataFrame:
             wanted = stage(distinct.join(nodes, "node").select("node", "first.doc_order", "first.doc_hash"))
             return sized_join(keyed, wanted, DOCUMENT_KEY, spread_by="doc_hash").select("node", "text").distinct()
 
-        bands = distinct.select("node", F.explode("keys").alias("key"))
+        bands = Bands.of_arrays(distinct)
         forest = similar_components(bands, texts_of, lambda text: _occurrences(text, matching), matching.threshold)
         rooted = stage(with_root(distinct.drop("keys"), forest))
         classes = stage(rooted.groupBy("root").agg(F.min("first").alias("head"), F.sum("n_copies").alias("class_size")))

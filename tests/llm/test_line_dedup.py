@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm.line_dedup import LineMatching, band_keys, dedup_lines
+from shelfrank.llm.line_dedup import dedup_lines
+from shelfrank.llm.line_signatures import LineMatching, VectorizedLineMatching
 from tests.llm.support import components, documents, edited, overlap, prose, runs_python, with_clashes, words
 
 LINE, LONG = prose(1, 40), prose(2, 8_000)
@@ -25,6 +26,11 @@ ROWS = [
 ]
 
 
+@pytest.fixture(params=[LineMatching, VectorizedLineMatching])
+def matching(request) -> LineMatching:
+    return request.param()
+
+
 def _shingles(line: str) -> Counter:
     size = LineMatching.shingle_chars
     return Counter({line[start : start + size] for start in range(max(len(line) - size + 1, 1))})
@@ -40,9 +46,9 @@ def _expected(rows):
         yield doc_id, text and "\n".join(kept), sum(bool(words(line)) for line in own), len(own) - len(kept)
 
 
-def test_one_line_of_each_component_stays(spark):
+def test_one_line_of_each_component_stays(spark, matching):
     docs = with_clashes(documents(spark, [*ROWS, ROWS[0]]), "N_Lines", "lines", "survivors")
-    result = dedup_lines(docs)
+    result = dedup_lines(docs, matching)
     rows, expected = result.collect(), list(_expected(ROWS))
     assert Counter((r.doc_id, r.text, r.n_lines, r.n_removed_lines) for r in rows) == Counter([*expected, expected[0]])
     assert expected[1][1] == DRIFTING[8] and overlap(_shingles(DRIFTING[0]), _shingles(DRIFTING[8])) < 0.8
@@ -50,16 +56,16 @@ def test_one_line_of_each_component_stays(spark):
     assert not runs_python(result)
 
 
-def test_an_empty_table(spark):
-    assert dedup_lines(documents(spark, [])).count() == 0
+def test_an_empty_table(spark, matching):
+    assert dedup_lines(documents(spark, []), matching).count() == 0
 
 
 @pytest.mark.parametrize("n_shingles", [9, 36, 360])
-def test_bands_find_pairs_right_at_the_threshold(spark, n_shingles):
+def test_bands_find_pairs_right_at_the_threshold(spark, matching, n_shingles):
     length, shift = n_shingles + LineMatching.shingle_chars - 1, n_shingles // 9
     texts = [prose(pair, 120) for pair in range(500)]
     rows = [(2 * pair + side, text[side * shift :][:length]) for pair, text in enumerate(texts) for side in (0, 1)]
-    bands = band_keys(spark.createDataFrame(rows, "node long, text string"), LineMatching())
+    bands = matching.bands(spark.createDataFrame(rows, "node long, text string"), store=lambda frame: frame).members
     met = bands.groupBy(F.expr("node div 2 as pair"), "key").agg(F.count_distinct("node").alias("n")).where("n = 2")
     assert met.select("pair").distinct().count() >= 0.97 * len(texts)
-    assert not runs_python(bands)
+    assert runs_python(bands) == isinstance(matching, VectorizedLineMatching)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import linking
 from shelfrank.llm.components import union_find
+from shelfrank.llm.key_counts import repeated_keys
 from shelfrank.llm.numbering import numbered
 from shelfrank.llm.scratch import scratch_tables
 from tests.llm.support import components
@@ -35,6 +36,12 @@ def test_scratch_tables_leave_no_files_and_no_settings_behind(spark):
     assert spark.conf.getAll == settings
 
 
+def test_repeated_keys_are_counted_across_batches_and_ranges(spark):
+    lists = spark.range(30_000, numPartitions=2).selectExpr("array(xxhash64(id % 29000), xxhash64(-1)) as keys")
+    expected = lists.select(F.explode("keys")).groupBy("col").count().where("count > 1")
+    assert dict(repeated_keys(lists).collect()) == dict(expected.collect())
+
+
 def _hashed_words(text):
     return F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
 
@@ -42,7 +49,7 @@ def _hashed_words(text):
 def _components_of(spark, sets: list[set], keys: list[list[int]]) -> list[int]:
     texts = spark.createDataFrame([(n, " ".join(map(str, s))) for n, s in enumerate(sets)], "node long, text string")
     bands = spark.createDataFrame([(n, key) for n, own in enumerate(keys) for key in own], "node long, key long")
-    forest = linking.similar_components(bands, lambda nodes: texts, _hashed_words, 0.8)
+    forest = linking.similar_components(linking.Bands.of_rows(bands), lambda nodes: texts, _hashed_words, 0.8)
     roots = dict(forest.select("node", "root").collect())
     return [roots.get(node, node) for node in range(len(sets))]
 
