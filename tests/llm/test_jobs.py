@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.llm import jobs, jobs_sql
+from shelfrank.llm.__main__ import JOBS, main
 from shelfrank.runtime import concurrently
 from tests.llm.support import words
 from tests.llm.test_mixing import expected_targets
@@ -24,8 +25,7 @@ def results(spark, sample_folder):
     def rows_of(job):
         return job(spark, str(sample_folder)).collect()
 
-    every = [job for name, job in vars(jobs).items() if name.endswith("_report")] + [jobs.shard_documents]
-    return dict(zip(every, concurrently(spark, [partial(rows_of, job) for job in every])))
+    return dict(zip(JOBS.values(), concurrently(spark, [partial(rows_of, job) for job in JOBS.values()])))
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,8 @@ def test_pieces_and_their_checksums(results, texts):
 def test_quality_counts(results, texts):
     found = {row.doc_id: counts_of(row) for row in results[jobs.quality_report]}
     assert found == {doc_id: expected_counts(text) for doc_id, text in texts.items()}
+
+
+def test_the_command_line_stores_shards_and_their_listing(spark, sample_folder, tmp_path, texts):
+    main(["shard_documents", "--tables", str(sample_folder), "--output", str(tmp_path)])
+    assert [len(pq.read_table(tmp_path / name)) for name in ("shards", "shard_documents")] == [len(texts)] * 2
