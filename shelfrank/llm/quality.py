@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import constant
-from shelfrank.llm.columns import WORD, boxed, let, matches, unboxed, whole_text
+from shelfrank.llm.columns import boxed, has_word, let, unboxed, whole_text
 from shelfrank.runtime import stage
 
 MIN_WORDS = 10
@@ -14,8 +14,6 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WORDS = 5
 SYMBOL = r"[#*$%&|<>]"
 
-# Runs of ASCII punctuation are tokens of their own, so that markup shows whichever word it clings to.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Log ratios are rounded to this many steps per nat; whole numbers add up to the same score in any order.
 _STEPS = 1000
 
@@ -27,19 +25,23 @@ class QualityModel:
     log_ratios: tuple[int, ...]
 
     @classmethod
-    def fit(cls, raw: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 16, prior: float = 5.0) -> "QualityModel":
-        """Count the n-grams of every ``text`` of both tables. Only the ``n_buckets`` ratios are collected.
+    def fit(cls, raw: DataFrame, trusted: DataFrame, hash_bits: int = 16, prior: float = 5.0) -> "QualityModel":
+        """Count the n-grams of every ``text`` of both tables. Only the ``2 ** hash_bits`` ratios are collected.
 
         Each bucket gets ``prior`` extra trusted counts, and raw ones in the same proportion, so that the ratios of
         rare n-grams stay near 1. Without trusted or raw n-grams, every ratio is 1.
         """
         raw_texts = raw.select("text", F.lit(0).alias("is_trusted"))
         texts = raw_texts.unionByName(trusted.select("text", F.lit(1).alias("is_trusted")))
-        grams = texts.select("is_trusted", F.explode(_gram_hashes(whole_text())).alias("gram"))
+        n_buckets = 1 << hash_bits
+        listed = texts.select("is_trusted", F.explode(F.array(_tokens(whole_text()))).alias("tokens"))
+        tokens = listed.select("*", F.posexplode("tokens").alias("place", "token"))
+        own, following = (_bucket(token, n_buckets) for token in (F.col("token"), F.get("tokens", F.col("place") + 1)))
+        grams = tokens.select("is_trusted", F.explode(F.array(own, _pair_bucket(own, following))).alias("bucket"))
         counts = stage(
-            grams.groupBy(F.pmod("gram", F.lit(n_buckets)).alias("bucket")).agg(
-                F.sum("is_trusted").alias("n_trusted"), (F.count("*") - F.sum("is_trusted")).alias("n_raw")
-            )
+            grams.where(F.col("bucket").isNotNull())
+            .groupBy("bucket")
+            .agg(F.sum("is_trusted").alias("n_trusted"), (F.count("*") - F.sum("is_trusted")).alias("n_raw"))
         )
         all_trusted, all_raw = counts.agg(F.sum("n_trusted"), F.sum("n_raw")).first()
         if not all_trusted or not all_raw:
@@ -48,15 +50,18 @@ class QualityModel:
         seen = dict(counts.select("bucket", F.round(F.log(ratio) * _STEPS).cast("long")).collect())
         return cls(tuple(seen.get(bucket, 0) for bucket in range(n_buckets)))
 
-    def score(self, text: Column) -> Column:
-        """The log-likelihood ratio of a text in nats per n-gram, or 0 if it has none."""
-        ratios, n_buckets = constant(self.log_ratios, "array<long>"), F.lit(len(self.log_ratios))
+    def score(self, tokens: Column) -> Column:
+        """The log-likelihood ratio of one or more tokens, in nats per n-gram."""
+        ratios = constant(self.log_ratios, "array<long>")
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0).cast("long"), lambda sum_, gram: sum_ + ratios[F.pmod(gram, n_buckets)])
-            return total / F.greatest(F.size(grams), F.lit(1)) / _STEPS
+        def mean(buckets: Column) -> Column:
+            n_pairs = F.size(buckets) - 1
+            firsts, seconds = F.slice(buckets, 1, n_pairs), F.slice(buckets, 2, n_pairs)
+            gains = F.zip_with(firsts, seconds, lambda a, b: ratios[b] + ratios[_pair_bucket(a, b)])
+            total = F.aggregate(gains, ratios[buckets[0]], lambda so_far, gain: so_far + gain)
+            return total / (2 * n_pairs + 1) / _STEPS
 
-        return let(_gram_hashes(text), mean)
+        return let(F.transform(tokens, lambda token: _bucket(token, len(self.log_ratios))), mean)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.25) -> DataFrame:
@@ -72,7 +77,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.25
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = boxed(docs, whole_text().alias("text")).withColumns(
-        {"words": matches(text, WORD), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
+        {"words": _words(text), "tokens": _tokens(text), "lines": F.filter(F.split(text, "\n"), has_word)}
     )
     counts = {
         "n_words": F.size(words),
@@ -81,7 +86,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.25
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    measures = F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), model.score(text).alias("score"))
+    rated = F.when(F.size("tokens") > 0, model.score(F.col("tokens"))).otherwise(0.0).alias("score")
+    measures = F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), rated)
     # A generator stops Spark from copying these expressions into a caller's filter, and computing them again there.
     measured = parts.withColumn("windows", _window_hashes(words)).select("row", F.inline(F.array(measures)))
     n_words, score = F.col("n_words"), F.col("score")
@@ -89,13 +95,24 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.25
     return unboxed(measured, *counts, base_failed=failed, kept=~failed & (score >= min_score), score=score)
 
 
-def _gram_hashes(text: Column) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        n_pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
-        firsts, seconds = F.slice(unigrams, 1, n_pairs), F.slice(unigrams, 2, n_pairs)
-        return F.concat(unigrams, F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, 7).bitwiseXOR(b)))
+def _words(text: Column) -> Column:
+    """Splitting at single spaces is several times faster than matching each word."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.hash(token)), with_bigrams)
+
+def _tokens(text: Column) -> Column:
+    """Words, with runs of ASCII punctuation as tokens of their own, so that markup shows wherever it clings."""
+    return _words(F.regexp_replace(text, r"\p{Punct}+", " $0 "))
+
+
+def _bucket(token: Column, n_buckets: int) -> Column:
+    return F.crc32(token).bitwiseAND(n_buckets - 1).cast("int")
+
+
+def _pair_bucket(first: Column, second: Column) -> Column:
+    return F.shiftright(first, 1).bitwiseXOR(second)
 
 
 def _window_hashes(words: Column) -> Column:
