@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import flat_bytes, slices_by_size
 from shelfrank.llm.columns import DOCUMENT_KEY, boxed, document_key, let, unboxed, whole_text
+from shelfrank.llm.key_counts import repeated_keys
 from shelfrank.llm.scratch import Store, scratch_tables
 from shelfrank.llm.windows import Runs, anchored_runs, first_occurrences
 from shelfrank.operators.skew import partitioned, sized_join
@@ -25,10 +26,11 @@ MAX_WINDOW = 4096
 MAX_INDEX_BYTES = 8192
 PIECE_BYTES = 1 << 18
 
-_HASHED_AT_ONCE = 1 << 15
+_HASHED_AT_ONCE = 1 << 16
 _INDEXED_AT_ONCE = 1 << 18
 _PLACE = [*DOCUMENT_KEY, "offset"]
-_RUNS = "doc_order long, doc_hash long, offset long, start long, n_windows long"
+_PLACE_SCHEMA = "doc_order long, doc_hash long, offset long"
+_RUN = ["key", "start", "n_windows", "n_anchors"]
 
 
 def dedup_passages(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -77,7 +79,11 @@ def _repeat_steps(pieces: DataFrame, window: int, anchors: Sequence[int], store:
     """
     suspects = _suspects(pieces, window, anchors[0], store)
     segments = store(_distinct_segments(pieces, suspects, window))
-    steps = _steps(suspects.select(*_PLACE, F.inline("runs")), +1)
+    # Most suspect runs end where the next begins, and need no step there.
+    starts, ends = F.col("runs.start"), F.transform("runs", lambda run: run.start + run.n_windows)
+    outer = (F.sort_array(F.array_except(*both)) for both in ((starts, ends), (ends, starts)))
+    joined = suspects.select(*_PLACE, F.inline(F.arrays_zip(*outer)).alias("start", "end"))
+    steps = _steps(joined.withColumn("n_windows", F.col("end") - F.col("start")), +1)
 
     if anchors[1:]:
         sizes = segments.groupBy("key").agg(F.sum("n_bytes").alias("n_bytes"))
@@ -97,25 +103,36 @@ def _steps(runs: DataFrame, sign: int) -> DataFrame:
     return runs.select(*DOCUMENT_KEY, F.explode(both_ends).alias("at", "step"))
 
 
-def _run_batch(texts: pa.RecordBatch, runs: Runs, **more: np.ndarray) -> pa.RecordBatch:
-    places = {name: texts[name].take(runs.text) for name in _PLACE}
-    return pa.record_batch(places | {"start": runs.start, "n_windows": runs.n_windows} | more)
+def _run_batch(texts: pa.StructArray, runs: Runs) -> pa.RecordBatch:
+    places = {name: texts.field(name).take(runs.text) for name in _PLACE}
+    return pa.record_batch(places | {"start": runs.start, "n_windows": runs.n_windows})
 
 
 def _suspects(pieces: DataFrame, window: int, anchor: int, store: Store) -> DataFrame:
     """Per piece, the ``runs`` of windows whose anchor occurs more than once. No text is shuffled to find them."""
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchored(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        runs, key, n_anchors = anchored_runs(*flat_bytes(pieces["data"]), window, anchor)
+        bounds = np.searchsorted(runs.text, np.arange(len(pieces) + 1))
+        fields = key, *(small.astype(np.int32) for small in (runs.start, runs.n_windows, n_anchors))
+        lists = [pa.ListArray.from_arrays(bounds, field) for field in fields]
+        return pa.record_batch([*pieces.select(_PLACE).columns, *lists], [*_PLACE, *_RUN])
+
+    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_size(batch, pc.binary_length(batch["data"]).to_numpy(), _HASHED_AT_ONCE):
-                runs, key, n_anchors = anchored_runs(*flat_bytes(part["data"]), window, anchor)
-                yield _run_batch(part, runs, key=key, n_anchors=n_anchors)
+            parts = slices_by_size(batch, pc.binary_length(batch["data"]).to_numpy(), _HASHED_AT_ONCE)
+            yield pa.concat_batches(list(map(anchored, parts)))
 
+    schema = f"{_PLACE_SCHEMA}, key array<long>, start array<int>, n_windows array<int>, n_anchors array<int>"
     with scratch_tables(pieces.sparkSession) as briefly:
-        runs = briefly(pieces.mapInArrow(anchored, f"{_RUNS}, key long, n_anchors long"))
-        shared = briefly(runs.groupBy("key").agg(F.sum("n_anchors").alias("n")).where(F.col("n") > 1).select("key"))
+        listed = briefly(pieces.mapInArrow(each_slice, schema))
+        runs = listed.select("*", F.posexplode("key").alias("run_no", "own_key"))
+        runs = runs.select(*_PLACE, *(F.col(name)[F.col("run_no")].alias(name) for name in _RUN))
+        periodic = F.filter("key", lambda _, run_no: F.col("n_anchors")[run_no] > 1)
+        counted = F.when(F.array_max("n_anchors") > 1, F.concat("key", periodic)).otherwise(F.col("key"))
+        shared = briefly(repeated_keys(listed.select(counted.alias("keys"))).select("key"))
         suspects = runs.join(shared.hint("shuffle_hash"), "key", "left_semi")
-        return store(suspects.groupBy(*_PLACE).agg(F.collect_set(F.struct("start", "n_windows", "key")).alias("runs")))
+        return store(suspects.groupBy(*_PLACE).agg(F.collect_set(F.struct(*_RUN)).alias("runs")))
 
 
 def _distinct_segments(pieces: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -123,15 +140,14 @@ def _distinct_segments(pieces: DataFrame, suspects: DataFrame, window: int) -> D
 
     def cut(data: Column) -> Column:
         def segment(run: Column) -> Column:
-            part = F.substring(data, (run.start + 1).cast("int"), (run.n_windows + window - 1).cast("int"))
-            return F.struct(run.key.alias("key"), run.start.alias("start"), part.alias("data"))
+            return run.withField("data", F.substring(data, run.start + 1, run.n_windows + (window - 1)))
 
         return F.transform("runs", segment)
 
     segments = pieces.join(suspects.hint("shuffle_hash"), _PLACE).select(*_PLACE, F.inline(let(F.col("data"), cut)))
     place = F.struct(*DOCUMENT_KEY, (F.col("offset") + F.col("start")).alias("offset"))
-    firsts = segments.groupBy("key", "data").agg(F.min(place).alias("place"))
-    return firsts.select("key", "place.*", "data", F.length("data").alias("n_bytes"))
+    firsts = segments.groupBy("key", "n_anchors", "data").agg(F.min(place).alias("place"))
+    return firsts.select("key", "n_anchors", "place.*", "data", F.length("data").alias("n_bytes"))
 
 
 def _first_windows(segments: DataFrame, window: int) -> DataFrame:
@@ -139,14 +155,20 @@ def _first_windows(segments: DataFrame, window: int) -> DataFrame:
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # With copies merged, many anchors are down to one occurrence, and there is nothing to sort it against.
+            is_shared = batch["n_anchors"].to_numpy() > 1
+            lone, batch = batch["segments"].filter(~is_shared).flatten(), batch.filter(is_shared)
+            n_windows = np.diff(flat_bytes(lone.field("data"))[1]) - window + 1
+            yield _run_batch(lone, Runs(np.arange(len(lone)), np.zeros_like(n_windows), n_windows))
             for groups in slices_by_size(batch["segments"], batch["n_bytes"].to_numpy(), _INDEXED_AT_ONCE):
-                texts, starts = pa.RecordBatch.from_struct_array(groups.flatten()), groups.offsets.to_numpy()
-                yield _run_batch(texts, first_occurrences(*flat_bytes(texts["data"]), starts - starts[0], window))
+                texts, starts = groups.flatten(), groups.offsets.to_numpy()
+                yield _run_batch(texts, first_occurrences(*flat_bytes(texts.field("data")), starts - starts[0], window))
 
     in_corpus_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "data"))).alias("segments")
-    groups = partitioned(segments, "key").groupBy("key").agg(in_corpus_order, F.sum("n_bytes").alias("n_bytes"))
+    totals = (F.sum(name).alias(name) for name in ("n_bytes", "n_anchors"))
+    groups = partitioned(segments, "key").groupBy("key").agg(in_corpus_order, *totals)
     # Arrays that are built together take as many steps as the longest of them.
-    return groups.sortWithinPartitions("n_bytes").mapInArrow(indexed, _RUNS)
+    return groups.sortWithinPartitions("n_bytes").mapInArrow(indexed, f"{_PLACE_SCHEMA}, start long, n_windows long")
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
