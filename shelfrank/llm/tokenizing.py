@@ -19,9 +19,9 @@ from shelfrank.llm.batches import flat_bytes, ranges, slices_by_size
 from shelfrank.llm.columns import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_BYTES = 48 << 20
+MAX_CACHED_BYTES = 64 << 20
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _WORDS_AT_ONCE = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -39,10 +39,13 @@ def tokenize_pieces(
     repeated rows gives its own pieces. Other columns are not read, and an empty table gives an empty one.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachingEncoder(definition.value)
+        # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordCachingEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for part in slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
                 ids, bounds = encoder.encode(part["text"])
@@ -114,9 +117,8 @@ class WordCachingEncoder:
         inner, outer = np.flatnonzero((place < 0) & is_inner), np.flatnonzero((place < 0) & ~is_inner)
         new = np.append(inner, outer)
         place[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
         encoded = self._encode_joined(words.take(inner)), self._encode_each(words.take(outer).to_pylist())
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words, self._ids = map(pa.concat_arrays, ([self._words, words.take(new)], [self._ids, *encoded]))
         return self._ids.take(place)
 
     def _encode_each(self, texts: Iterable[str]) -> pa.Array:
