@@ -95,6 +95,15 @@ def test_two_means_settles_exactly_even_inside_a_bin(spark, monkeypatch, is_dist
     assert (alike.center < apart.center) == is_distance
 
 
+def test_two_means_splits_the_bulk_rather_than_setting_a_few_outliers_apart(spark, monkeypatch):
+    monkeypatch.setattr(two_means, "BINS", 8)
+    values = np.r_[np.random.default_rng(4).normal(0.8, 0.05, 3_000), 0.0, 0.1]
+    points = stage(spark.createDataFrame([(value, 1, 0) for value in values.tolist()], ["value", "n", "n_relevant"]))
+    apart, alike = two_means.two_means(points)
+    assert alike.n == (values >= (apart.center + alike.center) / 2).sum()
+    assert min(apart.n, alike.n) > 1_000
+
+
 def test_two_means_needs_two_distinct_values(spark):
     points = spark.createDataFrame([(0.5, 3, 1), (0.9, 0, 0)], ["value", "n", "n_relevant"])
     assert two_means.two_means(points) is None
