@@ -89,8 +89,8 @@ def _measured(pairs: DataFrame, texts: DataFrame, elements: Callable[[Column], C
     both = pairs.join(texts.selectExpr("node as b", "text as text_b"), "b")
     both = both.join(texts.selectExpr("node as a", "text as text_a"), "a")
     sets = both.select(*pairs.columns, elements(F.col("text_a")).alias("of_a"), elements(F.col("text_b")).alias("of_b"))
-    sets = sets.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    similarity = F.col("common") / (F.size("of_a") + F.size("of_b") - F.col("common"))
+    sets = sets.withColumn("in_either", F.size(F.array_union("of_a", "of_b")))
+    similarity = (F.size("of_a") + F.size("of_b") - F.col("in_either")) / F.col("in_either")
     return sets.select(*pairs.columns, similarity.alias("similarity"))
 
 
