@@ -6,8 +6,12 @@ Short lines have too few shingles for that and use bands of half the size. A lin
 long ones gets both kinds.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ from shelfrank.llm.scratch import Store
 SHORT_LINE_SHINGLES = 32
 
 _CRC_RING = 2**32
+# A value holds under 2 GB, so this many bits number the shingles of any line.
+_PLACE_BITS = 30
 # In numpy, the number of a line in its slice stands above so many bits of hash, and one sort orders both.
 _HASH_BITS = 48
 _SLICE_BYTES = 1 << 15
@@ -40,49 +46,75 @@ class LineMatching:
 
     def shingles(self, line: Column) -> Column:
         """The distinct hashes of a line's shingles."""
-        return _hashed_runs(F.encode(line, "UTF-32"), 4, self.shingle_chars, F.xxhash64)
+        return F.array_distinct(_hashed_runs(F.encode(line, "UTF-32"), 4, self.shingle_chars, F.xxhash64))
 
     def bands(self, lines: DataFrame, store: Store) -> Bands:
-        """The stored bands of each ``node`` and its ``text``."""
+        """The stored bands of each ``node`` and its ``text``.
+
+        Removing all repeated hashes would cost as much as computing them, so they go only where a band meets them.
+        """
+        hashes, start = F.col("hashes"), F.col("start")
+        unsorted = _hashed_runs(F.encode("text", "UTF-16LE"), 2, self.shingle_chars, F.crc32)
         marks = F.array(*(F.lit(band * _CRC_RING // self.n_bands).cast("long") for band in range(self.n_bands)))
-        unsorted, hashes = _hashed_runs(F.encode("text", "UTF-16LE"), 2, self.shingle_chars, F.crc32), F.col("hashes")
-        full, half = F.lit(self.band_size), F.lit(self._half_size)
-        rings = lines.select("node", F.sort_array(unsorted).alias("hashes")).select(
-            "node",
-            F.size(hashes).alias("n_shingles"),
-            F.sort_array(F.concat(hashes, marks)).alias("marked"),
-            F.concat(hashes, F.slice(hashes, 1, full)).alias("ring"),
+        bands = (
+            lines.select("node", F.sort_array(unsorted).alias("hashes"))
+            .withColumn("ring", F.concat(hashes, F.slice(hashes, 1, 2 * self.band_size)))
+            .withColumn("size", F.explode(self._band_sizes(hashes)))
+            .withColumn("mark", F.explode(marks))
         )
-        n_shingles, start = F.col("n_shingles"), F.col("start")
-        sizes = (
-            F.when(n_shingles * self.threshold >= SHORT_LINE_SHINGLES, F.array(full))
-            .when(n_shingles >= SHORT_LINE_SHINGLES, F.array(full, half))
-            .otherwise(F.array(half))
-        )
-        bands = rings.withColumn("size", F.explode(sizes)).select("*", F.posexplode(marks).alias("band", "mark"))
-        place = F.array_position("marked", F.col("mark")).cast("int")
-        bands = bands.withColumn("start", F.explode(F.array(place - F.col("band"))))
         # Without a hash before the next mark, a band would repeat the key of the next one.
-        is_own = (start <= n_shingles) & (F.get("ring", start - 1) < F.col("mark") + _CRC_RING / self.n_bands)
-        key = F.xxhash64(F.slice("ring", start, "size")).alias("key")
-        return Bands.of_rows(store(bands.where(is_own).select("node", key)))
+        bands = _with_start(bands).where(F.get(hashes, start) < F.col("mark") + _CRC_RING / self.n_bands)
+        return Bands.of_rows(store(self._with_key(bands).select("node", "key")))
+
+    def _band_sizes(self, hashes: Column) -> Column:
+        """The one or two sizes of a line's bands. Its first hashes mostly suffice to show that a line is long."""
+        full, half = F.lit(self.band_size), F.lit(self._half_size)
+        n_long = math.ceil(SHORT_LINE_SHINGLES / self.threshold)
+        parts = F.slice(hashes, 1, n_long + 4), F.slice(hashes, 1, 2 * n_long), hashes
+        is_long = reduce(or_, (F.size(F.array_distinct(part)) >= n_long for part in parts))
+        may_be_long = F.size(F.array_distinct(hashes)) >= SHORT_LINE_SHINGLES
+        return F.when(is_long, F.array(full)).when(may_be_long, F.array(full, half)).otherwise(F.array(half))
+
+    def _with_key(self, bands: DataFrame) -> DataFrame:
+        """Add ``key``, a hash of the first ``size`` different hashes on the ring from ``start``."""
+        ring, start, size, run = map(F.col, ("ring", "start", "size", "run"))
+        neighbors = pairwise(F.get(ring, start + step) for step in range(self.band_size))
+        has_repeat = reduce(or_, (one == other for one, other in neighbors), F.size("hashes") < size)
+        nearby = F.when(has_repeat, F.array_distinct(F.slice(ring, start + 1, 2 * size)))
+        all_round = F.array_union(F.slice(ring, start + 1, F.size(ring)), ring)
+        return (
+            bands.withColumn("run", nearby.otherwise(F.slice(ring, start + 1, size)))
+            .withColumn("run", F.when(F.size(run) >= size, run).otherwise(all_round))
+            .withColumn("key", F.xxhash64(F.slice(run, 1, size)))
+        )
 
     @property
     def _half_size(self) -> int:
         return (self.band_size + 1) // 2
 
 
+def _with_start(bands: DataFrame) -> DataFrame:
+    """Add ``start``, the number of sorted ``hashes`` below the ``mark``, by a binary search in generated code."""
+    below = F.col("below")
+    bands = bands.withColumn("below", F.lit(0))
+    for step in (1 << power for power in reversed(range(_PLACE_BITS))):
+        is_below = F.get("hashes", below + (step - 1)) < F.col("mark")
+        bands = bands.withColumn("below", F.when(is_below, below + step).otherwise(below))
+    # A filter cannot be pushed through a generator, so the optimizer does not copy the search into it.
+    return bands.withColumn("start", F.explode(F.array(below))).drop("below")
+
+
 def _hashed_runs(encoded: Column, unit: int, size: int, hashed: Callable[[Column], Column]) -> Column:
-    """The distinct hashes of all runs of ``size`` units. Bytes are cut in constant time, which strings are not.
+    """The hashes of all runs of ``size`` units. Bytes are cut in constant time, which strings are not.
 
     No null can occur. Saying so lets Spark sort the hashes as plain numbers, which is several times faster.
     """
 
     def hashes(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data) - unit * size + 1, F.lit(1)), F.lit(unit))
-        return F.transform(starts, lambda start: F.coalesce(hashed(F.substring(data, start, unit * size)), F.lit(0)))
+        return F.transform(starts, lambda start: hashed(F.substring(data, start, unit * size)))
 
-    return F.array_distinct(F.coalesce(let(encoded, hashes), F.array()))
+    return F.coalesce(let(F.coalesce(encoded, F.lit(b"")), hashes), F.array())
 
 
 class VectorizedLineMatching(LineMatching):

@@ -1,5 +1,6 @@
 """Fuzzy line dedup against comparing all lines."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -60,6 +61,24 @@ def test_an_empty_table(spark, matching):
     assert dedup_lines(documents(spark, []), matching).count() == 0
 
 
+def _runs_from_marks(line: str):
+    data = line.encode("utf-16-le")
+    ring = sorted({zlib.crc32(data[start : start + 16]) for start in range(0, max(len(data) - 15, 1), 2)})
+    for size in [6] * (len(ring) >= 32) + [3] * (len(ring) < 40):
+        for start, value in enumerate(ring):
+            if start == 0 or ring[start - 1] >> 28 != value >> 28:
+                yield (ring[start:] + ring[:start])[:size]
+
+
+def test_bands_hold_the_least_different_hashes_however_often_shingles_repeat(spark):
+    lines = ["ok", "-" * 500, LONG, *(LINE[:length] * times for length in range(9, 200, 6) for times in (1, 2, 30))]
+    table = spark.createDataFrame(enumerate(lines), "node long, text string")
+    found = LineMatching().bands(table, store=lambda frame: frame).members
+    runs = [(node, run) for node, line in enumerate(lines) for run in _runs_from_marks(line)]
+    expected = spark.createDataFrame(runs, "node long, run array<long>").select("node", F.xxhash64("run"))
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 @pytest.mark.parametrize("n_shingles", [9, 36, 360])
 def test_bands_find_pairs_right_at_the_threshold(spark, matching, n_shingles):
     length, shift = n_shingles + LineMatching.shingle_chars - 1, n_shingles // 9
