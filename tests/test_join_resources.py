@@ -55,3 +55,8 @@ def test_the_exact_cosine_join_shuffles_each_vector_once(vectors, copies_shuffle
     found = cosine.exact_pairs(vectors, WIDTH, 0.8)
     assert ids_of(found) == TWINS
     assert 0 < copies_shuffled() < 2
+
+
+def test_the_approximate_cosine_join_does_not_copy_a_vector_for_each_band(vectors, copies_shuffled):
+    assert ids_of(cosine.likely_pairs(vectors, WIDTH, 0.8, depth=4)) == TWINS
+    assert copies_shuffled() < 2
