@@ -60,3 +60,9 @@ def test_the_exact_cosine_join_shuffles_each_vector_once(vectors, copies_shuffle
 def test_the_approximate_cosine_join_does_not_copy_a_vector_for_each_band(vectors, copies_shuffled):
     assert ids_of(cosine.likely_pairs(vectors, WIDTH, 0.8, depth=4)) == TWINS
     assert copies_shuffled() < 2
+
+
+def test_cosine_neighbors_do_not_copy_a_vector_for_each_key(vectors, copies_shuffled):
+    found = cosine.nearest_others(vectors, WIDTH, 0.5, 5).select("id", "neighbor_id")
+    assert sorted(found.collect()) == TWINS + [(b, a) for a, b in TWINS]
+    assert copies_shuffled() < 4
