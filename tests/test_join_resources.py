@@ -66,3 +66,11 @@ def test_cosine_neighbors_do_not_copy_a_vector_for_each_key(vectors, copies_shuf
     found = cosine.nearest_others(vectors, WIDTH, 0.5, 5).select("id", "neighbor_id")
     assert sorted(found.collect()) == TWINS + [(b, a) for a, b in TWINS]
     assert copies_shuffled() < 4
+
+
+def test_retrieval_does_not_copy_a_document_for_each_word(spark, vectors, copies_shuffled):
+    rows = [(n, [n, n + 100, n + 200, n + 300], [0.5] * 4) for n in range(100)]
+    queries = stage(spark.createDataFrame(rows, "id long, indices array<int>, values array<double>"))
+    found = retrieval.best_documents(queries, vectors.drop("kin"), 1)
+    assert sorted(row.query_id for row in found.collect()) == list(range(100))
+    assert copies_shuffled() < 5
