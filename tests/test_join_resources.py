@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.runtime import stage
 from shelfrank.similarity import cosine, families, retrieval
+from shelfrank.similarity.jaccard import JaccardJoin
 
 N_TWINS, N_ENTRIES, WIDTH = 400, 60, 400
 VECTOR_BYTES = 2 * N_TWINS * N_ENTRIES * 12
@@ -74,3 +75,9 @@ def test_retrieval_does_not_copy_a_document_for_each_word(spark, vectors, copies
     found = retrieval.best_documents(queries, vectors.drop("kin"), 1)
     assert sorted(row.query_id for row in found.collect()) == list(range(100))
     assert copies_shuffled() < 5
+
+
+def test_the_exact_jaccard_join_of_two_sides_does_not_copy_a_sketch_for_each_key(vectors, copies_shuffled):
+    sets = vectors.drop("values")
+    assert ids_of(JaccardJoin.exact(sets, WIDTH, 0.5).between(*halves(sets))) == TWINS
+    assert copies_shuffled() < 3
