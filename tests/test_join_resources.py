@@ -81,3 +81,8 @@ def test_the_exact_jaccard_join_of_two_sides_does_not_copy_a_sketch_for_each_key
     sets = vectors.drop("values")
     assert ids_of(JaccardJoin.exact(sets, WIDTH, 0.5).between(*halves(sets))) == TWINS
     assert copies_shuffled() < 3
+
+
+def test_the_minhash_join_of_two_sides_does_not_copy_a_sketch_for_each_band(vectors, copies_shuffled):
+    assert ids_of(JaccardJoin.by_minhash(3_000_000, WIDTH, 0.5).between(*halves(vectors.drop("values")))) == TWINS
+    assert copies_shuffled() < 6
