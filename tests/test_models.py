@@ -151,3 +151,15 @@ def test_the_fingerprint_follows_the_rows_and_not_their_order(spark):
 
     assert of(("a", None), ("b", "c")) == of(("b", "c"), ("a", None))
     assert len({of(("a", None)), of((None, "a")), of(("a", None), ("a", None)), of()}) == 4
+
+
+def test_a_large_forest_is_saved_in_small_parts_and_loads_as_it_was(spark, tmp_path, learnable, monkeypatch):
+    fitted = trees.fit_trees("random_forest", learnable.train, learnable.n_train)
+    monkeypatch.setattr(trees, "NODES_PER_PART", fitted.totalNumNodes // 2)
+    loaded = Workspace(spark, str(tmp_path)).tree_model("random_forest", learnable)
+    sizes = [spark.read.parquet(str(nodes)).count() for nodes in tmp_path.rglob("data")]
+    assert sum(sizes) == fitted.totalNumNodes and max(sizes) <= trees.NODES_PER_PART
+    assert loaded.toDebugString.split("\n", 1)[1] == fitted.toDebugString.split("\n", 1)[1]
+    assert loaded.transform(learnable.rows).collect() == fitted.transform(learnable.rows).collect()
+    settings = SAVED_SETTINGS["random_forest"]
+    assert {name: loaded.getOrDefault(name) for name in settings} == settings
