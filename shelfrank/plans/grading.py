@@ -12,7 +12,7 @@ from shelfrank.functions.scores import squared_error
 from shelfrank.models.feature_steps import FeatureSteps
 from shelfrank.models.methods import METHODS, fitted_trees, predict, with_held_out_error
 from shelfrank.models.training_set import N_FEATURES, TrainingSet
-from shelfrank.models.trees import load_trees
+from shelfrank.models.trees import load_trees, save_trees
 from shelfrank.models.workspace import Workspace
 from shelfrank.operators.bags import hashed_deliveries
 from shelfrank.operators.search_match import OVERLAP_COLUMNS, SIMILARITY_COLUMNS
@@ -165,7 +165,7 @@ def save_forest(tables: Tables, output: Output) -> str | None:
 
     def write(path: str) -> None:
         FeatureSteps(vectors.idf, examples.names).save(path)
-        fitted_trees("random_forest", examples).save(f"{path}/forest")
+        save_trees(fitted_trees("random_forest", examples), f"{path}/forest")
 
     return output.replace(write) if examples.n_train else None
 
