@@ -86,3 +86,9 @@ def test_the_exact_jaccard_join_of_two_sides_does_not_copy_a_sketch_for_each_key
 def test_the_minhash_join_of_two_sides_does_not_copy_a_sketch_for_each_band(vectors, copies_shuffled):
     assert ids_of(JaccardJoin.by_minhash(3_000_000, WIDTH, 0.5).between(*halves(vectors.drop("values")))) == TWINS
     assert copies_shuffled() < 6
+
+
+def test_the_exact_jaccard_join_does_not_copy_a_sketch_for_each_key(vectors, copies_shuffled):
+    sets = vectors.drop("values")
+    assert ids_of(JaccardJoin.exact(sets, WIDTH, 0.5).within(sets)) == TWINS
+    assert copies_shuffled() < 3
