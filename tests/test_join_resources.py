@@ -1,5 +1,6 @@
 """What the similarity joins write and hold when every bucket is common, so that no blocking key is selective."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -92,3 +93,19 @@ def test_the_exact_jaccard_join_does_not_copy_a_sketch_for_each_key(vectors, cop
     sets = vectors.drop("values")
     assert ids_of(JaccardJoin.exact(sets, WIDTH, 0.5).within(sets)) == TWINS
     assert copies_shuffled() < 3
+
+
+def test_the_memory_for_forming_families_does_not_grow_with_the_batch():
+    closeness = families.Closeness(lambda rows: families.Keys(np.arange(len(rows.sizes)), rows.sizes, rows.sizes))
+
+    def peak(n_rows: int) -> int:
+        ids, indices = np.arange(n_rows), [np.arange(1_000, dtype=np.int32)] * n_rows
+        batch = pa.record_batch({"id": ids, "kin": ids // 2, "indices": indices, "values": [np.ones(1_000)] * n_rows})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, families._in_families([batch], closeness))) == n_rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2_000) < 1.5 * peak(500)
