@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.embedding_dedup import link_embeddings
 from shelfrank.llm.line_dedup import dedup_lines
-from shelfrank.llm.line_signatures import VectorizedLineMatching
 from shelfrank.llm.mixing import plan_mix
 from shelfrank.llm.near_dedup import near_duplicate_classes
 from shelfrank.llm.packing import packing_layout
@@ -24,7 +23,7 @@ def _documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat or nearly repeat an earlier one, and how many went."""
-    deduped = dedup_lines(_documents(spark, folder), VectorizedLineMatching())
+    deduped = dedup_lines(_documents(spark, folder))
     return deduped.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.llm.jobs import line_dedup_report
 from shelfrank.llm.line_dedup import dedup_lines
 from shelfrank.llm.line_signatures import LineMatching, VectorizedLineMatching
 from tests.llm.support import components, documents, edited, overlap, prose, runs_python, with_clashes, words
@@ -88,3 +89,14 @@ def test_bands_find_pairs_right_at_the_threshold(spark, matching, n_shingles):
     met = bands.groupBy(F.expr("node div 2 as pair"), "key").agg(F.count_distinct("node").alias("n")).where("n = 2")
     assert met.select("pair").distinct().count() >= 0.97 * len(texts)
     assert runs_python(bands) == isinstance(matching, VectorizedLineMatching)
+
+
+def test_the_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    line = prose(1, 60)
+    docs = spark.createDataFrame([(1, line), (2, f"{line}s")], "doc_id long, text string")
+    docs.selectExpr("*", "'en' lang", "'web' source", "0 n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    stored, write = [], type(docs).write.fget
+    monkeypatch.setattr(type(docs), "write", property(lambda frame: stored.append(runs_python(frame)) or write(frame)))
+    report = line_dedup_report(spark, str(tmp_path))
+    assert dict(report.select("doc_id", "n_removed_lines").collect()) == {1: 0, 2: 1}
+    assert stored and not any(stored) and not runs_python(report)
