@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.runtime import stage
-from shelfrank.similarity import cosine, families, retrieval
+from shelfrank.similarity import cosine, families, packs, retrieval
 from shelfrank.similarity.jaccard import JaccardJoin
 
 N_TWINS, N_ENTRIES, WIDTH = 400, 60, 400
@@ -109,3 +109,10 @@ def test_the_memory_for_forming_families_does_not_grow_with_the_batch():
             tracemalloc.stop()
 
     assert peak(2_000) < 1.5 * peak(500)
+
+
+def test_adjacent_vectors_that_begin_alike_are_shuffled_at_the_price_of_one(vectors, copies_shuffled, monkeypatch):
+    monkeypatch.setattr(packs, "PACK_ROWS", 200)
+    side_by_side = stage(vectors.coalesce(1).sortWithinPartitions("indices"))
+    assert ids_of(cosine.exact_pairs(side_by_side, WIDTH, 0.8)) == TWINS
+    assert 0 < copies_shuffled() < 0.65
