@@ -116,3 +116,9 @@ def test_adjacent_vectors_that_begin_alike_are_shuffled_at_the_price_of_one(vect
     side_by_side = stage(vectors.coalesce(1).sortWithinPartitions("indices"))
     assert ids_of(cosine.exact_pairs(side_by_side, WIDTH, 0.8)) == TWINS
     assert 0 < copies_shuffled() < 0.65
+
+
+def test_the_band_keys_of_the_approximate_cosine_join_are_not_shuffled(vectors, copies_shuffled):
+    found = cosine.likely_pairs(vectors, WIDTH, 0.8, depth=8)
+    assert copies_shuffled() < 1.2
+    assert ids_of(found) == TWINS
