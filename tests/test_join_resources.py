@@ -10,6 +10,8 @@ import pytest
 from shelfrank.runtime import stage
 from shelfrank.similarity import cosine, families, packs, retrieval
 from shelfrank.similarity.jaccard import JaccardJoin
+from shelfrank.similarity.keys import Bands
+from shelfrank.similarity.sparse_rows import SparseRows
 
 N_TWINS, N_ENTRIES, WIDTH = 400, 60, 400
 VECTOR_BYTES = 2 * N_TWINS * N_ENTRIES * 12
@@ -122,3 +124,16 @@ def test_the_band_keys_of_the_approximate_cosine_join_are_not_shuffled(vectors,
     found = cosine.likely_pairs(vectors, WIDTH, 0.8, depth=8)
     assert copies_shuffled() < 1.2
     assert ids_of(found) == TWINS
+
+
+def test_the_minhash_join_of_two_sides_shuffles_four_bytes_for_a_band(vectors, copies_shuffled):
+    assert ids_of(JaccardJoin.by_minhash(10_000_000, WIDTH, 0.5).between(*halves(vectors.drop("values")))) == TWINS
+    assert copies_shuffled() < 6
+
+
+def test_bands_of_sets_bring_the_same_rows_together_as_bands_of_equal_weights():
+    random = np.random.default_rng(3)
+    rows = SparseRows.of(pa.array([np.flatnonzero(random.random(30) < 0.6) for _ in range(40)]))
+    keys = (Bands(30, 3, 70, of_sets).keys(rows)[1].reshape(40, 70) for of_sets in (False, True))
+    by_weight, by_rank = (each[:, None] == each for each in keys)
+    assert (by_weight == by_rank).all() and 0.05 < by_rank.mean() < 0.2
