@@ -137,3 +137,18 @@ def test_bands_of_sets_bring_the_same_rows_together_as_bands_of_equal_weights():
     keys = (Bands(30, 3, 70, of_sets).keys(rows)[1].reshape(40, 70) for of_sets in (False, True))
     by_weight, by_rank = (each[:, None] == each for each in keys)
     assert (by_weight == by_rank).all() and 0.05 < by_rank.mean() < 0.2
+
+
+def test_a_neighbor_search_does_not_pass_on_the_best_of_every_pack(spark, monkeypatch):
+    monkeypatch.setattr(packs, "PACK_ROWS", 80)
+    n_rows, n_topics, count = 480, 12, 3
+    matrix = np.random.default_rng(5).uniform(1, 2, (n_rows, n_topics))
+    matrix[np.arange(n_rows), np.arange(n_rows) % n_topics] += 3
+    rows = pa.table({"id": np.arange(n_rows), "indices": [np.arange(n_topics)] * n_rows, "values": list(matrix)})
+    alike = cosine.unit_vectors(spark.createDataFrame(rows))
+    found = cosine._pairs(alike, n_topics, [packs.common_key()], 0.5, best=count).select("a.id", "b.id").collect()
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T)[:, 1 : count + 1].tolist()
+    assert {(a, b) for a, others in enumerate(nearest) for b in others} <= set(map(tuple, found))
+    assert len(found) < 2 * count * n_rows
