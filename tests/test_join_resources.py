@@ -152,3 +152,8 @@ def test_a_neighbor_search_does_not_pass_on_the_best_of_every_pack(spark, monkey
     nearest = np.argsort(-units @ units.T)[:, 1 : count + 1].tolist()
     assert {(a, b) for a, others in enumerate(nearest) for b in others} <= set(map(tuple, found))
     assert len(found) < 2 * count * n_rows
+
+
+def test_the_minhash_join_does_not_copy_a_sketch_for_each_band(vectors, copies_shuffled):
+    assert ids_of(JaccardJoin.by_minhash(3_000_000, WIDTH, 0.5).within(vectors.drop("values"))) == TWINS
+    assert copies_shuffled() < 4
