@@ -4,6 +4,9 @@ A product's words are never copied to its judgments. Its totals are computed onc
 corrects them for the few words of its own title and search.
 """
 
+from functools import cached_property, reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from shelfrank.runtime import stage
 OVERLAP_COLUMNS = ("n_search", "n_in_title", "n_in_attributes", "n_in_description", "coverage")
 SIMILARITY_COLUMNS = ("cosine", "jaccard_distance", "euclidean_distance")
 
+# A Bloom filter of the words in a product's judgments. Few of its own words pass, and only those are shuffled.
+_WORD_BITS = {f"word_bits_{seed}": f"shiftleft(1L, pmod(hash({seed}, word), 64))" for seed in range(3)}
+
 
 class SearchMatch:
     """Overlap counts and similarity measures, one row per judgment ``id``."""
@@ -75,22 +81,30 @@ class SearchMatch:
 
     def _product_words(self, staged: bool) -> DataFrame:
         judged = self._judgments.groupBy("product_uid").agg(F.count("*").alias("n_judgments"))
+        filters = (F.bit_or(F.expr(bit)).alias(name) for name, bit in _WORD_BITS.items())
+        judged = stage(judged.join(self._own_words.groupBy("product_uid").agg(*filters), "product_uid"))
         counts = self._catalog.field_counts(judged, staged)
         return counts.withColumn("n", F.zeroifnull("n_attribute") + F.zeroifnull("n_description"))
 
-    def _match(self, product_words: DataFrame) -> DataFrame:
+    @cached_property
+    def _own_words(self) -> DataFrame:
         """One row per judgment and word of its search or title, or one with a null word if it has none."""
         fields = F.posexplode(F.array("search_term", "product_title")).alias("field", "text")
         texts = spread(self._judgments, "id").select("id", "product_uid", fields)
         cleaned = self._catalog.clean(texts)
         in_field = [F.count(F.when(F.col("field") == place, F.col("word"))) for place in (0, 1)]
-        own = (
+        return stage(
             cleaned.select("id", "product_uid", "field", F.explode_outer("words").alias("word"))
             .groupBy("id", "product_uid", "word")
             .agg(in_field[0].alias("in_search"), in_field[1].alias("in_title"))
         )
-        matched = salted_join(own, product_words, ["product_uid", "word"], "id", "left", self._hot_products)
-        return matched.drop("n_judgments").fillna({"n": 0})
+
+    def _match(self, product_words: DataFrame) -> DataFrame:
+        """The words of the judgments, each with its counts in the text of the product."""
+        may_match = reduce(and_, (F.expr(f"({name} & {bit}) != 0") for name, bit in _WORD_BITS.items()))
+        offered = product_words.where(may_match).drop("n_judgments", *_WORD_BITS)
+        matched = salted_join(self._own_words, offered, ["product_uid", "word"], "id", "left", self._hot_products)
+        return matched.fillna({"n": 0})
 
 
 def _overlap_counts() -> list[Column]:
