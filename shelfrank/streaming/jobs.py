@@ -5,6 +5,7 @@ and returns its table. Neither the order of arrival nor the cut into batches cha
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from shelfrank.functions.scores import idf, squared_error
 from shelfrank.functions.text import normalized, pair_text
 from shelfrank.models.feature_steps import FeatureSteps
 from shelfrank.models.naive_bayes import NaiveBayesModel, fit_classes
-from shelfrank.models.training_set import TrainingSet
+from shelfrank.models.training_set import TrainingSet, labeled_vectors
 from shelfrank.operators.bags import BAG_WIDTH, hashed_with_products
 from shelfrank.operators.corrections import VERSION_SCHEMA, latest_versions, original_versions
 from shelfrank.operators.words import each_count, with_bag
-from shelfrank.plans.features import graded_vectors
 from shelfrank.runtime import stage, work_folder
 from shelfrank.sources.outputs import Output
 from shelfrank.sources.tables import Tables
@@ -37,7 +37,7 @@ def _summing_table(spark: SparkSession, folder: str, key: str, schema: str) -> U
     return UpsertTable(spark, folder, schema, key, add_up)
 
 
-def _delivery_hasher(tables: Tables, work: str) -> Callable[[DataFrame], DataFrame]:
+def _delivery_hasher(tables: Tables, work: str) -> Callable[..., DataFrame]:
     """Clean and hash the catalog into the work folder, unless its files are as they were the last time."""
     catalog = tables.catalog
     path, _ = Output(tables.spark, f"{work}/product_counts").reuse_or_replace(
@@ -45,14 +45,18 @@ def _delivery_hasher(tables: Tables, work: str) -> Callable[[DataFrame], DataFra
         files_digest(catalog.texts) + files_digest(catalog.stopwords.table),
     )
     products = tables.spark.read.parquet(path)
-    return lambda deliveries: hashed_with_products(deliveries, products, catalog, "delivery_id")
+    return partial(hashed_with_products, products=products, catalog=catalog, row_key="delivery_id")
 
 
 def _grade_predictor(tables: Tables, work: str) -> Callable[[DataFrame], DataFrame] | None:
-    """Fit and save naive Bayes unless an earlier call did, so that a restart scores with the same model."""
-    saved = Output(tables.spark, f"{work}/feed_model")
+    """Fit and save naive Bayes unless an earlier call did, so that a restart scores with the same model.
+
+    Judgments and deliveries take their products' words from the same stored counts, so the catalog is cleaned once.
+    """
+    saved, hashed = Output(tables.spark, f"{work}/feed_model"), _delivery_hasher(tables, work)
     if not saved.current():
-        vectors = graded_vectors(tables)
+        bags = hashed(tables.judgments, row_key="id")
+        vectors = labeled_vectors(stage(bags.select("id", "split", "grade", "counts")))
         examples = TrainingSet.select(vectors.rows)
         if not examples.n_train:
             return None
@@ -63,7 +67,7 @@ def _grade_predictor(tables: Tables, work: str) -> Callable[[DataFrame], DataFra
 
         saved.replace(write)
     version = saved.current().path
-    steps, hashed = FeatureSteps.load(version), _delivery_hasher(tables, work)
+    steps = FeatureSteps.load(version)
     model = NaiveBayesModel.of(tables.spark.read.parquet(f"{version}/classes"))
     return lambda deliveries: model.transform(stage(steps.transform(hashed(deliveries))), "delivery_id")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfrank.operators.catalog import Catalog
 from shelfrank.plans import refresh
 from shelfrank.streaming import batch_table, jobs
 from shelfrank.streaming.batch_table import AppendTable, UpsertTable
@@ -85,3 +86,10 @@ def test_later_batches_read_no_catalog_file_unless_the_catalog_changed(spark, fo
         file.write_bytes(bytes(status.st_size))
         os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
     assert_same_table(job(spark, folder, work).toArrow(), expected)
+
+
+def test_fitting_and_scoring_clean_the_catalog_once(spark, folder, monkeypatch):
+    poolings, pool = [], Catalog._pool
+    monkeypatch.setattr(Catalog, "_pool", lambda *arguments: poolings.append(1) or pool(*arguments))
+    assert_as_expected(jobs.stream_score_pairs, jobs.stream_score_pairs(spark, folder).toArrow(), folder)
+    assert len(poolings) == 1
