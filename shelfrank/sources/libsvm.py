@@ -1,11 +1,16 @@
 """Training sets in LibSVM text form: ``label index:value ...`` with ascending indices from 1."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_LINE = rf"\A *+{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+ *+\z"
-_BLANK_OR_COMMENT = r"\A *+(?:#|\z)"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_LINE = rf"\A *{_NUMBER}(?: +[0-9]+:{_NUMBER})* *\z"
+_BLANK_OR_COMMENT = r"\A *(?:#|\z)"
+_PARSED = "label double, buckets array<int>, weights array<double>, outcome string"
+_LINES_AT_ONCE = 256
 
 
 def write_libsvm(vectors: DataFrame, path: str) -> None:
@@ -30,22 +35,37 @@ def parse_lines(lines: DataFrame, width: int) -> DataFrame:
 
     ``outcome`` is ``accepted``, ``skipped`` for a blank or comment line, or the reason for rejecting the line.
     """
-    line, buckets = F.col("raw_line"), F.col("buckets")
-    indices = F.regexp_extract_all(line, F.lit(" ([0-9]++):"), 1).try_cast("array<int>")
-    parsed = lines.withColumns(
-        {
-            "label": F.substring_index(F.ltrim(line), " ", 1).try_cast("double"),
-            "buckets": F.transform(indices, lambda index: index - 1),
-            "weights": F.regexp_extract_all(line, F.lit(":([^ ]++)"), 1).try_cast("array<double>"),
-        }
-    )
-    in_range = F.forall(buckets, lambda bucket: bucket.isNotNull() & bucket.between(0, width - 1))
-    outcome = (
-        F.when(line.rlike(_BLANK_OR_COMMENT), "skipped")
-        .when(~line.rlike(_LINE), "bad_syntax")
-        .when(~in_range, "index_out_of_range")
-        .when(buckets != F.sort_array(F.array_distinct(buckets)), "indices_not_ascending")
-        .when(F.greatest("label", F.array_max("weights")) == float("inf"), "not_finite")
-        .otherwise("accepted")
-    )
-    return parsed.withColumn("outcome", outcome)
+
+    @F.arrow_udf(_PARSED)
+    def parse(texts: pa.Array) -> pa.Array:
+        starts = range(0, len(texts), _LINES_AT_ONCE)
+        return pa.concat_arrays([_parsed(texts.slice(start, _LINES_AT_ONCE), width) for start in starts])
+
+    return lines.withColumn("parsed", parse(F.col("raw_line").cast("binary"))).select(*lines.columns, "parsed.*")
+
+
+def _parsed(texts: pa.Array, width: int) -> pa.StructArray:
+    """The lines come as bytes, which need not be valid UTF-8. All their numbers are converted in one go."""
+    is_valid = pc.match_substring_regex(texts, _LINE)
+    valid = texts.take(pc.if_else(is_valid, np.arange(len(texts)), None))
+    spaced = pc.replace_substring(valid.cast(pa.string()), ":", " ")
+    numbers = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced)).cast(pa.list_(pa.float64()))
+    items = pc.list_slice(numbers, 1)
+    indices, weights = items.flatten().to_numpy().reshape(-1, 2).T
+    owners, labels = pc.list_parent_indices(items).to_numpy()[::2], pc.list_element(numbers, 0)
+
+    def any_item(is_faulty: np.ndarray) -> np.ndarray:
+        return np.bincount(owners[is_faulty], minlength=len(texts)) > 0
+
+    faults = {
+        "skipped": pc.match_substring_regex(texts, _BLANK_OR_COMMENT),
+        "bad_syntax": pc.invert(is_valid),
+        "index_out_of_range": any_item((indices < 1) | (indices > width)),
+        "indices_not_ascending": any_item((indices <= np.roll(indices, 1)) & (np.diff(owners, prepend=-1) == 0)),
+        "not_finite": pc.or_(pc.is_inf(labels), any_item(np.isinf(weights))),
+    }
+    outcomes = pc.case_when(pa.StructArray.from_arrays(list(faults.values()), list(faults)), *faults, "accepted")
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    buckets = indices.clip(0, width + 1).astype(np.int32) - 1
+    lists = (pa.ListArray.from_arrays(offsets, each, mask=numbers.is_null()) for each in (buckets, weights))
+    return pa.StructArray.from_arrays([labels, *lists, outcomes], ["label", "buckets", "weights", "outcome"])
