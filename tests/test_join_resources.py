@@ -157,3 +157,19 @@ def test_a_neighbor_search_does_not_pass_on_the_best_of_every_pack(spark, monkey
 def test_the_minhash_join_does_not_copy_a_sketch_for_each_band(vectors, copies_shuffled):
     assert ids_of(JaccardJoin.by_minhash(3_000_000, WIDTH, 0.5).within(vectors.drop("values"))) == TWINS
     assert copies_shuffled() < 4
+
+
+def test_the_memory_for_screening_a_crowded_tile_hardly_grows_with_its_rows():
+    def peak(n_right: int) -> int:
+        side = np.repeat(np.int32([families.LEFT, families.RIGHT]), [200, n_right])
+        alike = {"n_members": 1, "tile": 0, "size": 3, "reach": 10, "leeway": 3.0, "sketch": bytes(128)}
+        columns = {name: [value] * len(side) for name, value in alike.items()}
+        tile = pa.record_batch({"id": np.arange(len(side)), "side": side, **columns})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, families._screen(tile))) == 200 * n_right
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(8_000) < 1.5 * peak(2_000)
