@@ -6,6 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import fits_broadcast
+from shelfrank.runtime import stage
+
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LINE = rf"\A *{_NUMBER}(?: +[0-9]+:{_NUMBER})* *\z"
 _BLANK_OR_COMMENT = r"\A *(?:#|\z)"
@@ -24,10 +27,19 @@ def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``raw_line`` texts of LibSVM files. A ``line_id`` follows from the text, so no file layout changes it."""
-    texts = spark.read.text(path).groupBy(F.col("value").alias("raw_line")).count()
-    copies = texts.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
-    return copies.select(F.xxhash64("raw_line", "copy_no").alias("line_id"), "raw_line")
+    """The ``raw_line`` texts of LibSVM files. A ``line_id`` follows from the text, so no file layout changes it.
+
+    Equal lines have to meet to be told apart, so only those whose hash repeats are grouped by their text.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("raw_line"), F.xxhash64("value").alias("hash"))
+    repeated = stage(lines.groupBy("hash").count().where(F.col("count") > 1))
+    if fits_broadcast(repeated):
+        single, lines = (lines.join(F.broadcast(repeated), "hash", how) for how in ("left_anti", "left_semi"))
+    else:
+        single = lines.limit(0)
+    copies = lines.groupBy("raw_line").count().select("raw_line", F.explode(F.sequence(F.lit(1), "count")))
+    numbered = copies.union(single.select("raw_line", F.lit(1).cast("long"))).toDF("raw_line", "copy_no")
+    return numbered.select(F.xxhash64("raw_line", "copy_no").alias("line_id"), "raw_line")
 
 
 def parse_lines(lines: DataFrame, width: int) -> DataFrame:

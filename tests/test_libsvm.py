@@ -1,5 +1,7 @@
 """Parsing, numbering and reducing LibSVM lines. The lines, corrupt ones included, are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from shelfrank.plans.features import reduce_vectors
@@ -43,3 +45,21 @@ def test_a_line_is_not_searched_once_for_each_chosen_bucket(spark):
     reduced = reduce_vectors(vectors, count=2)
     assert [row.features for row in sorted(reduced.collect())] == [[0.5, 0], [0, 4], [0.5, 0], [0, 0]]
     assert "array_position" not in plan_of(reduced)
+
+
+def test_lines_are_numbered_by_their_text_and_only_repeated_ones_are_shuffled(spark, tmp_path):
+    chooser, context = random.Random(1), spark.sparkContext._jsc.sc()
+    texts = ["1 " + " ".join(f"{index}:{chooser.random()}" for index in range(1, 200)) for _ in range(200)]
+    for name, part in {"a": texts, "b": texts[:1] * 2}.items():
+        (tmp_path / name).write_text("\n".join(part))
+
+    def shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    found = libsvm.read_lines(spark, str(tmp_path)).collect()
+    assert shuffled() - before < sum(map(len, texts)) / 10
+    copies = [*((text, 1) for text in texts), (texts[0], 2), (texts[0], 3)]
+    expected = spark.createDataFrame(copies, "text string, copy_no long").select(F.xxhash64("text", "copy_no"), "text")
+    assert sorted(found) == sorted(expected.collect())
