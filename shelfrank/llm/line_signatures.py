@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -29,6 +28,9 @@ SHORT_LINE_SHINGLES = 32
 _CRC_RING = 2**32
 # A value holds under 2 GB, so this many bits number the shingles of any line.
 _PLACE_BITS = 30
+# A band steps over up to this many copies of a hash by comparing them.
+_FEW_COPIES = 4
+_PROBED_HASHES = 12
 # In numpy, the number of a line in its slice stands above so many bits of hash, and one sort orders both.
 _HASH_BITS = 48
 _SLICE_BYTES = 1 << 15
@@ -52,13 +54,14 @@ class LineMatching:
         """The stored bands of each ``node`` and its ``text``.
 
         Removing all repeated hashes would cost as much as computing them, so they go only where a band meets them.
+        A line that is full of repeats loses them all first, since every one of its bands would meet some.
         """
         hashes, start = F.col("hashes"), F.col("start")
         unsorted = _hashed_runs(F.encode("text", "UTF-16LE"), 2, self.shingle_chars, F.crc32)
         marks = F.array(*(F.lit(band * _CRC_RING // self.n_bands).cast("long") for band in range(self.n_bands)))
         bands = (
             lines.select("node", F.sort_array(unsorted).alias("hashes"))
-            .withColumn("ring", F.concat(hashes, F.slice(hashes, 1, 2 * self.band_size)))
+            .withColumn("hashes", F.when(_repeats_often(hashes), F.array_distinct(hashes)).otherwise(hashes))
             .withColumn("size", F.explode(self._band_sizes(hashes)))
             .withColumn("mark", F.explode(marks))
         )
@@ -76,17 +79,24 @@ class LineMatching:
         return F.when(is_long, F.array(full)).when(may_be_long, F.array(full, half)).otherwise(F.array(half))
 
     def _with_key(self, bands: DataFrame) -> DataFrame:
-        """Add ``key``, a hash of the first ``size`` different hashes on the ring from ``start``."""
-        ring, start, size, run = map(F.col, ("ring", "start", "size", "run"))
-        neighbors = pairwise(F.get(ring, start + step) for step in range(self.band_size))
-        has_repeat = reduce(or_, (one == other for one, other in neighbors), F.size("hashes") < size)
-        nearby = F.when(has_repeat, F.array_distinct(F.slice(ring, start + 1, 2 * size)))
-        all_round = F.array_union(F.slice(ring, start + 1, F.size(ring)), ring)
-        return (
-            bands.withColumn("run", nearby.otherwise(F.slice(ring, start + 1, size)))
-            .withColumn("run", F.when(F.size(run) >= size, run).otherwise(all_round))
-            .withColumn("key", F.xxhash64(F.slice(run, 1, size)))
-        )
+        """Add ``key``, a hash of the first ``size`` different hashes on the ring from ``start``.
+
+        A band walks from one hash to the next and copies nothing. A set of hashes costs many times as much, so one
+        is built only if the walk meets a much repeated hash or could come full circle.
+        """
+        hashes, start, size = map(F.col, ("hashes", "start", "size"))
+        n_hashes, places = F.size(hashes), [start]
+        for number in range(1, self.band_size):
+            bands = bands.withColumn(f"place_{number}", _next_different(hashes, places[-1]) % n_hashes)
+            places.append(F.col(f"place_{number}"))
+        walked = F.xxhash64(*(F.when(size > number, F.get(hashes, place)) for number, place in enumerate(places)))
+        got_through = places[-1].isNotNull() & (n_hashes > _FEW_COPIES * (self.band_size - 1))
+
+        nearby = F.array_distinct(F.slice(hashes, start + 1, _FEW_COPIES * size))
+        all_round = F.array_union(F.slice(hashes, start + 1, n_hashes), hashes)
+        run = F.when(F.size("nearby") >= size, F.col("nearby")).otherwise(all_round)
+        bands = bands.withColumn("nearby", F.when(~got_through, nearby))
+        return bands.withColumn("key", F.when(got_through, walked).otherwise(F.xxhash64(F.slice(run, 1, size))))
 
     @property
     def _half_size(self) -> int:
@@ -104,6 +114,21 @@ def _with_start(bands: DataFrame) -> DataFrame:
     return bands.withColumn("start", F.explode(F.array(below))).drop("below")
 
 
+def _repeats_often(hashes: Column) -> Column:
+    """Whether over a third of the first sorted hashes repeat. Null for a line with only a few."""
+    repeats = (F.get(hashes, place) == F.get(hashes, place + 1) for place in range(_PROBED_HASHES))
+    return sum(repeat.cast("int") for repeat in repeats) > _PROBED_HASHES // 3
+
+
+def _next_different(hashes: Column, place: Column) -> Column:
+    """The place after the copies of the sorted hash at ``place``, or null if there are more than a few."""
+    own = F.get(hashes, place)
+    n_copies = F.when(~F.get(hashes, place + 1).eqNullSafe(own), 1)
+    for count in range(2, _FEW_COPIES + 1):
+        n_copies = n_copies.when(~F.get(hashes, place + count).eqNullSafe(own), count)
+    return place + n_copies
+
+
 def _hashed_runs(encoded: Column, unit: int, size: int, hashed: Callable[[Column], Column]) -> Column:
     """The hashes of all runs of ``size`` units. Bytes are cut in constant time, which strings are not.
 

@@ -80,6 +80,33 @@ def test_bands_hold_the_least_different_hashes_however_often_shingles_repeat(spa
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+def _bytes_allocated(spark) -> Counter:
+    """What each task thread of the JVM has allocated so far."""
+    java, new_array = spark._jvm.java.lang, spark.sparkContext._gateway.new_array
+    types, arguments, found = new_array(java.Class, 1), new_array(java.Object, 1), Counter()
+    types[0] = java.Long.TYPE
+    allocated = java.Class.forName("com.sun.management.ThreadMXBean").getMethod("getThreadAllocatedBytes", types)
+    for thread in java.Thread.getAllStackTraces().keySet().toArray():
+        if thread.getName().startswith("Executor task"):
+            arguments[0] = thread.getId()
+            found[thread.getId()] = allocated.invoke(java.management.ManagementFactory.getThreadMXBean(), arguments)
+    return found
+
+
+@pytest.mark.parametrize("times", [1, 3])
+def test_the_hashes_of_a_line_are_not_copied_for_each_band(spark, times):
+    line = " ".join(str(number) for number in range(100_000, 105_000))
+    lines = spark.createDataFrame(enumerate([line * times] * 20), "node long, text string")
+
+    def allocated(n_bands: int) -> int:
+        before = _bytes_allocated(spark)
+        assert len(LineMatching(n_bands=n_bands).bands(lines, lambda frame: frame).members.collect()) == 20 * n_bands
+        return (_bytes_allocated(spark) - before).total()
+
+    few, many = allocated(4), allocated(128)
+    assert many < 1.5 * few
+
+
 @pytest.mark.parametrize("n_shingles", [9, 36, 360])
 def test_bands_find_pairs_right_at_the_threshold(spark, matching, n_shingles):
     length, shift = n_shingles + LineMatching.shingle_chars - 1, n_shingles // 9
